@@ -49,12 +49,13 @@ def mention_maps(keyword_counts: DataFrame, reach: int = SPAN + LAG, every: int
 
 
 def build_snapshots(spark: SparkSession, second_counts: DataFrame, keyword_counts: DataFrame,
-                    lo: int, hi: int, span: int = SPAN, lag: int = LAG, every: int = EVERY,
+                    lo: int | None, hi: int | None, span: int = SPAN, lag: int = LAG, every: int = EVERY,
                     dense: bool = True) -> DataFrame:
     """``as_of, count, avg, mentions, message`` for the seconds ``lo..hi``.
 
     With ``dense=False`` only seconds with a non-zero count or a tick whose range holds
-    rows are returned (what a server publishes when it skips silent seconds).
+    rows are returned (what a server publishes when it skips silent seconds), and
+    ``lo``/``hi`` may be None to leave that end open.
     """
     reach = span + lag
     lagged = second_counts.select((F.col("sec") + lag).alias("as_of"), F.col("n").alias("_count"))
@@ -63,8 +64,12 @@ def build_snapshots(spark: SparkSession, second_counts: DataFrame, keyword_count
     if dense:
         base = spark.range(lo, hi + 1).select(F.col("id").alias("as_of"))
     else:
-        base = (lagged.select("as_of").unionByName(totals.select("as_of")).unionByName(maps.select("as_of"))
-                .where(F.col("as_of").between(lo, hi)).distinct())
+        base = lagged.select("as_of").unionByName(totals.select("as_of")).unionByName(maps.select("as_of"))
+        if lo is not None:
+            base = base.where(F.col("as_of") >= lo)
+        if hi is not None:
+            base = base.where(F.col("as_of") <= hi)
+        base = base.distinct()
     tick = F.pmod(F.col("as_of"), F.lit(every)) == 0
     out = (
         base.join(lagged, "as_of", "left").join(totals, "as_of", "left").join(maps, "as_of", "left")
