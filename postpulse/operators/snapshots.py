@@ -48,6 +48,26 @@ def mention_maps(keyword_counts: DataFrame, reach: int = SPAN + LAG, every: int
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("word", "n")))).alias("mentions"))
 
 
+def _assemble(base: DataFrame, second_counts: DataFrame, keyword_counts: DataFrame, span: int, lag: int,
+              every: int) -> DataFrame:
+    """Snapshot columns for the seconds in ``base`` (column ``as_of``), with ``_total``."""
+    reach = span + lag
+    lagged = second_counts.select((F.col("sec") + lag).alias("as_of"), F.col("n").alias("_count"))
+    totals = tick_sums(second_counts, reach=reach, every=every).select("as_of", F.col("n").alias("_total"))
+    maps = mention_maps(refuse_metric_keywords(keyword_counts), reach, every)
+    tick = F.pmod(F.col("as_of"), F.lit(every)) == 0
+    return (
+        base.join(lagged, "as_of", "left").join(totals, "as_of", "left").join(maps, "as_of", "left")
+        .select(
+            "as_of",
+            F.coalesce("_count", F.lit(0)).cast("long").alias("count"),
+            F.when(tick, (F.coalesce("_total", F.lit(0)) / span).cast("long")).alias("avg"),
+            F.when(tick, F.coalesce("mentions", F.create_map().cast("map<string,bigint>"))).alias("mentions"),
+            F.col("_total"),
+        )
+    )
+
+
 def build_snapshots(spark: SparkSession, second_counts: DataFrame, keyword_counts: DataFrame,
                     lo: int | None, hi: int | None, span: int = SPAN, lag: int = LAG, every: int = EVERY,
                     dense: bool = True) -> DataFrame:
@@ -58,34 +78,39 @@ def build_snapshots(spark: SparkSession, second_counts: DataFrame, keyword_count
     ``lo``/``hi`` may be None to leave that end open.
     """
     reach = span + lag
-    lagged = second_counts.select((F.col("sec") + lag).alias("as_of"), F.col("n").alias("_count"))
-    totals = tick_sums(second_counts, reach=reach, every=every).select("as_of", F.col("n").alias("_total"))
-    maps = mention_maps(refuse_metric_keywords(keyword_counts), reach, every)
     if dense:
         base = spark.range(lo, hi + 1).select(F.col("id").alias("as_of"))
     else:
-        base = lagged.select("as_of").unionByName(totals.select("as_of")).unionByName(maps.select("as_of"))
+        lagged = second_counts.select((F.col("sec") + lag).alias("as_of"))
+        ticks = tick_sums(second_counts, reach=reach, every=every).select("as_of")
+        kw_ticks = tick_sums(refuse_metric_keywords(keyword_counts), ["word"], reach=reach, every=every)
+        base = lagged.unionByName(ticks).unionByName(kw_ticks.select("as_of"))
         if lo is not None:
             base = base.where(F.col("as_of") >= lo)
         if hi is not None:
             base = base.where(F.col("as_of") <= hi)
         base = base.distinct()
-    tick = F.pmod(F.col("as_of"), F.lit(every)) == 0
-    out = (
-        base.join(lagged, "as_of", "left").join(totals, "as_of", "left").join(maps, "as_of", "left")
-        .select(
-            "as_of",
-            F.coalesce("_count", F.lit(0)).cast("long").alias("count"),
-            F.when(tick, (F.coalesce("_total", F.lit(0)) / span).cast("long")).alias("avg"),
-            F.when(tick, F.coalesce("mentions", F.create_map().cast("map<string,bigint>"))).alias("mentions"),
-            F.col("_total"),
-        )
-    )
+    out = _assemble(base, second_counts, keyword_counts, span, lag, every)
     if not dense:
+        tick = F.pmod(F.col("as_of"), F.lit(every)) == 0
         out = out.where((F.col("count") > 0) | (tick & (F.col("_total").isNotNull() | (F.size("mentions") > 0))))
     return out.drop("_total").withColumn("message", snapshot_json("count", "avg", "mentions"))
 
 
+def snapshots_at(ticks: DataFrame, second_counts: DataFrame, keyword_counts: DataFrame, span: int = SPAN,
+                 lag: int = LAG, every: int = EVERY) -> DataFrame:
+    """Snapshots for the seconds in ``ticks`` (column ``as_of``), silent ones included.
+
+    Counts are first cut to the seconds these ticks look back on, so a serving
+    micro-batch reads only the recent stretch of the count tables.
+    """
+    lo, hi = ticks.agg(F.min("as_of"), F.max("as_of")).first()
+    reach = span + lag
+    window = (F.col("sec") >= lo - reach) & (F.col("sec") <= hi)
+    out = _assemble(ticks.select("as_of"), second_counts.where(window), keyword_counts.where(window), span, lag, every)
+    return out.drop("_total").withColumn("message", snapshot_json("count", "avg", "mentions"))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (channel, timetoken); repeated deliveries are identical copies."""
     return messages.dropDuplicates(["channel", "timetoken"])
