@@ -89,6 +89,14 @@ def sequence_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(F.col("_seq").cast("string").alias("key"), "status_id", "received_at")
 
 
+SEQUENCE_RECORD_KEYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY received_at NULLS LAST, status_id NULLS LAST, kind NULLS LAST,
+         user_id NULLS LAST, user_name NULLS LAST, screen_name NULLS LAST, text NULLS LAST, lang NULLS LAST,
+         created_at_ms NULLS LAST, limited NULLS LAST, up_to_status_id NULLS LAST) AS VARCHAR) AS key,
+       status_id, received_at
+FROM feed WHERE kind = 'status'"""
+
+
 def repeated_status_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status ids the feed delivered more than once, and whether the copies are identical."""
     return feed_ops.repeated_deliveries(feed_ops.statuses(_feed(spark, data_dir)))

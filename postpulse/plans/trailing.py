@@ -269,3 +269,25 @@ def build_snapshots(spark: SparkSession, data_dir: str, span: int = SPAN, lag: i
             [], "as_of bigint, count bigint, avg bigint, mentions map<string,bigint>, message string")
     kw_counts = keyword_counts_per_second(spark, data_dir)
     return assemble_snapshots(spark, counts, kw_counts, lo + lag, hi + lag, span, lag, every)
+
+
+BUILD_SNAPSHOTS_SQL = with_ctes(ACCEPTED_POSTS_CTE, COUNTED_KEYWORDS_CTE, body=f"""
+, per_sec AS (SELECT createdAt AS sec, count(*) AS n FROM posts GROUP BY createdAt),
+kw_sec AS (SELECT createdAt AS sec, word, count(*) AS n FROM mentions GROUP BY createdAt, word),
+bounds AS (SELECT min(sec) AS lo, max(sec) AS hi FROM per_sec),
+secs AS (SELECT unnest(range(lo + {LAG}, hi + {LAG} + 1)) AS as_of FROM bounds),
+cnt AS (SELECT s.as_of, coalesce(p.n, 0) AS count FROM secs s LEFT JOIN per_sec p ON p.sec = s.as_of - {LAG}),
+tot AS (SELECT s.as_of, sum(p.n) AS total FROM secs s JOIN per_sec p ON p.sec BETWEEN s.as_of - {SPAN + LAG} AND s.as_of
+        WHERE s.as_of % 5 = 0 GROUP BY s.as_of),
+kw_tot AS (SELECT s.as_of, k.word, CAST(sum(k.n) AS BIGINT) AS n FROM secs s
+           JOIN kw_sec k ON k.sec BETWEEN s.as_of - {SPAN + LAG} AND s.as_of WHERE s.as_of % 5 = 0 GROUP BY s.as_of, k.word),
+men AS (SELECT as_of, map_from_entries(list(struct_pack(k := word, v := n) ORDER BY word)) AS mentions,
+               string_agg(to_json(word) || ':' || n, ',' ORDER BY word) AS mtxt FROM kw_tot GROUP BY as_of),
+snap AS (
+  SELECT c.as_of, c.count,
+         CASE WHEN c.as_of % 5 = 0 THEN CAST(coalesce(t.total, 0) // {SPAN} AS BIGINT) END AS avg,
+         CASE WHEN c.as_of % 5 = 0 THEN coalesce(m.mentions, MAP {{}}::MAP(VARCHAR, BIGINT)) END AS mentions, m.mtxt
+  FROM cnt c LEFT JOIN tot t USING (as_of) LEFT JOIN men m USING (as_of))
+SELECT as_of, count, avg, mentions,
+       '{{"count":' || count || coalesce(',"avg":' || avg, '') || coalesce(',' || mtxt, '') || '}}' AS message
+FROM snap""")
