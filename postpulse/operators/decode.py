@@ -37,7 +37,7 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     on ``reason`` then stays above the parse instead of being pushed below it, which
     would make Spark parse the JSON once per reference in the filter.
     """
-    keep = list(keep or ["topic", "partition", "offset", "timestamp", "value"])
+    keep = ["topic", "partition", "offset", "timestamp", "value"] if keep is None else list(keep)
     parsed = records.select(*keep, F.try_parse_json("value").alias("_v"))
     v = F.col("_v")
     id_type = json_field_type(v, "id")
@@ -65,7 +65,7 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
 
 def accepted_posts(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Records that decode to posts: ``keep`` columns plus the four post fields."""
-    keep = list(keep or ["topic", "partition", "offset", "timestamp"])
+    keep = ["topic", "partition", "offset", "timestamp"] if keep is None else list(keep)
     decoded = decode_records(records, keep)
     return decoded.where(F.col("reason").isNull()).select(*keep, "id", "userName", "statusText", "createdAt")
 

@@ -98,19 +98,21 @@ def _match_by_substrings(lowered: DataFrame, words: DataFrame, key_cols: list[st
     """
     lengths = words.select(F.length("word").alias("_len")).distinct()
     lens = [r["_len"] for r in lengths.collect()]  # distinct keyword lengths: a few small integers
-    pieces = F.flatten(F.array(*[
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length("_text") - F.lit(n) + 1, F.lit(0))),
-            lambda i, n=n: F.substring(F.col("_text"), i, n),
-        )
-        for n in lens
-    ])) if lens else F.array().cast("array<string>")
+    pieces = F.flatten(F.array(*[_substrings("_text", n) for n in lens])) if lens else F.array().cast("array<string>")
     exploded = lowered.withColumn("word", F.explode(F.array_distinct(pieces)))
     matched = exploded.join(words, "word", "left_semi")
     other = [c for c in lowered.columns if c not in key_cols]
     return matched.groupBy(*key_cols, "word").agg(*[F.first(c).alias(c) for c in other])
 
 
+def _substrings(text_col: str, n: int) -> Column:
+    """All substrings of length ``n`` of a text (empty when the text is shorter)."""
+    text = F.col(text_col)
+    starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(
+        F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.substring(text, i, n))
+
+
 def posts_mentioning(posts: DataFrame, keywords: DataFrame, text_col: str = "statusText",
                      key_cols: list[str] | None = None,
                      max_broadcast: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:

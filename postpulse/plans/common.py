@@ -28,7 +28,7 @@ def counted_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_mentions(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
                    post_cols: list[str] | None = None) -> DataFrame:
     """One row per (accepted post, counted keyword it mentions): ``keep``, post columns and ``word``."""
-    keep = list(keep or RECORD_KEY)
+    keep = list(RECORD_KEY if keep is None else keep)
     key = [c for c in RECORD_KEY if c not in keep]
     posts = topic_posts(spark, data_dir, keep + key).select(
         *keep, *key, *(post_cols or ["statusText", "createdAt"]))
