@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators.decode import accepted_posts, batch_of
 from postpulse.operators.keywords import keyword_list, match_keywords
+from postpulse.session import shared_dir
 from postpulse.sources.tables import read_table
 
 #: The dashboard second the point queries look back from (2026-03-02 00:46:00 UTC).
@@ -17,7 +18,7 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 def topic_posts(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Accepted posts of the topic with the record columns in ``keep``."""
-    return accepted_posts(read_table(spark, data_dir, "topic_records"), keep)
+    return accepted_posts(read_table(spark, data_dir, "topic_records", spread=True), keep)
 
 
 def counted_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,17 @@ def topic_mentions(spark: SparkSession, data_dir: str, keep: list[str] | None =
     return matched.drop(*key)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small derived tables (per-second counts) that a query reads several times:
+    the raw topic is then decoded once instead of once per use, and a lost executor
+    re-reads the checkpoint instead of re-decoding.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_batch(posts: DataFrame, seconds: int = 5) -> DataFrame:
     """Add ``batch``: the five-second micro-batch of the record's append time."""
     return posts.withColumn("batch", batch_of("timestamp", seconds))

@@ -15,7 +15,7 @@ SAMPLE_PERCENT = 1
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed")
+    return read_table(spark, data_dir, "feed", spread=True)
 
 
 def route_feed_notices(spark: SparkSession, data_dir: str) -> DataFrame:

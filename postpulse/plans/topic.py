@@ -38,7 +38,7 @@ SELECT topic, "partition", "offset", id, userName, statusText, createdAt FROM po
 
 def reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be decoded, with the first reason that applies, for quarantine."""
-    return rejected_records(read_table(spark, data_dir, "topic_records"))
+    return rejected_records(read_table(spark, data_dir, "topic_records", spread=True))
 
 
 REJECT_RECORDS_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""

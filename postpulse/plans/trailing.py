@@ -18,6 +18,7 @@ from postpulse.plans.common import (
     ACCEPTED_POSTS_CTE,
     AS_OF,
     COUNTED_KEYWORDS_CTE,
+    materialize,
     topic_mentions,
     topic_posts,
     with_batch,
@@ -171,7 +172,7 @@ FROM labels l JOIN totals t USING (word)""")
 
 def fill_silent_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second volume from the first to the last post, seconds without posts as 0."""
-    counts = count_per_second(spark, data_dir)
+    counts = materialize(count_per_second(spark, data_dir))
     lo, hi = volume.time_bounds(counts, "sec")
     if lo is None:
         return counts.limit(0)
@@ -202,7 +203,7 @@ FROM (SELECT unnest(range({AS_OF - LAG - 19}, {AS_OF - LAG + 1})) AS sec) s LEFT
 
 def rolling_rate_history(spark: SparkSession, data_dir: str, span: int = SPAN, lag: int = LAG) -> DataFrame:
     """Trailing total and average for every second from the first post to the last plus ``span+lag``."""
-    counts = count_per_second(spark, data_dir)
+    counts = materialize(count_per_second(spark, data_dir))
     lo, hi = volume.time_bounds(counts, "sec")
     if lo is None:
         return spark.createDataFrame([], "as_of bigint, total bigint, avg bigint")
@@ -235,7 +236,7 @@ SELECT as_of, word, CAST(sum(n) AS BIGINT) AS n FROM spread GROUP BY as_of, word
 def display_values(spark: SparkSession, data_dir: str, span: int = SPAN, lag: int = LAG,
                    every: int = 5) -> DataFrame:
     """The trailing average at every tick, with its display time and thousands-separated text."""
-    counts = count_per_second(spark, data_dir)
+    counts = materialize(count_per_second(spark, data_dir))
     lo, hi = volume.time_bounds(counts, "sec")
     if lo is None:
         return spark.createDataFrame([], "as_of bigint, shown_at string, avg bigint, avg_text string")
@@ -262,12 +263,12 @@ FROM totals""")
 def build_snapshots(spark: SparkSession, data_dir: str, span: int = SPAN, lag: int = LAG,
                     every: int = 5) -> DataFrame:
     """Dashboard snapshots for every second from the first post plus ``lag`` to the last plus ``lag``."""
-    counts = count_per_second(spark, data_dir)
+    counts = materialize(count_per_second(spark, data_dir))
     lo, hi = volume.time_bounds(counts, "sec")
     if lo is None:
         return spark.createDataFrame(
             [], "as_of bigint, count bigint, avg bigint, mentions map<string,bigint>, message string")
-    kw_counts = keyword_counts_per_second(spark, data_dir)
+    kw_counts = materialize(keyword_counts_per_second(spark, data_dir))
     return assemble_snapshots(spark, counts, kw_counts, lo + lag, hi + lag, span, lag, every)
 
 

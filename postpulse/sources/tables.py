@@ -12,13 +12,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` from ``data_dir`` as Parquet with its declared schema.
 
     Only the columns a query selects are read, and filters on plain columns reach
-    the Parquet scan as pushed filters.
+    the Parquet scan as pushed filters. With ``spread``, an input that splits into
+    fewer scan tasks than the cluster has cores (a small table stored as one row
+    group) is spread round-robin over all cores, so decoding and matching are not
+    left to one task; a large table already has a split per row group and is read
+    as it is.
     """
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
