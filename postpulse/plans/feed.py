@@ -143,3 +143,26 @@ KEYWORD_LIST_NORMALIZE_SQL = """
 SELECT list_name, keyword, CAST(min("position") AS INTEGER) AS first_position, count(*) AS occurrences FROM (
   SELECT list_name, "position", lower(regexp_replace(keyword, '^\\s+|\\s+$', '', 'g')) AS keyword FROM keyword_lists
 ) WHERE keyword IS NOT NULL AND keyword <> '' GROUP BY list_name, keyword"""
+
+
+def deleted_counted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletion notices matched to the statuses the feed delivered: one row per deleted id with
+    the number of deletion notices, the first deletion time, and how many deliveries of the
+    post were counted. A deletion never lowers a count; this shows how much it would.
+    """
+    feed = _feed(spark, data_dir)
+    deletions = feed.where((F.col("kind") == "delete") & F.col("status_id").isNotNull()).groupBy("status_id").agg(
+        F.count(F.lit(1)).alias("notices"), F.min("created_at_ms").alias("first_deleted_ms"))
+    delivered = feed_ops.statuses(feed).groupBy("status_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    joined = deletions.join(delivered, "status_id", "left")
+    return joined.select("status_id", "notices", "first_deleted_ms",
+                         F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries"),
+                         F.col("deliveries").isNotNull().alias("seen"))
+
+
+DELETED_COUNTED_POSTS_SQL = """
+WITH d AS (SELECT status_id, count(*) AS notices, min(created_at_ms) AS first_deleted_ms FROM feed
+           WHERE kind = 'delete' AND status_id IS NOT NULL GROUP BY status_id),
+s AS (SELECT status_id, count(*) AS deliveries FROM feed WHERE kind = 'status' GROUP BY status_id)
+SELECT d.status_id, d.notices, d.first_deleted_ms, coalesce(s.deliveries, 0) AS deliveries, s.deliveries IS NOT NULL AS seen
+FROM d LEFT JOIN s USING (status_id)"""

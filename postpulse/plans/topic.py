@@ -19,6 +19,7 @@ from postpulse.plans.common import (
     COUNTED_KEYWORDS_CTE,
     RECORD_KEY,
     counted_keywords,
+    materialize,
     topic_mentions,
     topic_posts,
     with_batch,
@@ -257,3 +258,54 @@ EXPORT_COUNT_CELLS_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
 SELECT CAST(sec AS VARCHAR) AS row_key, 'stats' AS family, q.qualifier,
        CASE q.qualifier WHEN 'n' THEN CAST(n AS VARCHAR) ELSE CAST(sec AS VARCHAR) END AS "value"
 FROM per_sec CROSS JOIN (VALUES ('id'), ('sec'), ('n')) q(qualifier)""")
+
+
+def topic_arrival_delay_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late accepted records reach the topic, per event minute, to size the counting
+    stream's lateness: records, records over 10 s, 10 min and 1 h late, and the largest delay.
+
+    The delay is the record's append time in epoch milliseconds minus its ``createdAt`` second.
+    """
+    posts = topic_posts(spark, data_dir, ["timestamp"])
+    delay = F.unix_millis("timestamp") - F.col("createdAt") * 1000
+    rows = posts.select(floor_to("createdAt", 60).alias("minute"), delay.alias("delay_ms"))
+    return rows.groupBy("minute").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("delay_ms") > 10_000).alias("late_10s"),
+        F.count_if(F.col("delay_ms") > 600_000).alias("late_10m"),
+        F.count_if(F.col("delay_ms") > 3_600_000).alias("late_1h"),
+        F.max("delay_ms").alias("max_delay_ms"),
+    )
+
+
+TOPIC_ARRIVAL_DELAY_PER_MINUTE_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
+, d AS (SELECT CAST(floor(createdAt / 60) * 60 AS BIGINT) AS minute,
+               epoch_ms("timestamp") - createdAt * 1000 AS delay_ms FROM posts)
+SELECT minute, count(*) AS records, count(*) FILTER (WHERE delay_ms > 10000) AS late_10s,
+       count(*) FILTER (WHERE delay_ms > 600000) AS late_10m, count(*) FILTER (WHERE delay_ms > 3600000) AS late_1h,
+       max(delay_ms) AS max_delay_ms
+FROM d GROUP BY minute""")
+
+
+def busiest_authors_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` author names with the most accepted records and their share of all records,
+    to spot automated accounts; ties by name. Names are compared as exact text.
+
+    Counted with map-side partial aggregation, so an account writing a large share
+    of all posts does not gather its records in one task.
+    """
+    per_author = materialize(
+        topic_posts(spark, data_dir, []).groupBy("userName").agg(F.count(F.lit(1)).alias("posts")))
+    total = per_author.agg(F.sum("posts")).first()[0] or 0
+    top = per_author.where(F.col("userName").isNotNull()).orderBy(F.desc("posts"), F.asc("userName")).limit(k)
+    w = Window.orderBy(F.desc("posts"), F.asc("userName"))
+    return top.select("userName", "posts", (F.col("posts") / F.lit(total)).cast("double").alias("share"),
+                      F.row_number().over(w).alias("rank"))
+
+
+BUSIEST_AUTHORS_TOP_K_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
+, total AS (SELECT count(*) AS n FROM posts),
+per_author AS (SELECT userName, count(*) AS posts FROM posts WHERE userName IS NOT NULL GROUP BY userName)
+SELECT userName, posts, CAST(posts AS DOUBLE) / (SELECT n FROM total) AS share,
+       CAST(row_number() OVER (ORDER BY posts DESC, userName ASC) AS INTEGER) AS rank
+FROM per_author QUALIFY rank <= 20""")
