@@ -5,10 +5,12 @@ substring (``trumpet`` mentions ``trump``); a post counts once per keyword howev
 often it repeats it, and null text mentions nothing. Keyword lists are cleaned
 first: trimmed, lower-cased, empty entries and repeats dropped.
 
-Matching joins posts with the keyword list. The list is broadcast only after its
-row count has been checked against :data:`MAX_BROADCAST_KEYWORDS`; a longer list
-is matched exactly through an equi-join on text substrings instead, so neither
-side is ever cross-joined or collected.
+A keyword list is configuration: it is fetched once, and only after checking it
+has at most :data:`MAX_BROADCAST_KEYWORDS` entries (one ``limit(max + 1)`` job),
+then compiled into plain column expressions that every task evaluates per post -
+code-generated, no join and no shuffle. A longer list is matched exactly through
+equi-joins on text substrings or tokens instead, so neither side is ever
+cross-joined or collected whole.
 """
 
 from __future__ import annotations
@@ -52,6 +54,17 @@ def keyword_list(keyword_lists: DataFrame, list_name: str = "count") -> DataFram
     )
 
 
+def keyword_words(keyword_lists: DataFrame, list_name: str = "count") -> DataFrame:
+    """The cleaned entries of one list (column ``word``), repeats included: enough for
+    matching, and readable without a shuffle.
+    """
+    return (
+        keyword_lists.where(F.col("list_name") == list_name)
+        .select(clean_keyword("keyword").alias("word"))
+        .where(F.col("word").isNotNull())
+    )
+
+
 def raw_keyword_list(keyword_lists: DataFrame, list_name: str) -> DataFrame:
     """One list exactly as configured (``label, position``), without cleaning."""
     return (
@@ -60,29 +73,88 @@ def raw_keyword_list(keyword_lists: DataFrame, list_name: str) -> DataFrame:
     )
 
 
-def _fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYWORDS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counting stops after ``max_rows + 1``)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+#: Longest list matched with one plain expression per keyword (code-generated);
+#: longer lists use a higher-order ``filter`` over the list.
+MAX_UNROLLED_KEYWORDS = 200
+
+
+def bounded_values(df: DataFrame, col: str, max_rows: int = MAX_BROADCAST_KEYWORDS) -> list | None:
+    """The distinct values of ``col`` when ``df`` has at most ``max_rows`` rows, else None.
+
+    One job that reads at most ``max_rows + 1`` rows; repeats are removed afterwards.
+    """
+    rows = df.select(col).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return sorted({r[0] for r in rows}, key=lambda v: (v is None, v))
+
+
+def keyword_values(keywords: DataFrame, max_rows: int = MAX_BROADCAST_KEYWORDS) -> list[str]:
+    """The ``word`` values of a keyword list whose length has been checked, sorted.
+
+    Longer lists are refused here and must be matched with :func:`match_keywords`,
+    which joins instead.
+    """
+    words = bounded_values(keywords, "word", max_rows)
+    if words is None:
+        raise ValueError(f"keyword list longer than {max_rows} entries")
+    return words
+
+
+def mentioned_words(text: str | Column, words: list[str]) -> Column:
+    """Array of the keywords in ``words`` that the lower-cased text contains (empty for null text)."""
+    t = F.lower(F.col(text) if isinstance(text, str) else text)
+    if len(words) <= MAX_UNROLLED_KEYWORDS:
+        hits = F.array(*[F.when(F.instr(t, F.lit(w)) > 0, F.lit(w)) for w in words]) if words else \
+            F.array().cast("array<string>")
+        found = F.array_compact(hits)
+    else:
+        listed = F.array(*[F.lit(w) for w in words])
+        found = F.filter(listed, lambda w: F.instr(t, w) > 0)
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
+def volume_and_mentions(posts: DataFrame, words: list[str], bucket: str | Column, name: str = "sec") -> DataFrame:
+    """Post counts and keyword mention counts per bucket in one pass over the posts.
+
+    Each post yields one row with a null ``word`` (its volume) and one row per keyword
+    it mentions, so a single partially-aggregated ``groupBy`` gives ``name, word, n``
+    for both: rows with a null word are the volume.
+    """
+    b = F.col(bucket) if isinstance(bucket, str) else bucket
+    rows = posts.select(b.alias(name), F.explode(F.concat(
+        F.array(F.lit(None).cast("string")), mentioned_words("statusText", words))).alias("word"))
+    return rows.groupBy(name, "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def match_keywords(posts: DataFrame, keywords: DataFrame, text_col: str = "statusText",
                    key_cols: list[str] | None = None, how: str = "inner",
-                   max_broadcast: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+                   max_broadcast: int = MAX_BROADCAST_KEYWORDS, words: list[str] | None = None) -> DataFrame:
     """One row per (post, keyword its text mentions): the post's columns plus ``word``.
 
-    ``keywords`` needs a ``word`` column of cleaned keywords. With ``how="left"``
+    ``keywords`` needs a ``word`` column of cleaned keywords; ``words`` may pass its
+    values when already fetched with :func:`bounded_values`. With ``how="left"``
     posts mentioning no keyword are kept once with a null ``word``. ``key_cols``
-    identify a post; they are needed only when the list is too long to broadcast.
+    identify a post; they are needed only when the list is too long to fetch.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    words = keywords.select("word").distinct()
-    lowered = posts.withColumn("_text", F.lower(F.col(text_col)))
-    if _fits_broadcast(words, max_broadcast):
-        joined = lowered.join(F.broadcast(words), F.instr(F.col("_text"), F.col("word")) > 0, how)
-        return joined.drop("_text")
+    if words is None:
+        words = bounded_values(keywords, "word", max_broadcast)
+    if words is not None:
+        found = mentioned_words(text_col, words)
+        explode = F.explode_outer if how == "left" else F.explode
+        return posts.select("*", explode(found).alias("word"))
     if not key_cols:
         raise ValueError("key_cols are needed to match a keyword list this long")
-    matched = _match_by_substrings(lowered, words, key_cols)
+    lowered = posts.withColumn("_text", F.lower(F.col(text_col)))
+    words_df = keywords.select("word").distinct()
+    matched = _match_by_substrings(lowered, words_df, key_cols)
     if how == "left":
         unmatched = lowered.join(matched.select(*key_cols), key_cols, "left_anti")
         matched = matched.unionByName(unmatched.withColumn("word", F.lit(None).cast("string")))
@@ -113,18 +185,30 @@ def _substrings(text_col: str, n: int) -> Column:
     return F.transform(starts, lambda i: F.substring(text, i, n))
 
 
+def mentions_any(text: str | Column, words: list[str]) -> Column:
+    """True when the lower-cased text contains any of ``words`` (false for null text)."""
+    t = F.lower(F.col(text) if isinstance(text, str) else text)
+    if not words:
+        return F.lit(False)
+    if len(words) <= MAX_UNROLLED_KEYWORDS:
+        cond = F.lit(False)
+        for w in words:
+            cond = cond | (F.instr(t, F.lit(w)) > 0)
+        return F.coalesce(cond, F.lit(False))
+    return F.coalesce(F.exists(F.array(*[F.lit(w) for w in words]), lambda w: F.instr(t, w) > 0), F.lit(False))
+
+
 def posts_mentioning(posts: DataFrame, keywords: DataFrame, text_col: str = "statusText",
                      key_cols: list[str] | None = None,
                      max_broadcast: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
     """Posts whose text mentions at least one keyword, each kept once, repeats of a row kept."""
-    words = keywords.select("word").distinct()
-    lowered = posts.withColumn("_text", F.lower(F.col(text_col)))
-    if _fits_broadcast(words, max_broadcast):
-        cond = F.instr(F.col("_text"), F.col("word")) > 0
-        return lowered.join(F.broadcast(words), cond, "left_semi").drop("_text")
+    words = bounded_values(keywords, "word", max_broadcast)
+    if words is not None:
+        return posts.where(mentions_any(text_col, words))
     if not key_cols:
         raise ValueError("key_cols are needed to match a keyword list this long")
-    hits = _match_by_substrings(lowered, words, key_cols).select(*key_cols).distinct()
+    lowered = posts.withColumn("_text", F.lower(F.col(text_col)))
+    hits = _match_by_substrings(lowered, keywords.select("word").distinct(), key_cols).select(*key_cols).distinct()
     return lowered.join(hits, key_cols, "left_semi").drop("_text")
 
 
@@ -145,11 +229,20 @@ def track_filter(statuses: DataFrame, phrases: DataFrame, text_col: str = "text"
     A status matches a phrase when every term of the phrase equals some token of its
     text, in any order; so ``#Comet!`` matches ``comet`` but ``comets`` does not.
     """
+    listed = bounded_values(phrases, "word", max_broadcast)
+    if listed is not None:
+        tokens = text_tokens(text_col)
+        cond = F.lit(False)
+        for phrase in listed:
+            terms = [t for t in phrase.split(" ") if t]
+            if terms:
+                match = F.lit(True)
+                for term in terms:
+                    match = match & F.array_contains(tokens, F.lit(term))
+                cond = cond | match
+        return statuses.where(F.coalesce(cond, F.lit(False)))
     terms = phrase_terms(phrases.select("word").distinct())
     tokenized = statuses.withColumn("_tokens", text_tokens(text_col))
-    cond = F.forall("terms", lambda t: F.array_contains(F.col("_tokens"), t)) & (F.size("terms") > 0)
-    if _fits_broadcast(terms, max_broadcast):
-        return tokenized.join(F.broadcast(terms), cond, "left_semi").drop("_tokens")
     return _track_by_tokens(tokenized, terms).drop("_tokens")
 
 

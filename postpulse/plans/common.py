@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators.decode import accepted_posts, batch_of
-from postpulse.operators.keywords import keyword_list, match_keywords
+from postpulse.operators.keywords import bounded_values, keyword_list, keyword_words, match_keywords
 from postpulse.session import shared_dir
 from postpulse.sources.tables import read_table
 
@@ -26,16 +26,24 @@ def counted_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_list(read_table(spark, data_dir, "keyword_lists"), "count")
 
 
+def counted_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned entries of the ``count`` list (``word``, repeats possible), for matching."""
+    return keyword_words(read_table(spark, data_dir, "keyword_lists"), "count")
+
+
 def topic_mentions(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
                    post_cols: list[str] | None = None) -> DataFrame:
     """One row per (accepted post, counted keyword it mentions): ``keep``, post columns and ``word``."""
     keep = list(RECORD_KEY if keep is None else keep)
-    key = [c for c in RECORD_KEY if c not in keep]
+    keywords = counted_words(spark, data_dir)
+    words = bounded_values(keywords, "word")
+    # record keys are only needed to match a keyword list too long to fetch
+    key = [] if words is not None else [c for c in RECORD_KEY if c not in keep]
     posts = topic_posts(spark, data_dir, keep + key).select(
         *keep, *key, *(post_cols or ["statusText", "createdAt"]))
     if "statusText" not in posts.columns:
         raise ValueError("statusText is needed for matching")
-    matched = match_keywords(posts, counted_keywords(spark, data_dir), key_cols=RECORD_KEY)
+    matched = match_keywords(posts, keywords, key_cols=RECORD_KEY, words=words)
     return matched.drop(*key)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import feed as feed_ops
 from postpulse.operators.decode import encode_posts
-from postpulse.operators.keywords import keyword_list, normalize_keyword_lists, track_filter
+from postpulse.operators.keywords import keyword_words, normalize_keyword_lists, track_filter
 from postpulse.operators.ordering import sequence_numbers
 from postpulse.sources.tables import read_table
 
@@ -41,7 +41,7 @@ FROM feed WHERE kind = 'status'"""
 
 def tracked_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned phrases of the ``track`` list (column ``word``)."""
-    return keyword_list(read_table(spark, data_dir, "keyword_lists"), "track")
+    return keyword_words(read_table(spark, data_dir, "keyword_lists"), "track")
 
 
 def track_filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:

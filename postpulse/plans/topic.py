@@ -19,6 +19,7 @@ from postpulse.plans.common import (
     COUNTED_KEYWORDS_CTE,
     RECORD_KEY,
     counted_keywords,
+    counted_words,
     materialize,
     topic_mentions,
     topic_posts,
@@ -49,7 +50,7 @@ SELECT topic, "partition", "offset", reason, "value" FROM classified WHERE reaso
 def posts_with_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted posts whose text mentions at least one counted keyword."""
     posts = topic_posts(spark, data_dir, RECORD_KEY).select(*RECORD_KEY, "statusText")
-    return kw_ops.posts_mentioning(posts, counted_keywords(spark, data_dir), key_cols=RECORD_KEY)
+    return kw_ops.posts_mentioning(posts, counted_words(spark, data_dir), key_cols=RECORD_KEY)
 
 
 POSTS_WITH_KEYWORDS_SQL = with_ctes(ACCEPTED_POSTS_CTE, COUNTED_KEYWORDS_CTE, body="""
@@ -203,13 +204,15 @@ FROM mentions GROUP BY createdAt, word""")
 
 
 def keyword_mentions_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts mentioning each keyword per minute, and their share of the minute's posts."""
-    posts = topic_posts(spark, data_dir, RECORD_KEY).select(*RECORD_KEY, "statusText", "createdAt")
-    minute_totals = posts.groupBy(floor_to("createdAt", 60).alias("minute")).agg(
-        F.count(F.lit(1)).alias("_all"))
-    m = kw_ops.match_keywords(posts, counted_keywords(spark, data_dir), key_cols=RECORD_KEY)
-    per_word = m.groupBy(floor_to("createdAt", 60).alias("minute"), "word").agg(F.count(F.lit(1)).alias("n"))
-    return per_word.join(minute_totals, "minute").select(
+    """Posts mentioning each keyword per minute, and their share of the minute's posts.
+
+    Minute totals and mentions come from one pass; the total is spread to the
+    minute's keyword rows by a window over at most one row per keyword.
+    """
+    words = kw_ops.keyword_values(counted_words(spark, data_dir))
+    both = kw_ops.volume_and_mentions(topic_posts(spark, data_dir, []), words, floor_to("createdAt", 60), "minute")
+    total = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy("minute"))
+    return both.withColumn("_all", total).where(F.col("word").isNotNull()).select(
         "minute", "word", "n", (F.col("n") / F.col("_all")).cast("double").alias("share"))
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.columns import display_number, display_time, mention_line, trim_space
 from postpulse.operators import trailing, volume
-from postpulse.operators.keywords import raw_keyword_list
+from postpulse.operators.keywords import keyword_values, raw_keyword_list, volume_and_mentions
 from postpulse.operators.snapshots import build_snapshots as assemble_snapshots
 from postpulse.plans.common import (
     ACCEPTED_POSTS_CTE,
     AS_OF,
     COUNTED_KEYWORDS_CTE,
+    counted_keywords,
+    counted_words,
     materialize,
     topic_mentions,
     topic_posts,
@@ -262,13 +264,19 @@ FROM totals""")
 
 def build_snapshots(spark: SparkSession, data_dir: str, span: int = SPAN, lag: int = LAG,
                     every: int = 5) -> DataFrame:
-    """Dashboard snapshots for every second from the first post plus ``lag`` to the last plus ``lag``."""
-    counts = materialize(count_per_second(spark, data_dir))
+    """Dashboard snapshots for every second from the first post plus ``lag`` to the last plus ``lag``.
+
+    Volume and keyword counts per second come from one pass over the topic and are
+    materialized once, since the snapshot reads them three times.
+    """
+    words = keyword_values(counted_words(spark, data_dir))
+    both = materialize(volume_and_mentions(topic_posts(spark, data_dir, []), words, "createdAt"))
+    counts = both.where(F.col("word").isNull()).select("sec", "n")
+    kw_counts = both.where(F.col("word").isNotNull())
     lo, hi = volume.time_bounds(counts, "sec")
     if lo is None:
         return spark.createDataFrame(
             [], "as_of bigint, count bigint, avg bigint, mentions map<string,bigint>, message string")
-    kw_counts = materialize(keyword_counts_per_second(spark, data_dir))
     return assemble_snapshots(spark, counts, kw_counts, lo + lag, hi + lag, span, lag, every)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import feed as feed_ops
 from postpulse.operators.decode import decode_records, encode_posts
-from postpulse.operators.keywords import match_keywords, track_filter
+from postpulse.operators.keywords import bounded_values, match_keywords, track_filter
 from postpulse.operators.ordering import sequence_numbers
 from postpulse.operators.snapshots import snapshots_at
 from postpulse.sources.channels import publish
@@ -66,6 +66,7 @@ def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str],
     """
     if clock not in ("event", "processing"):
         raise ValueError("clock must be 'event' or 'processing'")
+    words = bounded_values(keywords, "word")  # fetched once; None means match by joins
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(batch, ["topic", "partition", "offset", "value"]).persist()
@@ -77,7 +78,7 @@ def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str],
             volume = posts.groupBy(F.col("createdAt").alias("sec")).agg(F.count(F.lit(1)).alias("n"))
             tables.write_batch(volume, names["second_counts"], batch_id)
             mentions = match_keywords(posts.select(*RECORD_KEY, "statusText", "createdAt"), keywords,
-                                      key_cols=RECORD_KEY)
+                                      key_cols=RECORD_KEY, words=words)
             stamp = F.col("createdAt") if clock == "event" else F.unix_seconds(F.current_timestamp())
             kw = mentions.groupBy(stamp.alias("sec"), "word").agg(F.count(F.lit(1)).alias("n"))
             tables.write_batch(kw, names["keyword_counts"], batch_id)
