@@ -76,6 +76,11 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value")
 
 
+def project_text(posts: DataFrame) -> DataFrame:
+    """Only the post text, for jobs that look at nothing else."""
+    return posts.select("statusText")
+
+
 def batch_of(timestamp: str | Column, seconds: int = 5) -> Column:
     """Micro-batch of a record: its append time in epoch seconds, divided by the batch length."""
     ts = F.col(timestamp) if isinstance(timestamp, str) else timestamp

@@ -33,6 +33,19 @@ def clean_keyword(c: str | Column) -> Column:
     return F.when(F.length(cleaned) > 0, cleaned)
 
 
+def keywords_from_text(spark, listed: str, normalize: bool = True) -> DataFrame:
+    """A keyword list given as comma-separated text (``"comet,espresso"``): ``word, first_position``.
+
+    With ``normalize`` the entries are cleaned like a configured list; otherwise they
+    are used exactly as given, repeats and empty entries included.
+    """
+    entries = [(i + 1, k) for i, k in enumerate(listed.split(","))]
+    df = spark.createDataFrame(entries, "position int, keyword string")
+    if not normalize:
+        return df.select(F.col("keyword").alias("word"), F.col("position").alias("first_position"))
+    return keyword_list(df.withColumn("list_name", F.lit("count")), "count")
+
+
 def normalize_keyword_lists(keyword_lists: DataFrame) -> DataFrame:
     """One row per (list_name, cleaned keyword): ``first_position`` and ``occurrences``.
 

@@ -43,12 +43,14 @@ def sequence_numbers(df: DataFrame, order: list[Column], out_col: str = "seq") -
     The table is range-partitioned and sorted by ``order`` (Spark samples the keys, so
     a hot stretch of the order is split across partitions), each row gets its place
     inside its partition, and each partition's offset is the sum of the sizes of the
-    partitions before it - a table with one row per partition. The sorted rows are
-    checkpointed first, so counting and numbering see the same partitions even if
-    executors are lost in between.
+    partitions before it - a table with one row per partition. Identical rows are
+    interchangeable, so their scan position breaks ties: even a large group of copies
+    is split across partitions. The sorted rows are checkpointed first, so counting
+    and numbering see the same partitions even if executors are lost in between.
     """
     shared_dir(df.sparkSession)
-    ranked = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = tagged.orderBy(*order, "_tie").drop("_tie").withColumn("_pos", F.monotonically_increasing_id())
     ranked = ranked.checkpoint(eager=True)
     part = F.shiftright(F.col("_pos"), 33)
     local = F.col("_pos") - F.shiftleft(part, 33)

@@ -225,17 +225,19 @@ SELECT w.minute, w.word, w.n, CAST(w.n AS DOUBLE) / t.total AS share FROM per_wo
 def compare_keywords_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions of the first two counted keywords (by list position) side by side per minute.
 
-    One pass over the posts: a left join keeps posts mentioning neither keyword, so
-    every minute with posts gets a row.
+    The two keywords are read from the (length-checked) list; the counts are then one
+    pass over the posts, every minute with posts getting a row.
     """
-    posts = topic_posts(spark, data_dir, RECORD_KEY).select(*RECORD_KEY, "statusText", "createdAt")
-    first_two = counted_keywords(spark, data_dir).select(
-        "word", F.row_number().over(Window.orderBy("first_position", "word")).alias("_slot")
-    ).where(F.col("_slot") <= 2)
-    m = kw_ops.match_keywords(posts, first_two, key_cols=RECORD_KEY, how="left")
-    m = m.join(F.broadcast(first_two), "word", "left")
-    out = m.groupBy(floor_to("createdAt", 60).alias("minute")).agg(
-        F.count_if(F.col("_slot") == 1).alias("n_a"), F.count_if(F.col("_slot") == 2).alias("n_b"))
+    listed = counted_keywords(spark, data_dir).select("first_position", "word")
+    entries = kw_ops.bounded_values(listed.select(F.struct("first_position", "word").alias("e")), "e")
+    if entries is None:
+        raise ValueError("keyword list too long")
+    first_two = [e["word"] for e in sorted(entries, key=lambda e: (e["first_position"], e["word"]))[:2]]
+    a, b = (first_two + [None, None])[:2]
+    text = F.lower(F.col("statusText"))
+    hits = [F.count_if(F.instr(text, F.lit(w)) > 0) if w is not None else F.lit(0).cast("long") for w in (a, b)]
+    posts = topic_posts(spark, data_dir, []).select("statusText", "createdAt")
+    out = posts.groupBy(floor_to("createdAt", 60).alias("minute")).agg(hits[0].alias("n_a"), hits[1].alias("n_b"))
     return out.withColumn("ratio", F.when(F.col("n_b") > 0, F.col("n_a") / F.col("n_b")).cast("double"))
 
 

@@ -114,14 +114,17 @@ GROUP BY word""")
 
 
 def rank_trailing_keywords(spark: SparkSession, data_dir: str, as_of: int = AS_OF, span: int = SPAN,
-                           lag: int = LAG) -> DataFrame:
+                           lag: int = LAG, k: int | None = None) -> DataFrame:
     """Keywords ranked by trailing mentions (ties by word); the top two are highlighted.
 
-    The window has no partition key, but it ranks one row per keyword.
+    Nothing is cut off unless ``k`` is given. The ranking window has no partition key,
+    but it orders at most one row per keyword of the (bounded) keyword list.
     """
     totals = trailing_mentions(spark, data_dir, as_of, span, lag)
     w = Window.orderBy(F.desc("n"), F.asc("word"))
     ranked = totals.withColumn("rank", F.row_number().over(w))
+    if k is not None:
+        ranked = ranked.where(F.col("rank") <= k)
     return ranked.withColumn("highlighted", F.col("rank") <= 2)
 
 

@@ -114,6 +114,22 @@ def sliding_totals(records: DataFrame, table: str, checkpoint: str, span: int =
     return _start(out.writeStream.outputMode("update").foreachBatch(_versioned_sink(table)), checkpoint, trigger)
 
 
+def sliding_mentions(records: DataFrame, keywords: DataFrame, table: str, checkpoint: str, span: int = 60,
+                     lag: int = 10, every: int = 5, lateness: str | None = None,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Keyword mentions per sliding event-time window, the keyword side of :func:`sliding_totals`:
+    ``as_of, word, n`` for every window a mentioning post falls in.
+    """
+    posts = event_time(accepted(records, RECORD_KEY)).select(*RECORD_KEY, "statusText", "createdAt", "ts")
+    if lateness:
+        posts = posts.withWatermark("ts", lateness)
+    mentions = match_keywords(posts, keywords, key_cols=RECORD_KEY)
+    counts = mentions.groupBy(F.window("ts", f"{span + lag + 1} seconds", f"{every} seconds"), "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    out = counts.select((F.unix_seconds("window.end") - 1).alias("as_of"), "word", "n")
+    return _start(out.writeStream.outputMode("update").foreachBatch(_versioned_sink(table)), checkpoint, trigger)
+
+
 def second_counts_with_lateness(records: DataFrame, table: str, checkpoint: str, lateness: str = "10 minutes",
                                 trigger: dict | None = None) -> StreamingQuery:
     """Per-second counts corrected for posts up to ``lateness`` late; older posts may be dropped."""

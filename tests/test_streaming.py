@@ -89,6 +89,17 @@ def test_sliding_totals_stream_equals_ticks(spark, split_topic, tmp_path):
     assert _rows(got) == _rows(want)
 
 
+def test_sliding_mentions_stream_equals_ticks(spark, split_topic, tmp_path):
+    src, out, _ = split_topic
+    keywords = keyword_list(read_table(spark, src, "keyword_lists"), "count")
+    name = f"m{uuid.uuid4().hex[:8]}"
+    tables.create_table(spark, name, "as_of BIGINT, word STRING, n BIGINT", str(tmp_path / "t"))
+    _drain(jobs.sliding_mentions(_stream(spark, f"{out}/all"), keywords, name, str(tmp_path / "c"), trigger=DRAIN))
+    got = tables.latest(spark, name, ["as_of", "word"], ["n"])
+    want = tick_sums(topic.keyword_counts_per_second(spark, src), ["word"])
+    assert _rows(got) == _rows(want.select("as_of", "word", "n"))
+
+
 def test_sketches_within_bounds(spark, split_topic, tmp_path):
     src, out, _ = split_topic
     keywords = keyword_list(read_table(spark, src, "keyword_lists"), "count")
