@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.columns import trim_space
+from postpulse.operators.projection import compute_once
 
 #: Largest keyword list that is broadcast to every task for matching.
 MAX_BROADCAST_KEYWORDS = 10_000
@@ -119,9 +120,13 @@ def keyword_values(keywords: DataFrame, max_rows: int = MAX_BROADCAST_KEYWORDS)
     return words
 
 
-def mentioned_words(text: str | Column, words: list[str]) -> Column:
-    """Array of the keywords in ``words`` that the lower-cased text contains (empty for null text)."""
-    t = F.lower(F.col(text) if isinstance(text, str) else text)
+def mentioned_words(text: str | Column, words: list[str], lowered: bool = False) -> Column:
+    """Array of the keywords in ``words`` that the lower-cased text contains (empty for null text).
+
+    Pass ``lowered=True`` when ``text`` is lower-cased already (see :func:`lower_once`).
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    t = t if lowered else F.lower(t)
     if len(words) <= MAX_UNROLLED_KEYWORDS:
         hits = F.array(*[F.when(F.instr(t, F.lit(w)) > 0, F.lit(w)) for w in words]) if words else \
             F.array().cast("array<string>")
@@ -140,8 +145,9 @@ def volume_and_mentions(posts: DataFrame, words: list[str], bucket: str | Column
     for both: rows with a null word are the volume.
     """
     b = F.col(bucket) if isinstance(bucket, str) else bucket
-    rows = posts.select(b.alias(name), F.explode(F.concat(
-        F.array(F.lit(None).cast("string")), mentioned_words("statusText", words))).alias("word"))
+    lowered = lower_once(posts.select(b.alias(name), "statusText"), "statusText")
+    rows = lowered.select(name, F.explode(F.concat(
+        F.array(F.lit(None).cast("string")), mentioned_words("_text", words, lowered=True))).alias("word"))
     return rows.groupBy(name, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -160,9 +166,10 @@ def match_keywords(posts: DataFrame, keywords: DataFrame, text_col: str = "statu
     if words is None:
         words = bounded_values(keywords, "word", max_broadcast)
     if words is not None:
-        found = mentioned_words(text_col, words)
+        lowered = lower_once(posts, text_col)
         explode = F.explode_outer if how == "left" else F.explode
-        return posts.select("*", explode(found).alias("word"))
+        found = mentioned_words("_text", words, lowered=True)
+        return lowered.select("*", explode(found).alias("word")).drop("_text")
     if not key_cols:
         raise ValueError("key_cols are needed to match a keyword list this long")
     lowered = posts.withColumn("_text", F.lower(F.col(text_col)))
@@ -198,9 +205,15 @@ def _substrings(text_col: str, n: int) -> Column:
     return F.transform(starts, lambda i: F.substring(text, i, n))
 
 
-def mentions_any(text: str | Column, words: list[str]) -> Column:
+def lower_once(posts: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_text``, the lower-cased text, computed once per post for all keywords."""
+    return compute_once(posts, _text=F.lower(F.col(text_col)))
+
+
+def mentions_any(text: str | Column, words: list[str], lowered: bool = False) -> Column:
     """True when the lower-cased text contains any of ``words`` (false for null text)."""
-    t = F.lower(F.col(text) if isinstance(text, str) else text)
+    t = F.col(text) if isinstance(text, str) else text
+    t = t if lowered else F.lower(t)
     if not words:
         return F.lit(False)
     if len(words) <= MAX_UNROLLED_KEYWORDS:
@@ -217,7 +230,7 @@ def posts_mentioning(posts: DataFrame, keywords: DataFrame, text_col: str = "sta
     """Posts whose text mentions at least one keyword, each kept once, repeats of a row kept."""
     words = bounded_values(keywords, "word", max_broadcast)
     if words is not None:
-        return posts.where(mentions_any(text_col, words))
+        return lower_once(posts, text_col).where(mentions_any("_text", words, lowered=True)).drop("_text")
     if not key_cols:
         raise ValueError("key_cols are needed to match a keyword list this long")
     lowered = posts.withColumn("_text", F.lower(F.col(text_col)))
@@ -244,7 +257,7 @@ def track_filter(statuses: DataFrame, phrases: DataFrame, text_col: str = "text"
     """
     listed = bounded_values(phrases, "word", max_broadcast)
     if listed is not None:
-        tokens = text_tokens(text_col)
+        tokens = F.col("_tokens")
         cond = F.lit(False)
         for phrase in listed:
             terms = [t for t in phrase.split(" ") if t]
@@ -253,7 +266,8 @@ def track_filter(statuses: DataFrame, phrases: DataFrame, text_col: str = "text"
                 for term in terms:
                     match = match & F.array_contains(tokens, F.lit(term))
                 cond = cond | match
-        return statuses.where(F.coalesce(cond, F.lit(False)))
+        tokenized = compute_once(statuses, _tokens=text_tokens(text_col))
+        return tokenized.where(F.coalesce(cond, F.lit(False))).drop("_tokens")
     terms = phrase_terms(phrases.select("word").distinct())
     tokenized = statuses.withColumn("_tokens", text_tokens(text_col))
     return _track_by_tokens(tokenized, terms).drop("_tokens")

@@ -25,11 +25,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if _is_small(spark, df.inputFiles(), cores):
             df = df.repartition(cores)
     return df
 
 
+def _is_small(spark: SparkSession, files: list[str], cores: int) -> bool:
+    """Fewer files than cores and less data than one scan split per core: such an input
+    may sit in a single row group, and so in a single scan task.
+    """
+    if len(files) >= cores:
+        return False
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", None) or "128m")
+    return total < cores * split
+
+
+def _bytes(text: str) -> int:
+    """A Spark size setting (``134217728``, ``128m``, ``64MB``, ``1g``) in bytes."""
+    t = text.strip().lower().removesuffix("b")
+    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if t and t[-1] in scale:
+        return int(float(t[:-1]) * scale[t[-1]])
+    return int(t)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files, for replays and tests.
