@@ -67,7 +67,17 @@ def test_counting_stream_equals_batch_across_restart(spark, split_topic, tmp_pat
     assert rejects == topic.reject_records(spark, src).count()
 
 
-def test_replayed_batch_replaces_itself(spark, tmp_path):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_replayed_batch_replaces_itself(spark, tmp_path, mode):
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        _replay(spark, tmp_path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def _replay(spark, tmp_path):
     name = f"r{uuid.uuid4().hex[:8]}"
     tables.create_table(spark, name, "sec BIGINT, n BIGINT", str(tmp_path / "t"))
     batch = spark.createDataFrame([(1, 2), (2, 3)], "sec bigint, n bigint")
@@ -135,3 +145,19 @@ def test_ingest_keys_and_records(spark, data_root, tmp_path):
     decoded = written.select(F.from_json("value", schemas.POST).alias("p")).select("p.*")
     assert _rows(decoded) == _rows(kept)
     assert spark.table(notices).count() == feed_ops.notices(read_table(spark, src, "feed")).count()
+
+
+def test_compaction_keeps_counts(spark, tmp_path):
+    name = f"k{uuid.uuid4().hex[:8]}"
+    tables.create_table(spark, name, "sec BIGINT, n BIGINT", str(tmp_path / "t"))
+    base = str(tmp_path / "base")
+    for b, rows in enumerate([[(1, 2), (2, 3)], [(1, 5)], [(3, 1)]]):
+        tables.write_batch(spark.createDataFrame(rows, "sec bigint, n bigint"), name, b)
+    want = [(1, 7), (2, 3), (3, 1)]
+    assert tables.compact(spark, name, ["sec"], base, upto_batch=1) == 1
+    assert _rows(tables.summed_with_base(spark, name, ["sec"], base)) == want
+    tables.write_batch(spark.createDataFrame([(2, 4)], "sec bigint, n bigint"), name, 3)
+    assert tables.compact(spark, name, ["sec"], base) == 3
+    assert tables.drop_folded(spark, name, base) == 1
+    assert _rows(tables.summed_with_base(spark, name, ["sec"], base)) == [(1, 7), (2, 7), (3, 1)]
+    assert spark.table(name).agg(F.min("batch_id")).first()[0] == 2
