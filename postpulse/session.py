@@ -8,14 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every postpulse job expects: UTC time, adaptive execution with
-#: partition coalescing and skew-join splitting, and dynamic partition overwrite
-#: so a rewritten micro-batch or hour replaces only its own partitions.
+#: partition coalescing and skew-join splitting, dynamic partition overwrite so a
+#: rewritten hour replaces only its own partitions, and streaming state (windows,
+#: sketches) kept in RocksDB so it can outgrow executor memory.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

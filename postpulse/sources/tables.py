@@ -16,34 +16,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read table ``name`` from ``data_dir`` as Parquet with its declared schema.
 
     Only the columns a query selects are read, and filters on plain columns reach
-    the Parquet scan as pushed filters. With ``spread``, an input that splits into
-    fewer scan tasks than the cluster has cores (a small table stored as one row
-    group) is spread round-robin over all cores, so decoding and matching are not
-    left to one task; a large table already has a split per row group and is read
-    as it is.
+    the Parquet scan as pushed filters. With ``spread``, a small table stored as a
+    single file (possibly one row group, so one scan task) is spread round-robin
+    over all cores, so decoding and matching are not left to one task; a table
+    stored as a folder of files is read as it is.
     """
-    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    df = spark.read.schema(schemas.TABLES[name]).parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if _is_small(spark, df.inputFiles(), cores):
+        if _small_single_file(spark, path, cores):
             df = df.repartition(cores)
     return df
 
 
-def _is_small(spark: SparkSession, files: list[str], cores: int) -> bool:
-    """Fewer files than cores and less data than one scan split per core: such an input
-    may sit in a single row group, and so in a single scan task.
+def _small_single_file(spark: SparkSession, path: str, cores: int) -> bool:
+    """A table stored as one file smaller than one scan split per core: it may sit in a
+    single row group, and so in a single scan task. A table stored as a folder is
+    left as it is (no listing of its files on the driver).
     """
-    if len(files) >= cores:
-        return False
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath)
+    if status.isDirectory():
+        return False
     split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", None) or "128m")
-    return total < cores * split
+    return status.getLen() < cores * split
 
 
 def _bytes(text: str) -> int:
