@@ -161,3 +161,41 @@ def test_compaction_keeps_counts(spark, tmp_path):
     assert tables.drop_folded(spark, name, base) == 1
     assert _rows(tables.summed_with_base(spark, name, ["sec"], base)) == [(1, 7), (2, 7), (3, 1)]
     assert spark.table(name).agg(F.min("batch_id")).first()[0] == 2
+
+
+def _golden_stream(spark, tmp_path):
+    """The nine golden posts as three files, one per micro-batch."""
+    from tests.golden import golden_values, records_df
+
+    folder = str(tmp_path / "golden")
+    values = golden_values()
+    for b in range(3):
+        batch = [(vb, v) for vb, v in values if vb == b]
+        records_df(spark, batch).coalesce(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(schemas.TOPIC_RECORDS).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+@pytest.mark.parametrize("lateness,at_t", [("10 seconds", 3), ("2 seconds", 2)])
+def test_posts_beyond_the_watermark(spark, tmp_path, lateness, at_t):
+    from tests.golden import T
+
+    name = f"w{uuid.uuid4().hex[:8]}"
+    tables.create_table(spark, name, "sec BIGINT, n BIGINT", str(tmp_path / "t"))
+    _drain(jobs.second_counts_with_lateness(_golden_stream(spark, tmp_path), name, str(tmp_path / "c"),
+                                            lateness=lateness, trigger=DRAIN))
+    got = dict(_rows(tables.latest(spark, name, ["sec"], ["n"])))
+    assert got == {T: at_t, T + 1: 1, T + 4: 3, T + 7: 2}
+
+
+def test_settled_counts_wait_for_the_watermark(spark, tmp_path):
+    name = f"s{uuid.uuid4().hex[:8]}"
+    tables.create_table(spark, name, "sec BIGINT, n BIGINT", str(tmp_path / "t"))
+    _drain(jobs.settled_counts(_golden_stream(spark, tmp_path), name, str(tmp_path / "c"), trigger=DRAIN))
+    assert tables.appended(spark, name).count() == 0
+
+
+def test_backfill_replaces_stream_hours(spark, tmp_path):
+    stream = spark.createDataFrame([(3600, 5), (3700, 1), (7200, 4)], "sec bigint, n bigint")
+    tables.write_hours(spark.createDataFrame([(3600, 6)], "sec bigint, n bigint"), str(tmp_path / "b"))
+    backfill = spark.read.parquet(str(tmp_path / "b"))
+    assert _rows(tables.with_backfill(stream, backfill)) == [(3600, 6), (7200, 4)]
