@@ -42,9 +42,14 @@ def accepted(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
 # --- one topic read, three tables -------------------------------------------------
 
 def create_counting_tables(spark: SparkSession, root: str, prefix: str) -> dict[str, str]:
-    """Create the quarantine, volume and keyword tables under ``root`` if absent; return their names."""
+    """Create the quarantine, volume and keyword tables under ``root`` if absent.
+
+    Returns their names, and the folders their compacted bases go to
+    (``second_counts_base``, ``keyword_counts_base``).
+    """
     names = {"rejects": f"{prefix}_rejects", "second_counts": f"{prefix}_second_counts",
-             "keyword_counts": f"{prefix}_keyword_counts"}
+             "keyword_counts": f"{prefix}_keyword_counts",
+             "second_counts_base": f"{root}/second_counts_base", "keyword_counts_base": f"{root}/keyword_counts_base"}
     tables.create_table(spark, names["rejects"],
                         "topic STRING, `partition` INT, `offset` BIGINT, reason STRING, value STRING",
                         f"{root}/rejects")
@@ -54,15 +59,18 @@ def create_counting_tables(spark: SparkSession, root: str, prefix: str) -> dict[
 
 
 def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str], checkpoint: str,
-                trigger: dict | None = None, clock: str = "event") -> StreamingQuery:
+                trigger: dict | None = None, clock: str = "event", compact_every: int = 720) -> StreamingQuery:
     """Feed the volume and keyword count tables from one read of the topic.
 
     Each non-empty micro-batch is decoded once and kept in memory for its three
     writes: rejected records with their reason, per-second post counts, and
     per-(second, keyword) mention counts. Counts are the batch's own (delta) counts
-    in the batch's partition; the tables' current counts are their sums.
-    With ``clock="processing"`` keyword rows are stamped with the second the batch
-    runs instead of the posts' event second.
+    in the batch's partition; the tables' current counts are their sums
+    (:func:`counting_view`). Every ``compact_every`` batches (an hour of 5-second
+    batches) the deltas are folded into a new base version and partitions folded a
+    compaction earlier are unregistered, so the tables do not grow by a partition
+    per batch for ever. With ``clock="processing"`` keyword rows are stamped with
+    the second the batch runs instead of the posts' event second.
     """
     if clock not in ("event", "processing"):
         raise ValueError("clock must be 'event' or 'processing'")
@@ -82,12 +90,23 @@ def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str],
             stamp = F.col("createdAt") if clock == "event" else F.unix_seconds(F.current_timestamp())
             kw = mentions.groupBy(stamp.alias("sec"), "word").agg(F.count(F.lit(1)).alias("n"))
             tables.write_batch(kw, names["keyword_counts"], batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                spark = batch.sparkSession
+                for table, keys in (("second_counts", ["sec"]), ("keyword_counts", ["sec", "word"])):
+                    tables.compact(spark, names[table], keys, names[f"{table}_base"], upto_batch=batch_id)
+                    tables.drop_folded(spark, names[table], names[f"{table}_base"])
         finally:
             decoded.unpersist()
 
     return _start(records.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def counting_view(spark: SparkSession, names: dict[str, str], table: str) -> DataFrame:
+    """Current counts of ``second_counts`` (``sec, n``) or ``keyword_counts`` (``sec, word, n``)."""
+    keys = ["sec"] if table == "second_counts" else ["sec", "word"]
+    return tables.summed_with_base(spark, names[table], keys, names[f"{table}_base"])
+
+
 # --- windowed aggregations kept in the state store ------------------------------
 
 def _versioned_sink(table: str):

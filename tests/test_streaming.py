@@ -57,11 +57,12 @@ def test_counting_stream_equals_batch_across_restart(spark, split_topic, tmp_pat
     first = tables.summed(spark, names["second_counts"], ["sec"]).agg(F.sum("n")).first()[0]
     for f in files[3:]:
         os.link(f"{out}/all/{f}", f"{live}/{f}")
-    # restart from the same checkpoint: only the new files are read
-    _drain(jobs.count_topic(_stream(spark, live), keywords, names, checkpoint, DRAIN))
-    assert _rows(tables.summed(spark, names["second_counts"], ["sec"])) == _rows(topic.count_per_second(spark, src))
-    assert _rows(tables.summed(spark, names["keyword_counts"], ["sec", "word"])) == \
+    # restart from the same checkpoint: only the new files are read; compact after every batch
+    _drain(jobs.count_topic(_stream(spark, live), keywords, names, checkpoint, DRAIN, compact_every=1))
+    assert _rows(jobs.counting_view(spark, names, "second_counts")) == _rows(topic.count_per_second(spark, src))
+    assert _rows(jobs.counting_view(spark, names, "keyword_counts")) == \
         _rows(topic.keyword_counts_per_second(spark, src))
+    assert spark.table(names["second_counts"]).agg(F.min("batch_id")).first()[0] > 0
     assert 0 < first < topic.count_per_second(spark, src).agg(F.sum("n")).first()[0]
     rejects = spark.table(names["rejects"]).count()
     assert rejects == topic.reject_records(spark, src).count()
