@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Text layout of a displayed time (to the second, UTC session time zone).
+#: Text layout of a displayed time (to the second, in UTC).
 DISPLAY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -65,8 +65,9 @@ def mention_line(label: str | Column, n: str | Column) -> Column:
 
 
 def display_time(sec: str | Column) -> Column:
-    """Epoch second as ``yyyy-MM-dd HH:mm:ss`` in the session time zone."""
-    return F.date_format(F.timestamp_seconds(_col(sec)), DISPLAY_TIME_FORMAT)
+    """Epoch second as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
+    utc_wall = F.to_utc_timestamp(F.timestamp_seconds(_col(sec)), F.current_timezone())
+    return F.date_format(utc_wall, DISPLAY_TIME_FORMAT)
 
 
 def display_number(n: str | Column) -> Column:

@@ -58,3 +58,13 @@ def test_records_round_trip_through_files(spark, scratch_dir):
     records.write.parquet(os.path.join(scratch_dir, "records"))
     read = read_records(spark, "parquet", {"path": os.path.join(scratch_dir, "records")}, stream=False)
     assert read.count() == 9 and read.columns == records.columns
+
+
+def test_display_time_is_utc_in_any_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shown = spark.range(1).select(display_time(F.lit(1772412360)).alias("t")).first()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert shown == "2026-03-02 00:46:00"
