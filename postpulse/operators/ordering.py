@@ -61,3 +61,21 @@ def sequence_numbers(df: DataFrame, order: list[Column], out_col: str = "seq") -
                    F.lit(0)).alias("_offset"))
     numbered = ranked.join(F.broadcast(offsets), part == F.col("_part"))
     return numbered.withColumn(out_col, (F.col("_offset") + local + 1).cast("long")).drop("_pos", "_part", "_offset")
+
+
+def running_max(df: DataFrame, part_cols: list[str], order_col: str, value: str, out_col: str,
+                block: Column, include_current: bool = True) -> DataFrame:
+    """Add ``out_col``: the largest ``value`` at (or, without ``include_current``, strictly
+    before) each row within ``part_cols`` in ``order_col`` order, computed per block
+    with the blocks' maxima carried forward as in :func:`carry_last`.
+    """
+    tmp = df.withColumn("_blk", block)
+    end = Window.currentRow if include_current else -1
+    w_in = Window.partitionBy(*part_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
+    tmp = tmp.withColumn("_in_block", F.max(value).over(w_in))
+    summary = tmp.groupBy(*part_cols, "_blk").agg(F.max(value).alias("_blk_max"))
+    w_blk = Window.partitionBy(*part_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*part_cols, "_blk", F.max("_blk_max").over(w_blk).alias("_carry"))
+    out = tmp.join(summary, [*part_cols, "_blk"], "left")
+    best = F.greatest("_in_block", "_carry")
+    return out.withColumn(out_col, best).drop("_blk", "_in_block", "_carry")

@@ -314,3 +314,50 @@ per_author AS (SELECT userName, count(*) AS posts FROM posts WHERE userName IS N
 SELECT userName, posts, CAST(posts AS DOUBLE) / (SELECT n FROM total) AS share,
        CAST(row_number() OVER (ORDER BY posts DESC, userName ASC) AS INTEGER) AS rank
 FROM per_author QUALIFY rank <= 20""")
+
+
+#: Lateness values a counting stream might allow, in seconds.
+LATENESS_CANDIDATES = (10, 60, 600, 3600)
+
+
+def dropped_by_lateness(spark: SparkSession, data_dir: str, batch_seconds: int = 5) -> DataFrame:
+    """How many accepted records a per-second counting stream would drop for each allowed
+    lateness: a record is dropped when its second is below the watermark of its
+    micro-batch - the largest ``createdAt`` of all earlier batches minus the lateness.
+
+    Batches are the records' append time cut into ``batch_seconds``; the running
+    largest ``createdAt`` over batches is computed per hour of batches and carried
+    across hours, so no task orders the whole history.
+    """
+    from postpulse.operators.ordering import running_max
+
+    posts = with_batch(topic_posts(spark, data_dir, ["timestamp"]), batch_seconds).select("batch", "createdAt")
+    per_batch = posts.groupBy("batch").agg(F.max("createdAt").alias("_newest"), F.count(F.lit(1)).alias("_n"))
+    per_hour = F.floor(F.col("batch") * batch_seconds / 3600).cast("long")
+    seen = running_max(per_batch, [], "batch", "_newest", "_seen", per_hour, include_current=False)
+    late = posts.groupBy("batch", "createdAt").agg(F.count(F.lit(1)).alias("_n")).join(
+        seen.select("batch", "_seen"), "batch")
+    dropped = [F.sum(F.when(F.col("createdAt") < F.col("_seen") - s, F.col("_n")).otherwise(0)).alias(f"_d{s}")
+               for s in LATENESS_CANDIDATES]
+    totals = late.agg(F.sum("_n").alias("_all"), *dropped)
+    rows = F.array(*[F.struct(F.lit(s).cast("long").alias("lateness_s"), F.col(f"_d{s}").cast("long").alias("dropped"))
+                     for s in LATENESS_CANDIDATES])
+    out = totals.select(F.col("_all").cast("long").alias("records"), F.inline(rows))
+    return out.select("lateness_s", F.coalesce("dropped", F.lit(0)).alias("dropped"), F.coalesce("records", F.lit(0)).alias("records"),
+                      F.when(F.col("records") > 0, F.col("dropped") / F.col("records")).cast("double").alias("share"))
+
+
+DROPPED_BY_LATENESS_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
+, per_batch AS (SELECT batch, max(createdAt) AS newest FROM posts GROUP BY batch),
+seen AS (SELECT batch, max(newest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+         FROM per_batch),
+cand AS (SELECT unnest([10, 60, 600, 3600]) AS lateness_s),
+total AS (SELECT count(*) AS records FROM posts)
+SELECT CAST(c.lateness_s AS BIGINT) AS lateness_s,
+       CAST((SELECT count(*) FROM posts p JOIN seen s USING (batch) WHERE p.createdAt < s.seen - c.lateness_s) AS BIGINT)
+         AS dropped,
+       (SELECT records FROM total) AS records,
+       CASE WHEN (SELECT records FROM total) > 0 THEN
+         (SELECT count(*) FROM posts p JOIN seen s USING (batch) WHERE p.createdAt < s.seen - c.lateness_s)
+         / CAST((SELECT records FROM total) AS DOUBLE) END AS share
+FROM cand c""")

@@ -39,3 +39,18 @@ def test_sequence_numbers_gap_free_in_order(spark):
     by_seq = [(r["a"], r["b"]) for r in sorted(got, key=lambda r: r["seq"])]
     want = sorted(rows, key=lambda r: (r[0], r[1] is None, r[1] or ""))
     assert by_seq == want
+
+
+def test_running_max_matches_one_window(spark):
+    rnd = random.Random(11)
+    rows = [(g, t, rnd.randrange(1000)) for g in ("a", "b") for t in range(1200)]
+    df = spark.createDataFrame(rows, "g string, t bigint, v bigint")
+    from postpulse.operators.ordering import running_max
+
+    for include in (True, False):
+        got = running_max(df, ["g"], "t", "v", "m", F.floor(F.col("t") / 100), include_current=include)
+        end = Window.currentRow if include else -1
+        w = Window.partitionBy("g").orderBy("t").rowsBetween(Window.unboundedPreceding, end)
+        want = df.withColumn("m", F.max("v").over(w))
+        assert sorted(map(tuple, got.select("g", "t", "m").collect()), key=str) == \
+            sorted(map(tuple, want.select("g", "t", "m").collect()), key=str)
