@@ -21,9 +21,14 @@ from pyspark.sql import functions as F
 from postpulse.functions.columns import trim_space
 from postpulse.operators.projection import compute_once
 
-#: Largest keyword list that is broadcast to every task for matching.
+#: Largest keyword list compiled into every task's expressions; longer lists are
+#: matched through joins.
 MAX_BROADCAST_KEYWORDS = 10_000
 
+#: Longest list matched with one plain expression per keyword (code-generated);
+#: longer lists use a higher-order ``filter`` over the list.
+MAX_UNROLLED_KEYWORDS = 200
+
 #: What separates tokens for phrase tracking: anything but letters, digits, underscore.
 TOKEN_SEPARATOR = r"[^\p{L}\p{N}_]+"
 
@@ -87,16 +92,6 @@ def raw_keyword_list(keyword_lists: DataFrame, list_name: str) -> DataFrame:
     )
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYWORDS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counting stops after ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-#: Longest list matched with one plain expression per keyword (code-generated);
-#: longer lists use a higher-order ``filter`` over the list.
-MAX_UNROLLED_KEYWORDS = 200
-
-
 def bounded_values(df: DataFrame, col: str, max_rows: int = MAX_BROADCAST_KEYWORDS) -> list | None:
     """The distinct values of ``col`` when ``df`` has at most ``max_rows`` rows, else None.
 
@@ -108,18 +103,6 @@ def bounded_values(df: DataFrame, col: str, max_rows: int = MAX_BROADCAST_KEYWOR
     return sorted({r[0] for r in rows}, key=lambda v: (v is None, v))
 
 
-def keyword_values(keywords: DataFrame, max_rows: int = MAX_BROADCAST_KEYWORDS) -> list[str]:
-    """The ``word`` values of a keyword list whose length has been checked, sorted.
-
-    Longer lists are refused here and must be matched with :func:`match_keywords`,
-    which joins instead.
-    """
-    words = bounded_values(keywords, "word", max_rows)
-    if words is None:
-        raise ValueError(f"keyword list longer than {max_rows} entries")
-    return words
-
-
 def mentioned_words(text: str | Column, words: list[str], lowered: bool = False) -> Column:
     """Array of the keywords in ``words`` that the lower-cased text contains (empty for null text).
 
@@ -137,14 +120,25 @@ def mentioned_words(text: str | Column, words: list[str], lowered: bool = False)
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def volume_and_mentions(posts: DataFrame, words: list[str], bucket: str | Column, name: str = "sec") -> DataFrame:
-    """Post counts and keyword mention counts per bucket in one pass over the posts.
+def volume_and_mentions(posts: DataFrame, keywords: DataFrame, bucket: str | Column, name: str = "sec",
+                        key_cols: list[str] | None = None,
+                        max_broadcast: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+    """Post counts and keyword mention counts per bucket: ``name, word, n``, where rows
+    with a null ``word`` are the volume.
 
-    Each post yields one row with a null ``word`` (its volume) and one row per keyword
-    it mentions, so a single partially-aggregated ``groupBy`` gives ``name, word, n``
-    for both: rows with a null word are the volume.
+    With a keyword list that can be fetched this is one pass over the posts: each
+    post yields one volume row and one row per keyword it mentions, counted by a
+    single partially-aggregated ``groupBy``. A longer list is counted exactly in two
+    passes, the mentions through :func:`match_keywords` (which needs ``key_cols``).
     """
     b = F.col(bucket) if isinstance(bucket, str) else bucket
+    words = bounded_values(keywords, "word", max_broadcast)
+    if words is None:
+        volume = posts.groupBy(b.alias(name)).agg(F.count(F.lit(1)).alias("n"))
+        matched = match_keywords(posts, keywords, key_cols=key_cols, max_broadcast=max_broadcast, words=None)
+        mentions = matched.groupBy(b.alias(name), "word").agg(F.count(F.lit(1)).alias("n"))
+        volume = volume.select(name, F.lit(None).cast("string").alias("word"), "n")
+        return volume.unionByName(mentions)
     lowered = lower_once(posts.select(b.alias(name), "statusText"), "statusText")
     rows = lowered.select(name, F.explode(F.concat(
         F.array(F.lit(None).cast("string")), mentioned_words("_text", words, lowered=True))).alias("word"))

@@ -109,6 +109,6 @@ def rolling_sums(spark: SparkSession, counts: DataFrame, lo: int, hi: int, reach
 
 
 def rate(total: str | Column, span: int = SPAN) -> Column:
-    """Average per second, truncated toward zero (``total div span``)."""
+    """Average per second as the dashboard shows it: ``total`` divided by ``span``, truncated."""
     t = F.col(total) if isinstance(total, str) else total
-    return F.expr(f"cast(`{total}` div {span} as bigint)") if isinstance(total, str) else (t / span).cast("long")
+    return (t / span).cast("long")

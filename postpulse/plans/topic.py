@@ -209,8 +209,9 @@ def keyword_mentions_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
     Minute totals and mentions come from one pass; the total is spread to the
     minute's keyword rows by a window over at most one row per keyword.
     """
-    words = kw_ops.keyword_values(counted_words(spark, data_dir))
-    both = kw_ops.volume_and_mentions(topic_posts(spark, data_dir, []), words, floor_to("createdAt", 60), "minute")
+    posts = topic_posts(spark, data_dir, RECORD_KEY)
+    both = kw_ops.volume_and_mentions(posts, counted_words(spark, data_dir), floor_to("createdAt", 60), "minute",
+                                      key_cols=RECORD_KEY)
     total = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy("minute"))
     return both.withColumn("_all", total).where(F.col("word").isNotNull()).select(
         "minute", "word", "n", (F.col("n") / F.col("_all")).cast("double").alias("share"))

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.columns import display_number, display_time, mention_line, trim_space
 from postpulse.operators import trailing, volume
-from postpulse.operators.keywords import keyword_values, raw_keyword_list, volume_and_mentions
+from postpulse.operators.keywords import raw_keyword_list, volume_and_mentions
 from postpulse.operators.snapshots import build_snapshots as assemble_snapshots
 from postpulse.plans.common import (
     ACCEPTED_POSTS_CTE,
     AS_OF,
     COUNTED_KEYWORDS_CTE,
-    counted_keywords,
+    RECORD_KEY,
     counted_words,
     materialize,
     topic_mentions,
@@ -65,7 +65,7 @@ def trailing_rate(spark: SparkSession, data_dir: str, as_of: int = AS_OF, span:
                   lag: int = LAG) -> DataFrame:
     """The dashboard's average: padded trailing total divided by ``span``, truncated."""
     total = trailing_total(spark, data_dir, as_of, span, lag)
-    return total.select("as_of", "total", (F.col("total") / span).cast("long").alias("avg"))
+    return total.select("as_of", "total", trailing.rate("total", span).alias("avg"))
 
 
 TRAILING_RATE_SQL = with_ctes(ACCEPTED_POSTS_CTE, body=f"""
@@ -78,7 +78,7 @@ def trailing_rate_exact(spark: SparkSession, data_dir: str, as_of: int = AS_OF,
     """Average over exactly the ``span`` seconds ending at ``as_of-lag``, truncated and as a double."""
     posts = topic_posts(spark, data_dir, [])
     total = trailing.trailing_total(posts, as_of, span, lag, "exact", time_col="createdAt", value_col=None)
-    return total.select(_as_of_col(as_of), "total", (F.col("total") / span).cast("long").alias("avg"),
+    return total.select(_as_of_col(as_of), "total", trailing.rate("total", span).alias("avg"),
                         (F.col("total") / F.lit(float(span))).alias("rate"))
 
 
@@ -91,7 +91,6 @@ WHERE createdAt BETWEEN {AS_OF - LAG - SPAN + 1} AND {AS_OF - LAG}""")
 def trailing_mentions(spark: SparkSession, data_dir: str, as_of: int = AS_OF, span: int = SPAN,
                       lag: int = LAG) -> DataFrame:
     """Posts mentioning each keyword in the padded trailing range, by event time."""
-    lo, hi = trailing.trailing_bounds(as_of, span, lag, "padded")
     m = topic_mentions(spark, data_dir, [])
     return trailing.trailing_by_key(m, as_of, ["word"], span, lag, "padded", time_col="createdAt", value_col=None)
 
@@ -213,7 +212,7 @@ def rolling_rate_history(spark: SparkSession, data_dir: str, span: int = SPAN, l
     if lo is None:
         return spark.createDataFrame([], "as_of bigint, total bigint, avg bigint")
     sums = trailing.rolling_sums(spark, counts, lo, hi + span + lag, reach=span + lag)
-    return sums.select("as_of", "total", (F.col("total") / span).cast("long").alias("avg"))
+    return sums.select("as_of", "total", trailing.rate("total", span).alias("avg"))
 
 
 ROLLING_RATE_HISTORY_SQL = with_ctes(ACCEPTED_POSTS_CTE, body=f"""
@@ -272,8 +271,8 @@ def build_snapshots(spark: SparkSession, data_dir: str, span: int = SPAN, lag: i
     Volume and keyword counts per second come from one pass over the topic and are
     materialized once, since the snapshot reads them three times.
     """
-    words = keyword_values(counted_words(spark, data_dir))
-    both = materialize(volume_and_mentions(topic_posts(spark, data_dir, []), words, "createdAt"))
+    posts = topic_posts(spark, data_dir, RECORD_KEY)
+    both = materialize(volume_and_mentions(posts, counted_words(spark, data_dir), "createdAt", key_cols=RECORD_KEY))
     counts = both.where(F.col("word").isNull()).select("sec", "n")
     kw_counts = both.where(F.col("word").isNotNull())
     lo, hi = volume.time_bounds(counts, "sec")

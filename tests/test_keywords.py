@@ -79,3 +79,15 @@ def test_track_filter_tokens(spark, max_broadcast):
 def test_per_second_counts_sum_to_posts(spark):
     counts = count_per_second(accepted_posts(records_df(spark), []))
     assert counts.agg(F.sum("n")).first()[0] == 9
+
+
+def test_volume_and_mentions_long_list_path(spark):
+    from postpulse.operators.keywords import volume_and_mentions
+
+    posts = accepted_posts(records_df(spark), KEY)
+    kws = spark.createDataFrame([(k,) for k in ["snow", "trump", "bitcoin", "zz"]], "word string")
+    one_pass = volume_and_mentions(posts, kws, "createdAt", key_cols=KEY)
+    joined = volume_and_mentions(posts, kws, "createdAt", key_cols=KEY, max_broadcast=0)
+    assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
+    volume = {r["sec"]: r["n"] for r in one_pass.where(F.col("word").isNull()).collect()}
+    assert sum(volume.values()) == 9
