@@ -111,13 +111,16 @@ def test_store_cells_latest_version_and_rejects(spark):
         ("keyword_counts", "105comet", "words", "word", 0, "comet"),
         ("keyword_counts", "105x", "words", "sec", 0, "105"),
         ("keyword_counts", "105x", "words", "n", 0, "4"),
+        ("volume_counts", "104", "stats", "id", 0, "104"),
+        ("volume_counts", "104", "stats", "note", 0, "made-up note"),
     ]
     cells = _cells(spark, rows)
     vol = [(r["sec"], r["n"]) for r in store.valid_volume(cells).collect()]
     assert vol == [(100, 7)]
     rejects = {(r["table_name"], r["row_key"]): r["reason"] for r in store.cell_rejects(cells).collect()}
     assert rejects == {("volume_counts", "101"): "bad_n", ("volume_counts", "102"): "missing_sec",
-                       ("volume_counts", "103"): "bad_n", ("keyword_counts", "105x"): "missing_word"}
+                       ("volume_counts", "103"): "bad_n", ("keyword_counts", "105x"): "missing_word",
+                       ("volume_counts", "104"): "missing_n"}
     assert store.compact_cells(cells).count() == len(rows) - 1
 
 
