@@ -73,6 +73,14 @@ def keyword_list(keyword_lists: DataFrame, list_name: str = "count") -> DataFram
     )
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+    """``df`` marked for broadcasting when it has at most ``max_rows`` rows (one small job);
+    a longer ``df`` is returned as it is and joined with a shuffle.
+    """
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if fits else df
+
+
 def keyword_words(keyword_lists: DataFrame, list_name: str = "count") -> DataFrame:
     """The cleaned entries of one list (column ``word``), repeats included: enough for
     matching, and readable without a shuffle.

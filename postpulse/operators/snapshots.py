@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.columns import json_field_type
+from postpulse.operators.keywords import bounded_broadcast
 from postpulse.operators.ordering import carry_last
 from postpulse.operators.trailing import EVERY, LAG, SPAN, tick_sums
 
@@ -176,7 +177,7 @@ def dashboard_state(messages: DataFrame, labels: DataFrame) -> DataFrame:
     )
     boards = (
         message_entries(parsed, ["channel", "timetoken"])
-        .join(F.broadcast(labels), "key", "left_semi")
+        .join(bounded_broadcast(labels), "key", "left_semi")
         .select("channel", "timetoken").distinct()
         .withColumn("_board", F.col("timetoken"))
     )
@@ -196,7 +197,7 @@ def leaderboards(messages: DataFrame, labels: DataFrame, threshold: int = 250) -
     """
     keyed = labels.select("label", F.lower("label").alias("key")).distinct()
     entries = message_entries(parsed_messages(messages, require_count=False), ["channel", "timetoken"])
-    rows = entries.join(F.broadcast(keyed), "key").select("channel", "timetoken", "label", "n")
+    rows = entries.join(bounded_broadcast(keyed), "key").select("channel", "timetoken", "label", "n")
     w = Window.partitionBy("channel", "timetoken").orderBy(F.desc("n"), F.asc("label"))
     return rows.select("channel", "timetoken", "label", "n", F.row_number().over(w).alias("rank"),
                        (F.col("n") > threshold).alias("prominent"))
