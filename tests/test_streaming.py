@@ -200,3 +200,27 @@ def test_backfill_replaces_stream_hours(spark, tmp_path):
     tables.write_hours(spark.createDataFrame([(3600, 6)], "sec bigint, n bigint"), str(tmp_path / "b"))
     backfill = spark.read.parquet(str(tmp_path / "b"))
     assert _rows(tables.with_backfill(stream, backfill)) == [(3600, 6), (7200, 4)]
+
+
+def test_stream_snapshots_equal_served_snapshots(spark, data_root):
+    from postpulse.plans import store, streams
+
+    src = os.path.join(data_root, "sf0.001")
+    cols = ["as_of", "count", "avg", "message"]
+    assert _rows(streams.stream_snapshots(spark, src).select(*cols)) == \
+        _rows(store.serve_store_snapshots(spark, src).select(*cols))
+
+
+def test_approx_distinct_posts_within_five_percent(spark, data_root):
+    from postpulse.plans import streams
+
+    src = os.path.join(data_root, "odd")
+    got = {r["minute"]: (r["records"], r["posts"]) for r in streams.approx_distinct_posts_per_minute(spark, src).collect()}
+    posts = topic.decode_posts(spark, src).withColumn("minute", F.col("createdAt") - F.pmod("createdAt", F.lit(60)))
+    exact = posts.groupBy("minute").agg(F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("posts"))
+    rows = exact.collect()
+    assert set(got) == {r["minute"] for r in rows}
+    for r in rows:
+        records, estimate = got[r["minute"]]
+        assert records == r["records"]
+        assert abs(estimate - r["posts"]) <= 0.05 * r["posts"]
