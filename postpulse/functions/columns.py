@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 #: Text layout of a displayed time (to the second, in UTC).
 DISPLAY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+#: Dashboard line for one keyword: its label and mention count.
+MENTION_LINE_FORMAT = "%s: %d tweets"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -61,7 +64,7 @@ def json_field_type(variant: str | Column, field: str) -> Column:
 
 def mention_line(label: str | Column, n: str | Column) -> Column:
     """Dashboard line for a keyword, ``<label>: <n> tweets``."""
-    return F.format_string("%s: %d tweets", _col(label), _col(n))
+    return F.format_string(MENTION_LINE_FORMAT, _col(label), _col(n))
 
 
 def display_time(sec: str | Column) -> Column:

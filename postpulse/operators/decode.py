@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.columns import json_field_type
 
+#: Largest accepted ``createdAt``: post times are stored as signed 32-bit epoch seconds.
 MAX_CREATED_AT = 2147483647
 
+#: Length of a counting micro-batch, in seconds.
+BATCH_SECONDS = 5
+
 #: Reasons a record is rejected, in the order they are tested.
 REJECT_REASONS = ("malformed", "no_id", "no_created_at", "bad_created_at")
 
@@ -81,7 +85,7 @@ def project_text(posts: DataFrame) -> DataFrame:
     return posts.select("statusText")
 
 
-def batch_of(timestamp: str | Column, seconds: int = 5) -> Column:
+def batch_of(timestamp: str | Column, seconds: int = BATCH_SECONDS) -> Column:
     """Micro-batch of a record: its append time in epoch seconds, divided by the batch length."""
     ts = F.col(timestamp) if isinstance(timestamp, str) else timestamp
     return F.floor(F.unix_seconds(ts) / seconds).cast("long")

@@ -20,6 +20,9 @@ from postpulse.operators.trailing import EVERY, LAG, SPAN, tick_sums
 #: Keys of a snapshot that are not keywords; a keyword with one of these names is refused.
 METRIC_KEYS = ("count", "avg")
 
+#: Mentions above this count are shown as prominent on the dashboard's keyword list.
+PROMINENT_ABOVE = 250
+
 #: 100-ns timetokens per hour, the block length for ordered work on messages.
 TIMETOKENS_PER_HOUR = 3600 * 10_000_000
 
@@ -189,7 +192,7 @@ def dashboard_state(messages: DataFrame, labels: DataFrame) -> DataFrame:
                         F.coalesce("avg_shown", F.lit(0)).cast("long").alias("avg_shown"), "board_timetoken")
 
 
-def leaderboards(messages: DataFrame, labels: DataFrame, threshold: int = 250) -> DataFrame:
+def leaderboards(messages: DataFrame, labels: DataFrame, threshold: int = PROMINENT_ABOVE) -> DataFrame:
     """Ranked display labels per message: ``channel, timetoken, label, n, rank, prominent``.
 
     ``labels`` has ``label`` as configured; a label shows when its lower-cased form is

@@ -21,9 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+#: Dashboard defaults: the trailing minute (seconds) and the divisor of the average,
+#: how far the dashboard looks back behind the present (seconds), and how often the
+#: average and keyword mentions refresh (every fifth second).
 SPAN = 60
 LAG = 10
 EVERY = 5
+
+#: Length of the time blocks that history windows are cut into (one hour).
 BLOCK_SECONDS = 3600
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators.decode import accepted_posts, batch_of
+from postpulse.operators.decode import BATCH_SECONDS, accepted_posts, batch_of
 from postpulse.operators.keywords import bounded_values, keyword_list, keyword_words, match_keywords
 from postpulse.session import shared_dir
 from postpulse.sources.tables import read_table
@@ -58,7 +58,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def with_batch(posts: DataFrame, seconds: int = 5) -> DataFrame:
+def with_batch(posts: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Add ``batch``: the five-second micro-batch of the record's append time."""
     return posts.withColumn("batch", batch_of("timestamp", seconds))
 

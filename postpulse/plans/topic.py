@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.columns import floor_to
 from postpulse.operators import volume
-from postpulse.operators.decode import rejected_records
+from postpulse.operators.decode import BATCH_SECONDS, rejected_records
 from postpulse.operators import keywords as kw_ops
 from postpulse.operators.store import counts_to_cells
 from postpulse.plans.common import (
@@ -321,7 +321,7 @@ FROM per_author QUALIFY rank <= 20""")
 LATENESS_CANDIDATES = (10, 60, 600, 3600)
 
 
-def dropped_by_lateness(spark: SparkSession, data_dir: str, batch_seconds: int = 5) -> DataFrame:
+def dropped_by_lateness(spark: SparkSession, data_dir: str, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """How many accepted records a per-second counting stream would drop for each allowed
     lateness: a record is dropped when its second is below the watermark of its
     micro-batch - the largest ``createdAt`` of all earlier batches minus the lateness.

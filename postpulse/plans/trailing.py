@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.columns import display_number, display_time, mention_line, trim_space
 from postpulse.operators import trailing, volume
 from postpulse.operators.keywords import raw_keyword_list, volume_and_mentions
+from postpulse.operators.snapshots import PROMINENT_ABOVE
 from postpulse.operators.snapshots import build_snapshots as assemble_snapshots
 from postpulse.plans.common import (
     ACCEPTED_POSTS_CTE,
@@ -140,7 +141,7 @@ def _display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_totals(spark: SparkSession, data_dir: str, as_of: int = AS_OF, span: int = SPAN,
-                     lag: int = LAG, threshold: int = 250) -> DataFrame:
+                     lag: int = LAG, threshold: int = PROMINENT_ABOVE) -> DataFrame:
     """Trailing mentions of the display labels only, flagged prominent above ``threshold``."""
     totals = trailing_mentions(spark, data_dir, as_of, span, lag)
     rows = _display_labels(spark, data_dir).join(totals, "word")
