@@ -39,7 +39,8 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
 
     The parsed variant is turned into columns through a one-row ``inline``: a filter
     on ``reason`` then stays above the parse instead of being pushed below it, which
-    would make Spark parse the JSON once per reference in the filter.
+    would make Spark parse the JSON once per reference in the filter. The ``keep``
+    columns pass through the generator, so filters on them still reach the scan.
     """
     keep = ["topic", "partition", "offset", "timestamp", "value"] if keep is None else list(keep)
     parsed = records.select(*keep, F.try_parse_json("value").alias("_v"))
@@ -57,14 +58,13 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
         .otherwise("bad_created_at")
     )
     fields = F.struct(
-        *[F.col(c) for c in keep],
         F.when(id_ok, F.try_variant_get(v, "$.id", "string")).alias("id"),
         _string_field(v, "userName").alias("userName"),
         _string_field(v, "statusText").alias("statusText"),
         F.when(created_ok, created).alias("createdAt"),
         reason.alias("reason"),
     )
-    return parsed.select(F.inline(F.array(fields)))
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def accepted_posts(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

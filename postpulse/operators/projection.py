@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """``df`` with ``columns`` added, each evaluated once per row whatever refers to it later."""
-    fields = [F.col(f"`{c}`") for c in df.columns] + [col.alias(name) for name, col in columns.items()]
-    return df.select(F.inline(F.array(F.struct(*fields))))
+    """``df`` with ``columns`` added, each evaluated once per row whatever refers to it later.
+
+    Only the new columns come out of the generator; the existing ones pass through
+    it, so filters on them are still pushed below it and unused ones are pruned.
+    """
+    fields = [col.alias(name) for name, col in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
