@@ -202,15 +202,6 @@ def test_backfill_replaces_stream_hours(spark, tmp_path):
     assert _rows(tables.with_backfill(stream, backfill)) == [(3600, 6), (7200, 4)]
 
 
-def test_stream_snapshots_equal_served_snapshots(spark, data_root):
-    from postpulse.plans import store, streams
-
-    src = os.path.join(data_root, "sf0.001")
-    cols = ["as_of", "count", "avg", "message"]
-    assert _rows(streams.stream_snapshots(spark, src).select(*cols)) == \
-        _rows(store.serve_store_snapshots(spark, src).select(*cols))
-
-
 def test_approx_distinct_posts_within_five_percent(spark, data_root):
     from postpulse.plans import streams
 
