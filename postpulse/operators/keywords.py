@@ -130,7 +130,7 @@ def mentioned_words(text: str | Column, words: list[str], lowered: bool = False)
 
 def volume_and_mentions(posts: DataFrame, keywords: DataFrame, bucket: str | Column, name: str = "sec",
                         key_cols: list[str] | None = None,
-                        max_broadcast: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+                        max_broadcast: int = MAX_BROADCAST_KEYWORDS, words: list[str] | None = None) -> DataFrame:
     """Post counts and keyword mention counts per bucket: ``name, word, n``, where rows
     with a null ``word`` are the volume.
 
@@ -138,9 +138,11 @@ def volume_and_mentions(posts: DataFrame, keywords: DataFrame, bucket: str | Col
     post yields one volume row and one row per keyword it mentions, counted by a
     single partially-aggregated ``groupBy``. A longer list is counted exactly in two
     passes, the mentions through :func:`match_keywords` (which needs ``key_cols``).
+    ``words`` may pass the list when already fetched with :func:`bounded_values`.
     """
     b = F.col(bucket) if isinstance(bucket, str) else bucket
-    words = bounded_values(keywords, "word", max_broadcast)
+    if words is None:
+        words = bounded_values(keywords, "word", max_broadcast)
     if words is None:
         volume = posts.groupBy(b.alias(name)).agg(F.count(F.lit(1)).alias("n"))
         matched = match_keywords(posts, keywords, key_cols=key_cols, max_broadcast=max_broadcast, words=None)

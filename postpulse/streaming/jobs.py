@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import feed as feed_ops
 from postpulse.operators.decode import decode_records, encode_posts
-from postpulse.operators.keywords import bounded_values, match_keywords, track_filter
+from postpulse.operators.keywords import bounded_values, match_keywords, track_filter, volume_and_mentions
 from postpulse.operators.ordering import sequence_numbers
 from postpulse.operators.snapshots import snapshots_at
 from postpulse.sources.channels import publish
@@ -83,13 +83,21 @@ def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str],
                 return
             tables.write_batch(decoded.where(F.col("reason").isNotNull()), names["rejects"], batch_id)
             posts = decoded.where(F.col("reason").isNull())
-            volume = posts.groupBy(F.col("createdAt").alias("sec")).agg(F.count(F.lit(1)).alias("n"))
+            if clock == "event":
+                both = volume_and_mentions(posts, keywords, "createdAt", key_cols=RECORD_KEY, words=words).persist()
+                volume = both.where(F.col("word").isNull()).select("sec", "n")
+                kw = both.where(F.col("word").isNotNull())
+            else:
+                both = None
+                volume = posts.groupBy(F.col("createdAt").alias("sec")).agg(F.count(F.lit(1)).alias("n"))
+                mentions = match_keywords(posts.select(*RECORD_KEY, "statusText", "createdAt"), keywords,
+                                          key_cols=RECORD_KEY, words=words)
+                stamp = F.unix_seconds(F.current_timestamp())
+                kw = mentions.groupBy(stamp.alias("sec"), "word").agg(F.count(F.lit(1)).alias("n"))
             tables.write_batch(volume, names["second_counts"], batch_id)
-            mentions = match_keywords(posts.select(*RECORD_KEY, "statusText", "createdAt"), keywords,
-                                      key_cols=RECORD_KEY, words=words)
-            stamp = F.col("createdAt") if clock == "event" else F.unix_seconds(F.current_timestamp())
-            kw = mentions.groupBy(stamp.alias("sec"), "word").agg(F.count(F.lit(1)).alias("n"))
             tables.write_batch(kw, names["keyword_counts"], batch_id)
+            if both is not None:
+                both.unpersist()
             if compact_every and batch_id > 0 and batch_id % compact_every == 0:
                 spark = batch.sparkSession
                 for table, keys in (("second_counts", ["sec"]), ("keyword_counts", ["sec", "word"])):

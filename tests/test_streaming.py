@@ -215,3 +215,20 @@ def test_approx_distinct_posts_within_five_percent(spark, data_root):
         records, estimate = got[r["minute"]]
         assert records == r["records"]
         assert abs(estimate - r["posts"]) <= 0.05 * r["posts"]
+
+
+def test_processing_clock_stamps_batch_seconds(spark, tmp_path):
+    import time
+
+    from tests.golden import keyword_lists_df
+
+    started = int(time.time())
+    names = jobs.create_counting_tables(spark, str(tmp_path / "tables"), f"p{uuid.uuid4().hex[:8]}")
+    keywords = keyword_list(keyword_lists_df(spark), "count")
+    _drain(jobs.count_topic(_golden_stream(spark, tmp_path), keywords, names, str(tmp_path / "c"), DRAIN,
+                            clock="processing"))
+    kw = jobs.counting_view(spark, names, "keyword_counts")
+    assert kw.agg(F.min("sec")).first()[0] >= started
+    assert {r["word"]: r["n"] for r in kw.groupBy("word").agg(F.sum("n").alias("n")).collect()} == {
+        "snow": 3, "bitcoin": 2, "trump": 2, "football": 1, "iphone": 1}
+    assert jobs.counting_view(spark, names, "second_counts").agg(F.sum("n")).first()[0] == 9
