@@ -24,17 +24,35 @@ def carry_last(df: DataFrame, part_cols: list[str], order_col: str, value: str |
     windows run per (partition, block), and each block takes over the last value of
     the blocks before it from a small per-block summary.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    tmp = df.withColumn("_blk", block).withColumn("_val", v)
+    return carry_last_many(df, part_cols, order_col, {out_col: value}, block, include_current)
+
+
+def carry_last_many(df: DataFrame, part_cols: list[str], order_col: str, values: dict[str, str | Column],
+                    block: Column, include_current: bool = True) -> DataFrame:
+    """:func:`carry_last` for several columns at once (``{out_col: value}``), sharing one
+    window pass, one per-block summary and one join.
+    """
+    tmp = df.withColumn("_blk", block)
+    vals = {}
+    for i, (out, value) in enumerate(values.items()):
+        name = f"_val{i}"
+        tmp = tmp.withColumn(name, F.col(value) if isinstance(value, str) else value)
+        vals[out] = name
     end = Window.currentRow if include_current else -1
     w_in = Window.partitionBy(*part_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
-    tmp = tmp.withColumn("_in_block", F.last("_val", ignorenulls=True).over(w_in))
-    summary = tmp.groupBy(*part_cols, "_blk").agg(
-        F.max_by("_val", F.when(F.col("_val").isNotNull(), F.col(order_col))).alias("_blk_last"))
+    for out, name in vals.items():
+        tmp = tmp.withColumn(f"{name}_in", F.last(name, ignorenulls=True).over(w_in))
+    summary = tmp.groupBy(*part_cols, "_blk").agg(*[
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order_col))).alias(f"{name}_blk")
+        for name in vals.values()])
     w_blk = Window.partitionBy(*part_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*part_cols, "_blk", F.last("_blk_last", ignorenulls=True).over(w_blk).alias("_carry"))
-    out = tmp.join(summary, [*part_cols, "_blk"], "left")
-    return out.withColumn(out_col, F.coalesce("_in_block", "_carry")).drop("_blk", "_val", "_in_block", "_carry")
+    summary = summary.select(*part_cols, "_blk", *[
+        F.last(f"{name}_blk", ignorenulls=True).over(w_blk).alias(f"{name}_carry") for name in vals.values()])
+    out_df = tmp.join(summary, [*part_cols, "_blk"], "left")
+    for out, name in vals.items():
+        out_df = out_df.withColumn(out, F.coalesce(f"{name}_in", f"{name}_carry"))
+    drop = ["_blk"] + [c for name in vals.values() for c in (name, f"{name}_in", f"{name}_carry")]
+    return out_df.drop(*drop)
 
 
 def sequence_numbers(df: DataFrame, order: list[Column], out_col: str = "seq") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.columns import json_field_type
 from postpulse.operators.keywords import bounded_broadcast
-from postpulse.operators.ordering import carry_last
+from postpulse.operators.ordering import carry_last, carry_last_many
 from postpulse.operators.trailing import EVERY, LAG, SPAN, tick_sums
 
 #: Keys of a snapshot that are not keywords; a keyword with one of these names is refused.
@@ -186,8 +186,8 @@ def dashboard_state(messages: DataFrame, labels: DataFrame) -> DataFrame:
     )
     state = parsed.drop("_v").join(boards, ["channel", "timetoken"], "left")
     block = F.floor(F.col("timetoken") / TIMETOKENS_PER_HOUR).cast("long")
-    state = carry_last(state, ["channel"], "timetoken", "_avg", "avg_shown", block)
-    state = carry_last(state, ["channel"], "timetoken", "_board", "board_timetoken", block)
+    state = carry_last_many(state, ["channel"], "timetoken",
+                            {"avg_shown": "_avg", "board_timetoken": "_board"}, block)
     return state.select("channel", "timetoken", "count",
                         F.coalesce("avg_shown", F.lit(0)).cast("long").alias("avg_shown"), "board_timetoken")
 
