@@ -117,14 +117,23 @@ def counting_view(spark: SparkSession, names: dict[str, str], table: str) -> Dat
 
 # --- windowed aggregations kept in the state store ------------------------------
 
-def _versioned_sink(table: str):
+def _versioned_sink(table: str, keys: list[str], values: list[str], base_root: str | None = None,
+                    compact_every: int = 0):
+    """foreachBatch sink: write the batch's new values; every ``compact_every`` batches fold
+    the table into a base under ``base_root`` and unregister partitions folded earlier.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         tables.write_batch(batch, table, batch_id)
+        if base_root and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            tables.compact_latest(spark, table, keys, values, base_root, batch_id)
+            tables.drop_folded(spark, table, base_root)
     return write
 
 
 def sliding_totals(records: DataFrame, table: str, checkpoint: str, span: int = 60, lag: int = 10,
-                   every: int = 5, lateness: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                   every: int = 5, lateness: str | None = None, trigger: dict | None = None,
+                   base_root: str | None = None, compact_every: int = 720) -> StreamingQuery:
     """Posts per sliding event-time window of ``span+lag+1`` seconds every ``every`` seconds.
 
     Update mode: each batch writes the new totals of the windows it changed
@@ -138,12 +147,14 @@ def sliding_totals(records: DataFrame, table: str, checkpoint: str, span: int =
         F.count(F.lit(1)).alias("total"))
     out = counts.select((F.unix_seconds("window.end") - 1).alias("as_of"), "total",
                         (F.col("total") / span).cast("long").alias("avg"))
-    return _start(out.writeStream.outputMode("update").foreachBatch(_versioned_sink(table)), checkpoint, trigger)
+    sink = _versioned_sink(table, ["as_of"], ["total", "avg"], base_root, compact_every)
+    return _start(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 def sliding_mentions(records: DataFrame, keywords: DataFrame, table: str, checkpoint: str, span: int = 60,
                      lag: int = 10, every: int = 5, lateness: str | None = None,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, base_root: str | None = None,
+                     compact_every: int = 720) -> StreamingQuery:
     """Keyword mentions per sliding event-time window, the keyword side of :func:`sliding_totals`:
     ``as_of, word, n`` for every window a mentioning post falls in.
     """
@@ -154,16 +165,19 @@ def sliding_mentions(records: DataFrame, keywords: DataFrame, table: str, checkp
     counts = mentions.groupBy(F.window("ts", f"{span + lag + 1} seconds", f"{every} seconds"), "word").agg(
         F.count(F.lit(1)).alias("n"))
     out = counts.select((F.unix_seconds("window.end") - 1).alias("as_of"), "word", "n")
-    return _start(out.writeStream.outputMode("update").foreachBatch(_versioned_sink(table)), checkpoint, trigger)
+    sink = _versioned_sink(table, ["as_of", "word"], ["n"], base_root, compact_every)
+    return _start(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 def second_counts_with_lateness(records: DataFrame, table: str, checkpoint: str, lateness: str = "10 minutes",
-                                trigger: dict | None = None) -> StreamingQuery:
+                                trigger: dict | None = None, base_root: str | None = None,
+                                compact_every: int = 720) -> StreamingQuery:
     """Per-second counts corrected for posts up to ``lateness`` late; older posts may be dropped."""
     posts = event_time(accepted(records)).withWatermark("ts", lateness)
     counts = posts.groupBy(F.window("ts", "1 second")).agg(F.count(F.lit(1)).alias("n"))
     out = counts.select(F.unix_seconds("window.start").alias("sec"), "n")
-    return _start(out.writeStream.outputMode("update").foreachBatch(_versioned_sink(table)), checkpoint, trigger)
+    sink = _versioned_sink(table, ["sec"], ["n"], base_root, compact_every)
+    return _start(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 def settled_counts(records: DataFrame, table: str, checkpoint: str, lag: str = "10 seconds",
@@ -176,11 +190,13 @@ def settled_counts(records: DataFrame, table: str, checkpoint: str, lag: str = "
     posts = event_time(accepted(records)).withWatermark("ts", lag)
     counts = posts.groupBy(F.window("ts", "1 second")).agg(F.count(F.lit(1)).alias("n"))
     out = counts.select(F.unix_seconds("window.start").alias("sec"), "n")
-    return _start(out.writeStream.outputMode("append").foreachBatch(_versioned_sink(table)), checkpoint, trigger)
+    return _start(out.writeStream.outputMode("append").foreachBatch(_versioned_sink(table, ["sec"], ["n"])),
+                  checkpoint, trigger)
 
 
 def approx_authors(records: DataFrame, keywords: DataFrame, table: str, checkpoint: str, rsd: float = 0.05,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, base_root: str | None = None,
+                   compact_every: int = 720) -> StreamingQuery:
     """Per (second, keyword): exact mentioning posts and an estimate of distinct authors.
 
     The estimate is a HyperLogLog++ sketch per group in the state store (relative
@@ -190,16 +206,19 @@ def approx_authors(records: DataFrame, keywords: DataFrame, table: str, checkpoi
     mentions = match_keywords(posts, keywords, key_cols=RECORD_KEY)
     out = mentions.groupBy(F.col("createdAt").alias("sec"), "word").agg(
         F.count(F.lit(1)).alias("posts"), F.approx_count_distinct("userName", rsd).alias("authors"))
-    return _start(out.writeStream.outputMode("update").foreachBatch(_versioned_sink(table)), checkpoint, trigger)
+    sink = _versioned_sink(table, ["sec", "word"], ["posts", "authors"], base_root, compact_every)
+    return _start(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 def approx_distinct_posts(records: DataFrame, table: str, checkpoint: str, rsd: float = 0.01,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, base_root: str | None = None,
+                          compact_every: int = 720) -> StreamingQuery:
     """Per minute: exact accepted records and an estimate of distinct post ids (replays discounted)."""
     posts = accepted(records).withColumn("minute", F.col("createdAt") - F.pmod("createdAt", F.lit(60)))
     out = posts.groupBy("minute").agg(
         F.count(F.lit(1)).alias("records"), F.approx_count_distinct("id", rsd).alias("posts"))
-    return _start(out.writeStream.outputMode("update").foreachBatch(_versioned_sink(table)), checkpoint, trigger)
+    sink = _versioned_sink(table, ["minute"], ["records", "posts"], base_root, compact_every)
+    return _start(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 # --- serving: a snapshot per tick ------------------------------------------------

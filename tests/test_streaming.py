@@ -232,3 +232,15 @@ def test_processing_clock_stamps_batch_seconds(spark, tmp_path):
     assert {r["word"]: r["n"] for r in kw.groupBy("word").agg(F.sum("n").alias("n")).collect()} == {
         "snow": 3, "bitcoin": 2, "trump": 2, "football": 1, "iphone": 1}
     assert jobs.counting_view(spark, names, "second_counts").agg(F.sum("n")).first()[0] == 9
+
+
+def test_versioned_compaction_keeps_latest(spark, tmp_path):
+    name = f"v{uuid.uuid4().hex[:8]}"
+    tables.create_table(spark, name, "sec BIGINT, n BIGINT", str(tmp_path / "t"))
+    base = str(tmp_path / "base")
+    for b, rows in enumerate([[(1, 2), (2, 3)], [(1, 5)], [(3, 1)], [(2, 9)]]):
+        tables.write_batch(spark.createDataFrame(rows, "sec bigint, n bigint"), name, b)
+        if b in (1, 2):
+            tables.compact_latest(spark, name, ["sec"], ["n"], base, b)
+    assert tables.drop_folded(spark, name, base) == 1
+    assert _rows(tables.latest(spark, name, ["sec"], ["n"], base)) == [(1, 5), (2, 9), (3, 1)]
