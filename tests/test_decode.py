@@ -8,6 +8,7 @@ from postpulse import schemas
 from postpulse.operators.decode import accepted_posts, decode_records, encode_posts, rejected_records
 from tests.golden import records_df
 
+# Record values made up for the tests, deliberately broken JSON included.
 CASES = [
     ('{"id":', "malformed"),
     ("null", "malformed"),

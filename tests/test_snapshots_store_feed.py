@@ -58,6 +58,7 @@ def _messages(spark, rows):
 def test_validate_unpack_and_dashboard_state(spark):
     s = 10_000_000  # timetokens per second
     base = T * s
+    # made-up dashboard messages: repeats, a null, truncated JSON, an empty object
     rows = [
         ("c", base + 1 * s, '{"count":3}'),
         ("c", base + 2 * s, '{"count":0,"avg":7,"comet":2,"fog":1}'),
@@ -96,6 +97,7 @@ def _cells(spark, rows):
 
 
 def test_store_cells_latest_version_and_rejects(spark):
+    # made-up store cells with bad counts and missing cells
     rows = [
         ("volume_counts", "100", "stats", "id", 0, "100"),
         ("volume_counts", "100", "stats", "sec", 0, "100"),
