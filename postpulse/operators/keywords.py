@@ -294,3 +294,18 @@ def _track_by_tokens(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
         .select("_tokens").distinct()
     )
     return tokenized.join(hits, "_tokens", "left_semi")
+
+
+def compare_two(posts: DataFrame, a: str | None, b: str | None, bucket: str | Column, name: str = "minute",
+                text_col: str = "statusText") -> DataFrame:
+    """Posts mentioning keyword ``a`` and keyword ``b`` per bucket, side by side, in one pass:
+    ``name, n_a, n_b, ratio`` (``ratio`` = n_a / n_b as a double, null when n_b is 0).
+
+    Every bucket holding posts gets a row; a missing keyword (None) counts 0.
+    """
+    b_col = F.col(bucket) if isinstance(bucket, str) else bucket
+    lowered = lower_once(posts.select(b_col.alias(name), text_col), text_col)
+    hits = [F.count_if(F.instr(F.col("_text"), F.lit(w)) > 0) if w is not None else F.lit(0).cast("long")
+            for w in (a, b)]
+    out = lowered.groupBy(name).agg(hits[0].alias("n_a"), hits[1].alias("n_b"))
+    return out.withColumn("ratio", F.when(F.col("n_b") > 0, F.col("n_a") / F.col("n_b")).cast("double"))

@@ -235,11 +235,8 @@ def compare_keywords_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
         raise ValueError("keyword list too long")
     first_two = [e["word"] for e in sorted(entries, key=lambda e: (e["first_position"], e["word"]))[:2]]
     a, b = (first_two + [None, None])[:2]
-    text = F.lower(F.col("statusText"))
-    hits = [F.count_if(F.instr(text, F.lit(w)) > 0) if w is not None else F.lit(0).cast("long") for w in (a, b)]
     posts = topic_posts(spark, data_dir, []).select("statusText", "createdAt")
-    out = posts.groupBy(floor_to("createdAt", 60).alias("minute")).agg(hits[0].alias("n_a"), hits[1].alias("n_b"))
-    return out.withColumn("ratio", F.when(F.col("n_b") > 0, F.col("n_a") / F.col("n_b")).cast("double"))
+    return kw_ops.compare_two(posts, a, b, floor_to("createdAt", 60), "minute")
 
 
 COMPARE_KEYWORDS_PER_MINUTE_SQL = with_ctes(ACCEPTED_POSTS_CTE, COUNTED_KEYWORDS_CTE, body="""
