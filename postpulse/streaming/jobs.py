@@ -18,6 +18,7 @@ from postpulse.operators.keywords import bounded_values, match_keywords, track_f
 from postpulse.operators.ordering import sequence_numbers
 from postpulse.operators.snapshots import snapshots_at
 from postpulse.sources.channels import publish
+from postpulse.sources.topic import write_records
 from postpulse.streaming import tables
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
@@ -259,11 +260,14 @@ def serve_snapshots(ticks: DataFrame, volume: DataFrame, keywords: DataFrame, ta
 # --- ingest: feed to topic -------------------------------------------------------
 
 def ingest_feed(feed: DataFrame, phrases: DataFrame, notices_table: str, records_table: str, checkpoint: str,
-                trigger: dict | None = None) -> StreamingQuery:
+                trigger: dict | None = None, topic_options: dict[str, str] | None = None) -> StreamingQuery:
     """Producer: set notices aside, keep tracked statuses, and write them as keyed JSON records.
 
     Keys continue across micro-batches: a batch's statuses are numbered in arrival
     order after all records of earlier batches. Repeated deliveries are forwarded again.
+    Records always go to ``records_table``; with ``topic_options`` (``topic`` and
+    ``kafka.bootstrap.servers``) each batch's records are also sent to that topic,
+    at least once (a replayed batch is sent again with the same keys).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -279,6 +283,9 @@ def ingest_feed(feed: DataFrame, phrases: DataFrame, notices_table: str, records
             posts = feed_ops.normalize_statuses(numbered, keep=["_seq"])
             records = encode_posts(posts).select((F.col("_seq") + before).cast("string").alias("key"), "value")
             tables.write_batch(records, records_table, batch_id)
+            if topic_options:
+                written = spark.table(records_table).where(F.col("batch_id") == batch_id)
+                write_records(written, "kafka", topic_options)
         finally:
             rows.unpersist()
 
