@@ -244,3 +244,30 @@ def test_versioned_compaction_keeps_latest(spark, tmp_path):
             tables.compact_latest(spark, name, ["sec"], ["n"], base, b)
     assert tables.drop_folded(spark, name, base) == 1
     assert _rows(tables.latest(spark, name, ["sec"], ["n"], base)) == [(1, 5), (2, 9), (3, 1)]
+
+
+def test_ingest_then_count_end_to_end(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "odd")
+    feed_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.FEED
+                            if f.name in feed_ops.NOTICE_COLUMNS)
+    notices, records = f"n{uuid.uuid4().hex[:8]}", f"r{uuid.uuid4().hex[:8]}"
+    tables.create_table(spark, notices, feed_schema, str(tmp_path / "n"))
+    tables.create_table(spark, records, "key STRING, value STRING", str(tmp_path / "r"))
+    phrases = keyword_list(read_table(spark, src, "keyword_lists"), "track")
+    read_table(spark, src, "feed").write.parquet(str(tmp_path / "feed"))
+    feed = spark.readStream.schema(schemas.FEED).parquet(str(tmp_path / "feed"))
+    _drain(jobs.ingest_feed(feed, phrases, notices, records, str(tmp_path / "ci"), DRAIN))
+    # what a broker adds to each record: topic, partition, offset and append time
+    topic_rows = spark.table(records).select(
+        "key", "value", F.lit("post_stream").alias("topic"), F.lit(0).alias("partition"),
+        F.col("key").cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    topic_rows.write.parquet(str(tmp_path / "topic"))
+    names = jobs.create_counting_tables(spark, str(tmp_path / "tables"), f"e{uuid.uuid4().hex[:8]}")
+    keywords = keyword_list(read_table(spark, src, "keyword_lists"), "count")
+    _drain(jobs.count_topic(_stream(spark, str(tmp_path / "topic")), keywords, names, str(tmp_path / "cc"), DRAIN))
+    statuses = feed_ops.statuses(read_table(spark, src, "feed")).where(F.col("text").isNotNull())
+    kept = feed_ops.normalize_statuses(track_filter(statuses, phrases, "text")).where(
+        F.col("id").isNotNull() & F.col("createdAt").between(0, 2147483647))
+    want = kept.groupBy(F.col("createdAt").alias("sec")).agg(F.count(F.lit(1)).alias("n"))
+    assert _rows(jobs.counting_view(spark, names, "second_counts")) == _rows(want)
