@@ -166,3 +166,20 @@ def test_id_sample_is_repeatable(spark):
     n = kept.count()
     assert 100 < n < 300
     assert kept.count() == n and ids.where(feed_ops.id_sample("status_id", 100)).count() == 20000
+
+
+def test_published_snapshots_unpack_to_their_mentions(spark):
+    counts, kw = _golden_counts(spark)
+    snaps = snapshots.build_snapshots(spark, counts, kw, T + 10, T + 90)
+    received = snaps.select(
+        F.lit("c").alias("channel"), F.timestamp_seconds("as_of").alias("published_at"),
+        (F.col("as_of") * 10_000_000).alias("timetoken"), F.col("message"))
+    unpacked = {(r["timetoken"] // 10_000_000, r["word"], r["n"]) for r in snapshots.unpack_messages(received).collect()}
+    sent = {(r["as_of"], w, n) for r in snaps.collect() if r["mentions"] for w, n in r["mentions"].items()}
+    assert unpacked == sent
+    labels = spark.createDataFrame([("snow",)], "key string")
+    state = {r["timetoken"] // 10_000_000: r["avg_shown"] for r in snapshots.dashboard_state(received, labels).collect()}
+    last_avg = 0
+    for r in snaps.orderBy("as_of").collect():
+        last_avg = r["avg"] if r["avg"] is not None else last_avg
+        assert state[r["as_of"]] == last_avg
