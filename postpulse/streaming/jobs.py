@@ -8,6 +8,8 @@ micro-batches. Every job needs a ``checkpoint`` folder of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -230,14 +232,18 @@ def rate_ticks(spark: SparkSession) -> DataFrame:
     return rate.select(F.unix_seconds("timestamp").alias("as_of"))
 
 
-def serve_snapshots(ticks: DataFrame, volume: DataFrame, keywords: DataFrame, table: str, channel: str,
+def serve_snapshots(ticks: DataFrame, volume: DataFrame | Callable[[], DataFrame],
+                    keywords: DataFrame | Callable[[], DataFrame], table: str, channel: str,
                     checkpoint: str, span: int = 60, lag: int = 10, every: int = 5,
                     trigger: dict | None = None, channel_format: str = "json",
                     channel_options: dict[str, str] | None = None) -> StreamingQuery:
     """On each tick, read the count tables and publish the snapshot of that second.
 
-    ``volume`` (``sec, n``) and ``keywords`` (``sec, word, n``) are read afresh by every
-    micro-batch, restricted to the seconds its ticks look back on. Snapshots go to
+    ``volume`` (``sec, n``) and ``keywords`` (``sec, word, n``) are read by every
+    micro-batch, restricted to the seconds its ticks look back on. Against live count
+    tables pass zero-argument functions (for example
+    ``lambda: counting_view(spark, names, "second_counts")``) so each micro-batch
+    builds its view afresh and follows the tables' compactions. Snapshots go to
     ``table`` and, keyed by ``as_of``, to ``channel``; keywords named ``count`` or
     ``avg`` are refused before publishing.
     """
@@ -247,7 +253,9 @@ def serve_snapshots(ticks: DataFrame, volume: DataFrame, keywords: DataFrame, ta
         try:
             if due.isEmpty():
                 return
-            snaps = snapshots_at(due, volume, keywords, span, lag, every)
+            current_volume = volume() if callable(volume) else volume
+            current_keywords = keywords() if callable(keywords) else keywords
+            snaps = snapshots_at(due, current_volume, current_keywords, span, lag, every)
             tables.write_batch(snaps, table, batch_id)
             written = batch.sparkSession.table(table).where(F.col("batch_id") == batch_id)
             publish(written, "as_of", "message", channel, fmt=channel_format, options=channel_options)

@@ -271,3 +271,29 @@ def test_ingest_then_count_end_to_end(spark, data_root, tmp_path):
         F.col("id").isNotNull() & F.col("createdAt").between(0, 2147483647))
     want = kept.groupBy(F.col("createdAt").alias("sec")).agg(F.count(F.lit(1)).alias("n"))
     assert _rows(jobs.counting_view(spark, names, "second_counts")) == _rows(want)
+
+
+def test_serving_reads_count_tables_afresh(spark, tmp_path):
+    from tests.golden import T
+
+    name = f"c{uuid.uuid4().hex[:8]}"
+    tables.create_table(spark, name, "sec BIGINT, n BIGINT", str(tmp_path / "counts"))
+    tables.write_batch(spark.createDataFrame([(T, 2)], "sec bigint, n bigint"), name, 0)
+    empty_keywords = spark.createDataFrame([], "sec bigint, word string, n bigint")
+    ticks_dir = str(tmp_path / "ticks")
+    snaps = f"s{uuid.uuid4().hex[:8]}"
+    tables.create_table(spark, snaps, "as_of BIGINT, count BIGINT, avg BIGINT, mentions MAP<STRING, BIGINT>, "
+                                      "message STRING", str(tmp_path / "snaps"))
+
+    def serve():
+        ticks = spark.readStream.schema("as_of BIGINT").parquet(ticks_dir)
+        _drain(jobs.serve_snapshots(ticks, lambda: tables.summed(spark, name, ["sec"]), empty_keywords, snaps,
+                                    str(tmp_path / "channel"), str(tmp_path / "c"), trigger=DRAIN))
+
+    spark.createDataFrame([(T + 10,)], "as_of bigint").write.mode("append").parquet(ticks_dir)
+    serve()
+    tables.write_batch(spark.createDataFrame([(T + 1, 5)], "sec bigint, n bigint"), name, 1)
+    spark.createDataFrame([(T + 11,)], "as_of bigint").write.mode("append").parquet(ticks_dir)
+    serve()
+    got = {r["as_of"]: r["count"] for r in tables.latest(spark, snaps, ["as_of"], ["count"]).collect()}
+    assert got == {T + 10: 2, T + 11: 5}
