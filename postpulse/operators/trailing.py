@@ -80,8 +80,9 @@ def tick_sums(counts: DataFrame, keys: list[str] | None = None, reach: int = SPA
     first = sec + F.pmod(-sec, F.lit(every))
     last = (sec + reach) - F.pmod(sec + reach, F.lit(every))
     value = F.lit(1) if value_col is None else F.col(value_col)
-    spread = counts.select(
-        F.explode(F.sequence(first, last, F.lit(every).cast("long"))).alias("as_of"), *keys, value.alias("_v"))
+    ticks = F.when(first <= last, F.sequence(first, last, F.lit(every).cast("long"))).otherwise(
+        F.array().cast("array<bigint>"))
+    spread = counts.select(F.explode(ticks).alias("as_of"), *keys, value.alias("_v"))
     return spread.groupBy("as_of", *keys).agg(F.sum("_v").cast("long").alias("n"))
 
 

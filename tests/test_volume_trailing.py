@@ -102,3 +102,9 @@ def test_results_do_not_depend_on_partitioning(spark, posts):
     a = sorted(map(tuple, volume.count_per_second(posts).collect()))
     b = sorted(map(tuple, volume.count_per_second(posts.repartition(7, "id")).collect()))
     assert a == b
+
+
+def test_tick_sums_with_short_reach(spark):
+    counts = spark.createDataFrame([(T + 1, 2), (T + 4, 3), (T + 5, 1)], "sec bigint, n bigint")
+    got = _as_dict(trailing.tick_sums(counts, reach=2, every=5), "as_of", "n")
+    assert got == {T + 5: 4}
