@@ -52,23 +52,58 @@ def mention_maps(keyword_counts: DataFrame, reach: int = SPAN + LAG, every: int
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("word", "n")))).alias("mentions"))
 
 
-def _assemble(base: DataFrame, second_counts: DataFrame, keyword_counts: DataFrame, span: int, lag: int,
+def _spread_to_ticks(counts: DataFrame, reach: int, every: int) -> DataFrame:
+    """Copy each count row to every tick ``as_of`` (a multiple of ``every``) whose range
+    ``as_of-reach .. as_of`` holds its second: at most ``reach/every + 1`` copies."""
+    sec = F.col("sec")
+    first = sec + F.pmod(-sec, F.lit(every))
+    last = (sec + reach) - F.pmod(sec + reach, F.lit(every))
+    ticks = F.when(first <= last, F.sequence(first, last, F.lit(every).cast("long"))).otherwise(
+        F.array().cast("array<bigint>"))
+    return counts.withColumn("as_of", F.explode(ticks))
+
+
+def _assemble(base: DataFrame | None, second_counts: DataFrame, keyword_counts: DataFrame, span: int, lag: int,
               every: int) -> DataFrame:
-    """Snapshot columns for the seconds in ``base`` (column ``as_of``), with ``_total``."""
+    """Snapshot columns (with ``_total``) for the seconds in ``base`` (column ``as_of``), or,
+    with ``base=None``, for every second the counts give something to show.
+
+    The lagged counts, the counts spread to their ticks and the keyword counts spread
+    to theirs are one union, summed per (second, kind, word) and then gathered per
+    second: two aggregations instead of a join per part.
+    """
     reach = span + lag
-    lagged = second_counts.select((F.col("sec") + lag).alias("as_of"), F.col("n").alias("_count"))
-    totals = tick_sums(second_counts, reach=reach, every=every).select("as_of", F.col("n").alias("_total"))
-    maps = mention_maps(refuse_metric_keywords(keyword_counts), reach, every)
+    null_word = F.lit(None).cast("string").alias("word")
+    parts = [
+        second_counts.select((F.col("sec") + lag).alias("as_of"), F.lit("count").alias("_kind"), null_word,
+                             F.col("n").cast("long").alias("_v")),
+        _spread_to_ticks(second_counts, reach, every).select(
+            "as_of", F.lit("total").alias("_kind"), null_word, F.col("n").cast("long").alias("_v")),
+        _spread_to_ticks(refuse_metric_keywords(keyword_counts), reach, every).select(
+            "as_of", F.lit("word").alias("_kind"), "word", F.col("n").cast("long").alias("_v")),
+    ]
+    if base is not None:
+        parts.append(base.select("as_of", F.lit("base").alias("_kind"), null_word, F.lit(0).cast("long").alias("_v")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    per_key = rows.groupBy("as_of", "_kind", "word").agg(F.sum("_v").alias("_v"))
+    kind = F.col("_kind")
+    per_second = per_key.groupBy("as_of").agg(
+        F.max(F.when(kind == "count", F.col("_v"))).alias("_count"),
+        F.max(F.when(kind == "total", F.col("_v"))).alias("_total"),
+        F.array_sort(F.collect_list(F.when(kind == "word", F.struct("word", "_v")))).alias("_entries"),
+        F.max(kind == "base").alias("_in_base"),
+    )
+    if base is not None:
+        per_second = per_second.where("_in_base")
     tick = F.pmod(F.col("as_of"), F.lit(every)) == 0
-    return (
-        base.join(lagged, "as_of", "left").join(totals, "as_of", "left").join(maps, "as_of", "left")
-        .select(
-            "as_of",
-            F.coalesce("_count", F.lit(0)).cast("long").alias("count"),
-            F.when(tick, (F.coalesce("_total", F.lit(0)) / span).cast("long")).alias("avg"),
-            F.when(tick, F.coalesce("mentions", F.create_map().cast("map<string,bigint>"))).alias("mentions"),
-            F.col("_total"),
-        )
+    return per_second.select(
+        "as_of",
+        F.coalesce("_count", F.lit(0)).cast("long").alias("count"),
+        F.when(tick, (F.coalesce("_total", F.lit(0)) / span).cast("long")).alias("avg"),
+        F.when(tick, F.map_from_entries("_entries")).alias("mentions"),
+        F.col("_total"),
     )
 
 
@@ -81,21 +116,15 @@ def build_snapshots(spark: SparkSession, second_counts: DataFrame, keyword_count
     rows are returned (what a server publishes when it skips silent seconds), and
     ``lo``/``hi`` may be None to leave that end open.
     """
-    reach = span + lag
     if dense:
         base = spark.range(lo, hi + 1).select(F.col("id").alias("as_of"))
+        out = _assemble(base, second_counts, keyword_counts, span, lag, every)
     else:
-        lagged = second_counts.select((F.col("sec") + lag).alias("as_of"))
-        ticks = tick_sums(second_counts, reach=reach, every=every).select("as_of")
-        kw_ticks = tick_sums(refuse_metric_keywords(keyword_counts), ["word"], reach=reach, every=every)
-        base = lagged.unionByName(ticks).unionByName(kw_ticks.select("as_of"))
+        out = _assemble(None, second_counts, keyword_counts, span, lag, every)
         if lo is not None:
-            base = base.where(F.col("as_of") >= lo)
+            out = out.where(F.col("as_of") >= lo)
         if hi is not None:
-            base = base.where(F.col("as_of") <= hi)
-        base = base.distinct()
-    out = _assemble(base, second_counts, keyword_counts, span, lag, every)
-    if not dense:
+            out = out.where(F.col("as_of") <= hi)
         tick = F.pmod(F.col("as_of"), F.lit(every)) == 0
         out = out.where((F.col("count") > 0) | (tick & (F.col("_total").isNotNull() | (F.size("mentions") > 0))))
     return out.drop("_total").withColumn("message", snapshot_json("count", "avg", "mentions"))
