@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.columns import json_field_type
 from postpulse.operators.keywords import bounded_broadcast
 from postpulse.operators.ordering import carry_last, carry_last_many
-from postpulse.operators.trailing import EVERY, LAG, SPAN, tick_sums
+from postpulse.operators.trailing import EVERY, LAG, SPAN, spread_to_ticks
 
 #: Keys of a snapshot that are not keywords; a keyword with one of these names is refused.
 METRIC_KEYS = ("count", "avg")
@@ -41,28 +41,6 @@ def refuse_metric_keywords(keyword_counts: DataFrame) -> DataFrame:
     return keyword_counts.where(~F.col("word").isin(*METRIC_KEYS))
 
 
-def mention_maps(keyword_counts: DataFrame, reach: int = SPAN + LAG, every: int = EVERY) -> DataFrame:
-    """``as_of, mentions``: per refresh tick, keyword -> summed count over its trailing range.
-
-    A tick holds at most one entry per keyword, so each collected map is bounded by
-    the keyword list.
-    """
-    per_tick = tick_sums(keyword_counts, ["word"], reach=reach, every=every)
-    return per_tick.groupBy("as_of").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("word", "n")))).alias("mentions"))
-
-
-def _spread_to_ticks(counts: DataFrame, reach: int, every: int) -> DataFrame:
-    """Copy each count row to every tick ``as_of`` (a multiple of ``every``) whose range
-    ``as_of-reach .. as_of`` holds its second: at most ``reach/every + 1`` copies."""
-    sec = F.col("sec")
-    first = sec + F.pmod(-sec, F.lit(every))
-    last = (sec + reach) - F.pmod(sec + reach, F.lit(every))
-    ticks = F.when(first <= last, F.sequence(first, last, F.lit(every).cast("long"))).otherwise(
-        F.array().cast("array<bigint>"))
-    return counts.withColumn("as_of", F.explode(ticks))
-
-
 def _assemble(base: DataFrame | None, second_counts: DataFrame, keyword_counts: DataFrame, span: int, lag: int,
               every: int) -> DataFrame:
     """Snapshot columns (with ``_total``) for the seconds in ``base`` (column ``as_of``), or,
@@ -77,9 +55,9 @@ def _assemble(base: DataFrame | None, second_counts: DataFrame, keyword_counts:
     parts = [
         second_counts.select((F.col("sec") + lag).alias("as_of"), F.lit("count").alias("_kind"), null_word,
                              F.col("n").cast("long").alias("_v")),
-        _spread_to_ticks(second_counts, reach, every).select(
+        spread_to_ticks(second_counts, reach, every).select(
             "as_of", F.lit("total").alias("_kind"), null_word, F.col("n").cast("long").alias("_v")),
-        _spread_to_ticks(refuse_metric_keywords(keyword_counts), reach, every).select(
+        spread_to_ticks(refuse_metric_keywords(keyword_counts), reach, every).select(
             "as_of", F.lit("word").alias("_kind"), "word", F.col("n").cast("long").alias("_v")),
     ]
     if base is not None:

@@ -68,6 +68,18 @@ def trailing_by_key(counts: DataFrame, as_of: int, keys: list[str], span: int =
     return counts.where(in_range(time_col, lo, hi)).groupBy(*keys).agg(F.sum(value).cast("long").alias("n"))
 
 
+def spread_to_ticks(counts: DataFrame, reach: int = SPAN + LAG, every: int = EVERY,
+                    time_col: str = "sec") -> DataFrame:
+    """Copy each row to every tick ``as_of`` (a multiple of ``every``) whose range
+    ``as_of-reach .. as_of`` holds its second (at most ``reach/every + 1`` copies)."""
+    sec = F.col(time_col)
+    first = sec + F.pmod(-sec, F.lit(every))
+    last = (sec + reach) - F.pmod(sec + reach, F.lit(every))
+    ticks = F.when(first <= last, F.sequence(first, last, F.lit(every).cast("long"))).otherwise(
+        F.array().cast("array<bigint>"))
+    return counts.withColumn("as_of", F.explode(ticks))
+
+
 def tick_sums(counts: DataFrame, keys: list[str] | None = None, reach: int = SPAN + LAG, every: int = EVERY,
               time_col: str = "sec", value_col: str | None = "n") -> DataFrame:
     """``as_of, keys..., n`` for every tick ``as_of`` (a multiple of ``every``) whose range
@@ -76,13 +88,9 @@ def tick_sums(counts: DataFrame, keys: list[str] | None = None, reach: int = SPA
     Equals a sliding event-time window of ``reach+1`` seconds every ``every`` seconds.
     """
     keys = list(keys or [])
-    sec = F.col(time_col)
-    first = sec + F.pmod(-sec, F.lit(every))
-    last = (sec + reach) - F.pmod(sec + reach, F.lit(every))
     value = F.lit(1) if value_col is None else F.col(value_col)
-    ticks = F.when(first <= last, F.sequence(first, last, F.lit(every).cast("long"))).otherwise(
-        F.array().cast("array<bigint>"))
-    spread = counts.select(F.explode(ticks).alias("as_of"), *keys, value.alias("_v"))
+    spread = spread_to_ticks(counts.select(F.col(time_col).alias("_t"), *keys, value.alias("_v")),
+                             reach, every, "_t")
     return spread.groupBy("as_of", *keys).agg(F.sum("_v").cast("long").alias("n"))
 
 
