@@ -10,6 +10,7 @@ Layout:
   operators/  DataFrame -> DataFrame building blocks
   plans/      named queries over a folder of input tables
   streaming/  Structured Streaming jobs
+  cli.py      ``python -m postpulse``: run a named query over a data folder
 """
 
 __version__ = "0.1.0"

@@ -68,3 +68,19 @@ def test_display_time_is_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert shown == "2026-03-02 00:46:00"
+
+
+def test_size_settings_parse():
+    from postpulse.sources.tables import _bytes
+
+    assert _bytes("134217728") == _bytes("128m") == _bytes("128MB") == 128 * 1024 * 1024
+    assert _bytes("1g") == 1 << 30 and _bytes("512k") == 512 * 1024
+
+
+def test_single_small_file_is_spread(spark, data_root):
+    from postpulse.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    spread = read_table(spark, data_dir, "topic_records", spread=True)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread.count() == read_table(spark, data_dir, "topic_records").count()
