@@ -15,7 +15,7 @@ cross-joined or collected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.columns import trim_space
@@ -39,7 +39,7 @@ def clean_keyword(c: str | Column) -> Column:
     return F.when(F.length(cleaned) > 0, cleaned)
 
 
-def keywords_from_text(spark, listed: str, normalize: bool = True) -> DataFrame:
+def keywords_from_text(spark: SparkSession, listed: str, normalize: bool = True) -> DataFrame:
     """A keyword list given as comma-separated text (``"comet,espresso"``): ``word, first_position``.
 
     With ``normalize`` the entries are cleaned like a configured list; otherwise they

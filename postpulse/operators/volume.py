@@ -7,7 +7,7 @@ only one row per task and key crosses the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.columns import floor_to
@@ -89,7 +89,7 @@ def rollup_seconds(second_counts: DataFrame, step: int, name: str) -> DataFrame:
     )
 
 
-def fill_seconds(spark, second_counts: DataFrame, lo: int, hi: int) -> DataFrame:
+def fill_seconds(spark: SparkSession, second_counts: DataFrame, lo: int, hi: int) -> DataFrame:
     """``sec, n`` for every second from ``lo`` to ``hi``; seconds without a count get 0.
 
     The dense series comes from ``spark.range`` (generated in parallel) and is
