@@ -91,3 +91,14 @@ def test_volume_and_mentions_long_list_path(spark):
     assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
     volume = {r["sec"]: r["n"] for r in one_pass.where(F.col("word").isNull()).collect()}
     assert sum(volume.values()) == 9
+
+
+def test_compare_two_with_a_missing_keyword(spark):
+    from postpulse.operators.keywords import compare_two
+
+    posts = accepted_posts(records_df(spark), KEY)
+    rows = {r["minute"]: (r["n_a"], r["n_b"], r["ratio"])
+            for r in compare_two(posts, "snow", None, F.col("createdAt") - F.pmod("createdAt", F.lit(60))).collect()}
+    assert rows == {1704067200: (3, 0, None)}
+    both = compare_two(posts, "snow", "trump", F.col("createdAt") - F.pmod("createdAt", F.lit(60))).first()
+    assert (both["n_a"], both["n_b"], both["ratio"]) == (3, 2, 1.5)
