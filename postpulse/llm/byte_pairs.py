@@ -7,144 +7,158 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import fresh_name, read
+from postpulse.llm.common import fresh_name, read, slices
 
-#: Splits a text into the pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces that a worker keeps, and the longest piece worth keeping, in characters.
+#: Encoded pieces that a worker keeps for later ones, and their longest length.
 KEPT_PIECES, KEPT_LENGTH = 200_000, 32
-#: Ranks covered by one word of the lower bitmap.
-_SPAN = 10
-
-
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """Token bytes and their ranks from a file of lines ``base64 rank``, read by Spark."""
-    rows = (spark.read.text(path).where("trim(value) != ''")
-            .select(F.split(F.trim("value"), " ").alias("pair")).collect())
-    return {base64.b64decode(r.pair[0]): int(r.pair[1]) for r in rows}
+#: Text encoded at once, in bytes: the more, the fewer steps the merges take.
+ENCODED_BYTES = 4 << 20
+#: Splits a text into the pieces that are encoded separately: contractions, letters,
+#: digits and other signs, each with a space before them, and white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Ranks are split into an upper part and this many lower bits for the two bitmaps.
+_LOW_BITS = 10
+
+
+_SPLIT = regex.compile(SPLIT_PATTERN)
+
+
+class _RankQueue:
+    """Places waiting to be merged, in a bucket for each rank. A bitmap with one bit per
+    bucket, and one above it with a bit per word of the first, give the lowest rank."""
+
+    def __init__(self):
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.words: dict[int, int] = {}
+        self.top = 0
+
+    def add(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        ranks, places = ranks[order], places[order]
+        cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+        firsts = ranks[np.concatenate(([0], cuts))].tolist() if len(ranks) else []
+        start = 0
+        for rank, stop in zip(firsts, [*cuts.tolist(), len(ranks)]):
+            if rank in self.buckets:
+                self.buckets[rank].append(places[start:stop])
+            else:
+                self.buckets[rank] = [places[start:stop]]
+                word = rank >> _LOW_BITS
+                self.words[word] = self.words.get(word, 0) | 1 << (rank & (1 << _LOW_BITS) - 1)
+                self.top |= 1 << word
+            start = stop
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        word = (self.top & -self.top).bit_length() - 1
+        bits = self.words[word]
+        self.words[word] = bits & (bits - 1)
+        if not self.words[word]:
+            self.top &= self.top - 1
+        rank = (word << _LOW_BITS) + (bits & -bits).bit_length() - 1
+        places = self.buckets.pop(rank)
+        return rank, places[0] if len(places) == 1 else np.unique(np.concatenate(places))
 
 
 class BytePairCodec:
-    """Encodes and decodes by one vocabulary; cheap to send to the workers."""
+    """Encodes and decodes by the ranks of a trained vocabulary that holds every byte."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.split = None
-        self.pieces: dict[str, tuple[int, str, bytes]] = {}
+        self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+        pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items()
+                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        self.pairs, self.joined = np.array([*pairs, (2**63 - 1, -1)], np.int64).T.copy()
+        self.kept: tuple[dict[str, str], dict[str, bytes]] = {}, {}
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks}
+        return self.__dict__ | {"kept": ({}, {})}
 
-    def __setstate__(self, state: dict) -> None:
-        self.__init__(state["ranks"])
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair of tokens makes, or -1."""
+        keys = left << 32 | right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, self.joined[at], -1)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one piece: the pair of lowest rank is joined first, leftmost first.
+    def merge(self, pieces: list[bytes]) -> list[list[int]]:
+        """Token ids of each piece: the pair of lowest rank is joined first, then the next.
 
-        The parts form a linked list. Each rank has a bucket of the places where a pair of
-        that rank begins, and two levels of bitmap tell the lowest rank whose bucket holds
-        something. A place is skipped when its pair has changed since it was put there.
-        This takes time in proportion to the length, also for pieces of a million bytes.
+        All pieces lie in one linked list of parts, which no merge crosses. A queue holds
+        the places where a pair begins, by the pair's rank; places whose pair has changed
+        since are skipped. One long piece takes as long as many short ones of its length.
         """
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        n = len(piece)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pair_rank: list[int | None] = [ranks.get(piece[i : i + 2]) for i in range(n - 1)] + [None]
-        buckets: dict[int, list[int]] = {}
-        lower: dict[int, int] = {}
-        upper = 0
-        for i, rank in enumerate(pair_rank):
-            if rank is not None:
-                if rank in buckets:
-                    buckets[rank].append(i)
-                else:
-                    buckets[rank] = [i]
-                    lower[rank >> _SPAN] = lower.get(rank >> _SPAN, 0) | 1 << (rank & (1 << _SPAN) - 1)
-                    upper |= 1 << (rank >> _SPAN)
-        while upper:
-            high = (upper & -upper).bit_length() - 1
-            bits = lower[high]
-            rank = (high << _SPAN) + (bits & -bits).bit_length() - 1
-            lower[high] = bits & (bits - 1)
-            if not lower[high]:
-                upper &= upper - 1
-            places = buckets.pop(rank)
-            places.sort()
-            for i in places:
-                if pair_rank[i] != rank:
-                    continue
-                gone = after[i]
-                after[i] = end = after[gone]
-                pair_rank[gone] = None
-                if end < n:
-                    before[end] = i
-                for j in (before[i], i):
-                    if j < 0:
-                        continue
-                    stop = after[after[j]] if after[j] < n else None
-                    new = ranks.get(piece[j:stop]) if stop is not None else None
-                    pair_rank[j] = new
-                    if new is not None:
-                        if new in buckets:
-                            buckets[new].append(j)
-                        else:
-                            buckets[new] = [j]
-                            lower[new >> _SPAN] = lower.get(new >> _SPAN, 0) | 1 << (new & (1 << _SPAN) - 1)
-                            upper |= 1 << (new >> _SPAN)
-        ids, i = [], 0
-        while i < n:
-            ids.append(ranks[piece[i : after[i]]])
-            i = after[i]
-        return ids
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        n = len(data)
+        ends = np.cumsum([len(x) for x in pieces])
+        opens = np.zeros(n + 1, bool)
+        opens[ends] = opens[0] = True
+        token = np.append(self.bytes[data], 0)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        alive, rank_at = np.ones(n, bool), np.full(n + 1, -1)
+        queue = _RankQueue()
+
+        def offer(places: np.ndarray) -> None:
+            ranks = self._ranks(token[places], token[after[places]])
+            rank_at[places] = ranks
+            queue.add(ranks[ranks >= 0], places[ranks >= 0])
+
+        offer(np.flatnonzero(~opens[1:]))
+        while queue.top:
+            rank, places = queue.pop()
+            places = places[rank_at[places] == rank]
+            if not len(places):
+                continue
+            right = after[places]
+            touching = right[:-1] == places[1:]
+            if touching.any():  # as in a run of one letter: join every other place of the run
+                index = np.arange(len(places))
+                fresh = np.concatenate(([True], ~touching))
+                places = places[(index - np.maximum.accumulate(np.where(fresh, index, 0))) % 2 == 0]
+                right = after[places]
+            end = after[right]
+            after[places], before[end] = end, places
+            token[places] = rank
+            alive[right] = False
+            rank_at[right] = rank_at[places] = -1
+            earlier = before[places[~opens[places]]]
+            rank_at[earlier] = -1
+            offer(np.unique(np.concatenate((earlier, places[~opens[end]]))))
+        ids = token[:-1][alive].tolist()
+        stops = np.cumsum(alive)[ends - 1].tolist() if n else []
+        return [ids[a:b] for a, b in zip([0, *stops], stops)]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text; what several texts have in common is merged once."""
+        pieces = [_SPLIT.findall(x) for x in texts]
+        known = list(set().union(*pieces))
+        ids = dict(zip(known, self.merge([x.encode() for x in known])))
+        return [[i for x in own for i in ids[x]] for own in pieces]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join([self.tokens[i] for i in ids])
 
-    def encode(self, text: str) -> list[int]:
-        self.split = self.split or regex.compile(SPLIT_PATTERN)
-        return [i for piece in self.split.findall(text) for i in self.merge(piece.encode())]
-
-    def _piece(self, piece: str) -> tuple[int, str, bytes]:
-        ids = self.merge(piece.encode())
-        found = len(ids), " ".join(map(str, ids)), self.decode(ids)
-        if len(self.pieces) < KEPT_PIECES and len(piece) <= KEPT_LENGTH:
-            self.pieces[piece] = found
-        return found
-
-    def digest(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, SHA-256 of the ids as decimals joined by spaces, and SHA-256 of
-        the bytes decoded from them."""
-        self.split = self.split or regex.compile(SPLIT_PATTERN)
-        known, total = self.pieces, 0
-        ids, decoded = hashlib.sha256(), hashlib.sha256()
-        for start, stop in _cuts(text):
-            found = [known.get(x) or self._piece(x) for x in self.split.findall(text, start, stop)]
-            if not found:
-                continue
-            counts, names, parts = zip(*found)
-            ids.update(((" " if total else "") + " ".join(names)).encode())
-            decoded.update(b"".join(parts))
-            total += sum(counts)
-        return total, ids.hexdigest(), decoded.hexdigest()
-
-
-def _cuts(text: str, size: int = 1 << 16) -> Iterator[tuple[int, int]]:
-    """Parts of a long text that split into the same pieces as the whole: a part ends
-    between a letter and a following space, where a piece always ends."""
-    start = 0
-    edge = regex.compile(r"(?<=\p{L})(?= \p{L})")
-    while len(text) - start > size and (found := edge.search(text, start + size)):
-        yield start, found.start()
-        start = found.start()
-    yield start, len(text)
+    def digests(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
+        """For each text the number of ids, SHA-256 of the ids as decimals joined by spaces,
+        and SHA-256 of the bytes decoded from them."""
+        pieces = [_SPLIT.findall(x) for x in texts]
+        names, decoded = self.kept
+        new = [x for x in set().union(*pieces) if x not in names]
+        if len(names) + len(new) > KEPT_PIECES:
+            names, decoded = dict(names), dict(decoded)  # what is found now serves these texts alone
+        for piece, ids in zip(new, self.merge([x.encode() for x in new])):
+            names[piece], decoded[piece] = " ".join(map(str, ids)), self.decode(ids)
+        for own in pieces:
+            ids = " ".join(map(names.__getitem__, own))
+            yield (ids.count(" ") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(),
+                   hashlib.sha256(b"".join(map(decoded.__getitem__, own))).hexdigest())
+        for piece in new:
+            if len(piece) > KEPT_LENGTH:
+                del names[piece], decoded[piece]
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
@@ -157,13 +171,12 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "do
     codec = BytePairCodec(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [codec.digest(x.as_py() or "") for x in batch.column(1)]
-            yield pa.record_batch([batch.column(0), *map(pa.array, zip(*rows))] if rows else
-                                  [batch.column(0), pa.array([], pa.int64()), *[pa.array([], pa.string())] * 2],
+        for part in slices(batches, size=ENCODED_BYTES):
+            counts, ids, decoded = zip(*codec.digests([x or "" for x in part.column(1).to_pylist()]))
+            yield pa.record_batch([part.column(0), pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded)],
                                   ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
@@ -172,27 +185,31 @@ def add_token_ids(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "
     """``docs`` with the ids of each text as an array; null and empty texts have none.
     If ``name`` is taken, underscores are added to it."""
     codec = BytePairCodec(ranks)
-    encode = F.arrow_udf(lambda texts: pa.array([codec.encode(x.as_py() or "") for x in texts],
-                                                pa.list_(pa.int32())), "array<int>")
-    return docs.withColumn(fresh_name(docs, name), encode(text_column))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch([texts], ["text"])], 0, ENCODED_BYTES)
+        return pa.array([ids for part in parts for ids in codec.encode([x or "" for x in part.column(0).to_pylist()])],
+                        pa.list_(pa.int32()))
+
+    return docs.withColumn(fresh_name(docs, name), F.arrow_udf(encode, "array<int>")(text_column))
 
 
 def decode_token_ids(docs: DataFrame, ranks: dict[bytes, int], ids_column: str = "token_ids",
                      name: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the ids of each row stand for; null ids give null."""
     codec = BytePairCodec(ranks)
-    decode = F.arrow_udf(lambda ids: pa.array([None if x.as_py() is None else codec.decode(x.as_py()) for x in ids],
+    decode = F.arrow_udf(lambda ids: pa.array([None if x is None else codec.decode(x) for x in ids.to_pylist()],
                                               pa.binary()), "binary")
     return docs.withColumn(fresh_name(docs, name), decode(ids_column))
 
 
-def vocabulary(spark: SparkSession, folder: str | None = None) -> dict[bytes, int]:
-    """The 50k vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as lines:
+def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> dict[bytes, int]:
+    """Token bytes and ranks from vocabulary file ``name`` in ``folder``, by default the
+    folder that TOKENIZER_DIR names. The driver reads the file and sends it along."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the decoded bytes."""
-    return token_digests(read(spark, data_dir, "documents"), vocabulary(spark))
+    return token_digests(read(spark, data_dir, "documents"), read_ranks())

@@ -38,16 +38,16 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
-    """Cut record batches where the texts in column ``text`` pass SLICE_BYTES, so that
+def slices(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches where the texts in column ``text`` pass ``size`` bytes, so that
     the arrays worked out from them stay small however long the texts are."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
-        start = size = 0
+        start = held = 0
         for i, n in enumerate(sizes):
-            if size and size + n > SLICE_BYTES:
+            if held and held + n > size:
                 yield batch.slice(start, i - start)
-                start, size = i, 0
-            size += n
+                start, held = i, 0
+            held += n
         if start < batch.num_rows:
             yield batch.slice(start)
