@@ -88,7 +88,7 @@ def _votes(text: str, span: Span, base: bool) -> tuple[tuple[int, ...], tuple[in
              1 if shape else -1 if len(groups) == 1 and not base else 0,  # grouped as people write it
              1 if listed else -1 if unlisted else 0,  # word lists
              1 if labelled and not unlisted else -1 if money else 0)  # what stands around it
-    features = (1, digits >= 9, digits >= 13, len(groups) > 1, shape, listed, unlisted, labelled, money)
+    features = (1, base, digits >= 9, digits >= 13, len(groups) > 1, shape, listed, unlisted, labelled, money)
     return votes, tuple(map(int, features))
 
 
@@ -99,44 +99,50 @@ def _candidates(text: str, base: list[Span]) -> list[Span]:
     return [x for x in found if not any(x.start < b.end and b.start < x.end for b in base)]
 
 
+#: What the regression's weights are drawn to where the corpus has few examples, by feature:
+#: any span, fixed format, 9 and 13 digits, several groups, usual grouping, word for, word
+#: against, label before it, money or percent.
+_USUAL = np.array([-1, 3, 0, 0, 0, 1.5, 1.5, -2, 0.5, -1.5])
+
+
 class SpanClassifier:
     """Logistic regression on a span's features, taught without labelled spans.
 
     ``counts`` tells how often each pair of votes and features occurs. Expectation
     maximisation estimates how many spans are personal data and how often each labeler
     gives each vote in either case; the resulting probabilities are what the regression
-    is fitted to.
+    is fitted to. Spans in a fixed format are known to be personal data.
     """
 
     def __init__(self, counts: dict[tuple[tuple[int, ...], tuple[int, ...]], int]):
-        self.weights = None
+        self.weights = _USUAL
         if not counts:
             return
         rows = sorted(counts)
         n = np.array([counts[x] for x in rows], float)
         votes, features = (np.array([x[i] for x in rows]) for i in (0, 1))
         cast = np.stack([votes == v for v in (-1, 0, 1)], axis=-1).astype(float)
-        personal = 1 / (1 + np.exp(-1.5 * votes.sum(axis=1)))  # to begin with, the majority
+        known = features[:, 1] == 1
+        personal = np.where(known, 1, 1 / (1 + np.exp(-1.5 * votes.sum(axis=1))))  # to begin with, the majority
         for _ in range(50):
-            share = (n @ personal + 1) / (n.sum() + 2)
+            share = ((n * ~known) @ personal + 1) / (n[~known].sum() + 2)
             log = np.log([share, 1 - share])[:, None] + np.zeros((2, len(n)))
             for side, p in enumerate((personal, 1 - personal)):
                 # One span's worth of belief that labelers are right more often than wrong.
                 prior = np.array([0.5, 2, 1.5] if side == 0 else [1.5, 2, 0.5])
                 seen = np.einsum("r,rlv->lv", n * p, cast) + prior
                 log[side] += np.einsum("rlv,lv->r", cast, np.log(seen / seen.sum(axis=1, keepdims=True)))
-            personal = 1 / (1 + np.exp(np.clip(log[1] - log[0], -30, 30)))
-        self.reliability = share
-        weights = np.zeros(features.shape[1])
-        for _ in range(100):  # Newton steps, with a small pull to zero
+            personal = np.where(known, 1, 1 / (1 + np.exp(np.clip(log[1] - log[0], -30, 30))))
+        weights = _USUAL.copy()
+        for _ in range(100):  # Newton steps
             p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-            slope = features.T @ (n * (p - personal)) + weights
+            slope = features.T @ (n * (p - personal)) + weights - _USUAL
             curve = (features * (n * p * (1 - p))[:, None]).T @ features + np.eye(len(weights))
             weights -= np.linalg.solve(curve, slope)
         self.weights = weights
 
     def accepts(self, features: tuple[int, ...]) -> bool:
-        return self.weights is not None and float(np.dot(features, self.weights)) > 0
+        return float(np.dot(features, self.weights)) > 0
 
 
 def train_classifier(docs: DataFrame, text_column: str = "text") -> SpanClassifier:
