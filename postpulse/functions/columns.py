@@ -52,6 +52,22 @@ def is_count_text(c: str | Column) -> Column:
     return F.coalesce(trim_space(c).rlike("^[0-9]+$"), F.lit(False))
 
 
+#: Put behind a value to tell whether parsing stopped where the value ends.
+_END_OF_VALUE = "end-of-value-6f1c0d9b7a534e28"
+
+
+def parse_json_value(c: str | Column) -> Column:
+    """The text as a variant if it is exactly one valid JSON value, else null.
+
+    Spark's parser stops behind the first value and ignores what follows. The text is
+    therefore parsed as the first of two array elements: with anything behind the value,
+    the second one is not where it should be.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(f', "{_END_OF_VALUE}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == _END_OF_VALUE) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def json_field_type(variant: str | Column, field: str) -> Column:
     """JSON type of an object field of a parsed variant.
 

@@ -4,7 +4,8 @@ A record is an *accepted post* when its value is a JSON object whose ``id`` is a
 string or an integer (taken as its decimal text) and whose ``createdAt`` is a JSON
 integer in 0..2147483647 (epoch seconds). ``userName`` and ``statusText`` are kept
 only when they are JSON strings. Every other record is a reject with the first
-reason that applies: ``malformed``, ``no_id``, ``no_created_at``, ``bad_created_at``.
+reason that applies: ``malformed`` (also for text behind the object, and for objects that
+repeat a key), ``no_id``, ``no_created_at``, ``bad_created_at``.
 The record key is ignored and replayed records count again.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.columns import json_field_type
+from postpulse.functions.columns import json_field_type, parse_json_value
 
 #: Largest accepted ``createdAt``: post times are stored as signed 32-bit epoch seconds.
 MAX_CREATED_AT = 2147483647
@@ -43,12 +44,15 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     columns pass through the generator, so filters on them still reach the scan.
     """
     keep = ["topic", "partition", "offset", "timestamp", "value"] if keep is None else list(keep)
-    parsed = records.select(*keep, F.try_parse_json("value").alias("_v"))
+    parsed = records.select(*keep, parse_json_value("value").alias("_v"), F.col("value").alias("_value"))
     v = F.col("_v")
     id_type = json_field_type(v, "id")
     created_type = json_field_type(v, "createdAt")
     created = F.try_variant_get(v, "$.createdAt", "bigint")
-    id_ok = id_type.isin(*_ID_TYPES)
+    # Integers beyond 64 bits are parsed as other numbers; their digits are in the text.
+    digits = F.when(F.rlike(id_type, F.lit("^(DECIMAL|DOUBLE)")), F.get_json_object("_value", "$.id"))
+    long_id = F.coalesce(F.rlike(digits, F.lit("^-?[0-9]+$")), F.lit(False))
+    id_ok = id_type.isin(*_ID_TYPES) | long_id
     created_ok = (created_type == "BIGINT") & created.between(0, MAX_CREATED_AT)
     reason = (
         F.when(id_ok & created_ok, F.lit(None).cast("string"))
@@ -58,7 +62,7 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
         .otherwise("bad_created_at")
     )
     fields = F.struct(
-        F.when(id_ok, F.try_variant_get(v, "$.id", "string")).alias("id"),
+        F.when(long_id, digits).when(id_ok, F.try_variant_get(v, "$.id", "string")).alias("id"),
         _string_field(v, "userName").alias("userName"),
         _string_field(v, "statusText").alias("statusText"),
         F.when(created_ok, created).alias("createdAt"),

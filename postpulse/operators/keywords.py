@@ -15,6 +15,8 @@ cross-joined or collected whole.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,27 +180,25 @@ def match_keywords(posts: DataFrame, keywords: DataFrame, text_col: str = "statu
         raise ValueError("key_cols are needed to match a keyword list this long")
     lowered = posts.withColumn("_text", F.lower(F.col(text_col)))
     words_df = keywords.select("word").distinct()
-    matched = _match_by_substrings(lowered, words_df, key_cols)
+    matched = _match_by_substrings(lowered, words_df)
     if how == "left":
         unmatched = lowered.join(matched.select(*key_cols), key_cols, "left_anti")
         matched = matched.unionByName(unmatched.withColumn("word", F.lit(None).cast("string")))
     return matched.drop("_text")
 
 
-def _match_by_substrings(lowered: DataFrame, words: DataFrame, key_cols: list[str]) -> DataFrame:
+def _match_by_substrings(lowered: DataFrame, words: DataFrame) -> DataFrame:
     """Exact matching for long keyword lists: equi-join keywords with text substrings.
 
     For every keyword length, each text yields its substrings of that length; the
-    substrings join the keywords on equality (a shuffled hash join), and matches are
-    reduced to one row per (post, word).
+    substrings join the keywords on equality. A text's substrings are distinct, so each
+    post meets a keyword once, and the join works on streams too.
     """
     lengths = words.select(F.length("word").alias("_len")).distinct()
     lens = [r["_len"] for r in lengths.collect()]  # distinct keyword lengths: a few small integers
     pieces = F.flatten(F.array(*[_substrings("_text", n) for n in lens])) if lens else F.array().cast("array<string>")
     exploded = lowered.withColumn("word", F.explode(F.array_distinct(pieces)))
-    matched = exploded.join(words, "word", "left_semi")
-    other = [c for c in lowered.columns if c not in key_cols]
-    return matched.groupBy(*key_cols, "word").agg(*[F.first(c).alias(c) for c in other])
+    return exploded.join(words, "word", "left_semi").select(*lowered.columns, "word")
 
 
 def _substrings(text_col: str, n: int) -> Column:
@@ -238,7 +238,7 @@ def posts_mentioning(posts: DataFrame, keywords: DataFrame, text_col: str = "sta
     if not key_cols:
         raise ValueError("key_cols are needed to match a keyword list this long")
     lowered = posts.withColumn("_text", F.lower(F.col(text_col)))
-    hits = _match_by_substrings(lowered, keywords.select("word").distinct(), key_cols).select(*key_cols).distinct()
+    hits = _match_by_substrings(lowered, keywords.select("word").distinct()).select(*key_cols).distinct()
     return lowered.join(hits, key_cols, "left_semi").drop("_text")
 
 
@@ -261,22 +261,28 @@ def track_filter(statuses: DataFrame, phrases: DataFrame, text_col: str = "text"
     """
     listed = bounded_values(phrases, "word", max_broadcast)
     if listed is not None:
-        tokens = F.col("_tokens")
-        cond = F.lit(False)
-        for phrase in listed:
-            terms = [t for t in phrase.split(" ") if t]
-            if terms:
-                match = F.lit(True)
-                for term in terms:
-                    match = match & F.array_contains(tokens, F.lit(term))
-                cond = cond | match
         tokenized = compute_once(statuses, _tokens=text_tokens(text_col))
-        return tokenized.where(F.coalesce(cond, F.lit(False))).drop("_tokens")
+        return tokenized.where(_holds_phrase(F.col("_tokens"), listed)).drop("_tokens")
     terms = phrase_terms(phrases.select("word").distinct())
     tokenized = statuses.withColumn("_tokens", text_tokens(text_col))
     return _track_by_tokens(tokenized, terms).drop("_tokens")
 
 
+def _holds_phrase(tokens: Column, phrases: list[str]) -> Column:
+    """True when ``tokens`` hold all terms of some phrase. The phrases are two constant
+    arrays, so the condition stays as small however many there are."""
+    split = [terms for phrase in phrases if (terms := [t for t in phrase.split(" ") if t])]
+    single = [terms[0] for terms in split if len(terms) == 1]
+    several = [terms for terms in split if len(terms) > 1]
+    found = F.lit(False)
+    if single:
+        found = F.arrays_overlap(tokens, F.from_json(F.lit(json.dumps(single)), "array<string>"))
+    if several:
+        listed = F.from_json(F.lit(json.dumps(several)), "array<array<string>>")
+        found = found | F.exists(listed, lambda terms: F.forall(terms, lambda t: F.array_contains(tokens, t)))
+    return F.coalesce(found, F.lit(False))
+
+
 def _track_by_tokens(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
     """Exact phrase tracking for long phrase lists, as equi-joins on tokens.
 

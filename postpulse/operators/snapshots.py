@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.columns import json_field_type
+from postpulse.functions.columns import json_field_type, parse_json_value
 from postpulse.operators.keywords import bounded_broadcast
 from postpulse.operators.ordering import carry_last, carry_last_many
-from postpulse.operators.trailing import EVERY, LAG, SPAN, spread_to_ticks
+from postpulse.operators.trailing import EVERY, LAG, SPAN, rate, spread_to_ticks
 
 #: Keys of a snapshot that are not keywords; a keyword with one of these names is refused.
 METRIC_KEYS = ("count", "avg")
@@ -122,6 +122,33 @@ def snapshots_at(ticks: DataFrame, second_counts: DataFrame, keyword_counts: Dat
     return out.drop("_total").withColumn("message", snapshot_json("count", "avg", "mentions"))
 
 
+def points_from_counts(volume: DataFrame, keywords: DataFrame, as_of: list[int], span: int = SPAN,
+                       lag: int = LAG) -> DataFrame:
+    """``as_of, count, total, avg, mentions`` at a few chosen seconds, with a row for each.
+
+    Only counts of the trailing ranges are read. A count goes to every chosen second whose
+    range it lies in, so ranges may overlap.
+    """
+    asked = volume.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(x).cast("long") for x in as_of]).cast("array<bigint>")).alias("as_of"))
+
+    def asking(counts: DataFrame) -> DataFrame:
+        near = F.filter(F.array(*[F.lit(x).cast("long") for x in as_of]).cast("array<bigint>"),
+                        lambda t: F.col("sec").between(t - span - lag, t))
+        low, high = (min(as_of) - span - lag, max(as_of)) if as_of else (0, -1)
+        return counts.where(F.col("sec").between(low, high)).withColumn("as_of", F.explode(near))
+
+    totals = asking(volume).groupBy("as_of").agg(
+        F.sum(F.when(F.col("sec") == F.col("as_of") - lag, F.col("n"))).alias("count"), F.sum("n").alias("total"))
+    words = asking(keywords).groupBy("as_of", "word").agg(F.sum("n").cast("long").alias("n")).groupBy("as_of").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", "n")))).alias("mentions"))
+    total = F.coalesce("total", F.lit(0)).cast("long")
+    return asked.join(totals, "as_of", "left").join(words, "as_of", "left").select(
+        "as_of", F.coalesce("count", F.lit(0)).cast("long").alias("count"), total.alias("total"),
+        rate(total, span).alias("avg"),
+        F.coalesce("mentions", F.create_map().cast("map<string,bigint>")).alias("mentions"))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (channel, timetoken); repeated deliveries are identical copies."""
     return messages.dropDuplicates(["channel", "timetoken"])
@@ -130,7 +157,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def message_status(message: str | Column) -> Column:
     """``null``, ``malformed``, ``no_count``, ``full`` (integer count and avg) or ``short``."""
     m = F.col(message) if isinstance(message, str) else message
-    v = F.try_parse_json(m)
+    v = parse_json_value(m)
     is_object = F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
     return (
         F.when(m.isNull(), "null")
@@ -152,7 +179,7 @@ def parsed_messages(messages: DataFrame, require_count: bool = True) -> DataFram
     """Distinct messages that are JSON objects (with an integer ``count`` when required),
     with ``_v`` the parsed message.
     """
-    parsed = distinct_messages(messages).withColumn("_v", F.try_parse_json("message"))
+    parsed = distinct_messages(messages).withColumn("_v", parse_json_value("message"))
     ok = F.coalesce(F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT")), F.lit(False))
     if require_count:
         ok = ok & F.coalesce(json_field_type("_v", "count") == "BIGINT", F.lit(False))

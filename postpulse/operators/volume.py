@@ -64,12 +64,16 @@ def distinct_per_second(posts: DataFrame, id_col: str = "id", time_col: str = "c
 
 
 def replayed_ids(posts: DataFrame) -> DataFrame:
-    """``id, copies, same_value, first_at, last_at`` for ids carried by two or more records."""
+    """``id, copies, same_value, first_at, last_at`` for ids carried by two or more records.
+
+    Values are compared by two 64-bit hashes, so the text itself isn't shuffled.
+    """
+    hashes = [F.xxhash64("value"), F.xxhash64(F.lit(1), "value")]
     return (
         posts.groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            (F.min("value") == F.max("value")).alias("same_value"),
+            ((F.min(hashes[0]) == F.max(hashes[0])) & (F.min(hashes[1]) == F.max(hashes[1]))).alias("same_value"),
             F.min("timestamp").alias("first_at"),
             F.max("timestamp").alias("last_at"),
         )

@@ -226,14 +226,11 @@ SELECT w.minute, w.word, w.n, CAST(w.n AS DOUBLE) / t.total AS share FROM per_wo
 def compare_keywords_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions of the first two counted keywords (by list position) side by side per minute.
 
-    The two keywords are read from the (length-checked) list; the counts are then one
+    Only the two keywords are fetched from the list; the counts are then one
     pass over the posts, every minute with posts getting a row.
     """
-    listed = counted_keywords(spark, data_dir).select("first_position", "word")
-    entries = kw_ops.bounded_values(listed.select(F.struct("first_position", "word").alias("e")), "e")
-    if entries is None:
-        raise ValueError("keyword list too long")
-    first_two = [e["word"] for e in sorted(entries, key=lambda e: (e["first_position"], e["word"]))[:2]]
+    listed = counted_keywords(spark, data_dir).orderBy("first_position", "word")
+    first_two = [row["word"] for row in listed.limit(2).collect()]
     a, b = (first_two + [None, None])[:2]
     posts = topic_posts(spark, data_dir, []).select("statusText", "createdAt")
     return kw_ops.compare_two(posts, a, b, floor_to("createdAt", 60), "minute")
@@ -306,6 +303,30 @@ def busiest_authors_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> Da
                       F.row_number().over(w).alias("rank"))
 
 
+def author_volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per minute from the busiest account and from everyone else, so that dashboards
+    can show volume without it: ``minute, author, author_posts, other_posts``.
+
+    The busiest account has the most accepted posts, ties going to the smallest name.
+    """
+    per_author = materialize(topic_posts(spark, data_dir, []).groupBy(
+        floor_to("createdAt", 60).alias("minute"), "userName").agg(F.count(F.lit(1)).alias("n")))
+    top = (per_author.where(F.col("userName").isNotNull()).groupBy("userName").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), "userName").first())
+    author = F.lit(top["userName"] if top else None).cast("string")
+    own = F.sum(F.when(F.col("userName") == author, F.col("n")).otherwise(0)).cast("long")
+    return per_author.groupBy("minute").agg(own.alias("author_posts"), F.sum("n").cast("long").alias("_all")).select(
+        "minute", author.alias("author"), "author_posts", (F.col("_all") - F.col("author_posts")).alias("other_posts"))
+
+
+AUTHOR_VOLUME_PER_MINUTE_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
+, top AS (SELECT userName FROM posts WHERE userName IS NOT NULL GROUP BY userName ORDER BY count(*) DESC, userName LIMIT 1)
+SELECT CAST(floor(createdAt / 60) * 60 AS BIGINT) AS minute, (SELECT userName FROM top) AS author,
+       count(*) FILTER (WHERE userName = (SELECT userName FROM top)) AS author_posts,
+       count(*) FILTER (WHERE userName IS DISTINCT FROM (SELECT userName FROM top)
+                        OR userName IS NULL) AS other_posts
+FROM posts GROUP BY 1""")
+
 BUSIEST_AUTHORS_TOP_K_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
 , total AS (SELECT count(*) AS n FROM posts),
 per_author AS (SELECT userName, count(*) AS posts FROM posts WHERE userName IS NOT NULL GROUP BY userName)

@@ -64,13 +64,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     # A table stored as one file: watch its folder for files of that name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

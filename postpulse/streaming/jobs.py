@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,7 @@ from postpulse.operators.ordering import sequence_numbers
 from postpulse.operators.snapshots import snapshots_at
 from postpulse.sources.channels import publish
 from postpulse.sources.topic import write_records
+from postpulse.sources.versioned import complete_versions, read_latest
 from postpulse.streaming import tables
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
@@ -52,7 +53,8 @@ def create_counting_tables(spark: SparkSession, root: str, prefix: str) -> dict[
     """
     names = {"rejects": f"{prefix}_rejects", "second_counts": f"{prefix}_second_counts",
              "keyword_counts": f"{prefix}_keyword_counts",
-             "second_counts_base": f"{root}/second_counts_base", "keyword_counts_base": f"{root}/keyword_counts_base"}
+             "second_counts_base": f"{root}/second_counts_base", "keyword_counts_base": f"{root}/keyword_counts_base",
+             "second_counts_exact": f"{root}/second_counts_exact", "keyword_counts_exact": f"{root}/keyword_counts_exact"}
     tables.create_table(spark, names["rejects"],
                         "topic STRING, `partition` INT, `offset` BIGINT, reason STRING, value STRING",
                         f"{root}/rejects")
@@ -115,7 +117,27 @@ def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str],
 def counting_view(spark: SparkSession, names: dict[str, str], table: str) -> DataFrame:
     """Current counts of ``second_counts`` (``sec, n``) or ``keyword_counts`` (``sec, word, n``)."""
     keys = ["sec"] if table == "second_counts" else ["sec", "word"]
-    return tables.summed_with_base(spark, names[table], keys, names[f"{table}_base"])
+    counts = tables.summed_with_base(spark, names[table], keys, names[f"{table}_base"])
+    if not complete_versions(spark, names[f"{table}_exact"]):
+        return counts
+    return tables.with_backfill(counts, read_latest(spark, names[f"{table}_exact"]),
+                                read_latest(spark, names["second_counts_exact"]))
+
+
+def backfill_counts(posts: DataFrame, keywords: DataFrame, names: dict[str, str]) -> None:
+    """Count ``posts`` exactly and let :func:`counting_view` show these counts for their seconds.
+
+    All other seconds keep the stream's counts. The stream's tables and checkpoint are left
+    as they are, so it can resume; what it adds to these seconds later stays hidden until
+    they are counted again.
+    """
+    both = volume_and_mentions(posts, keywords, "createdAt", key_cols=RECORD_KEY).persist()
+    try:
+        volume = both.where(F.col("word").isNull()).select("sec", "n")
+        tables.write_backfill(both.where(F.col("word").isNotNull()), volume, names["keyword_counts_exact"])
+        tables.write_backfill(volume, volume, names["second_counts_exact"])
+    finally:
+        both.unpersist()
 
 
 # --- windowed aggregations kept in the state store ------------------------------
@@ -197,29 +219,34 @@ def settled_counts(records: DataFrame, table: str, checkpoint: str, lag: str = "
                   checkpoint, trigger)
 
 
-def approx_authors(records: DataFrame, keywords: DataFrame, table: str, checkpoint: str, rsd: float = 0.05,
+def _distinct(column: str, log_size: int) -> Column:
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(column, log_size)), F.lit(0)).cast("long")
+
+
+def approx_authors(records: DataFrame, keywords: DataFrame, table: str, checkpoint: str, log_size: int = 13,
                    trigger: dict | None = None, base_root: str | None = None,
                    compact_every: int = 720) -> StreamingQuery:
     """Per (second, keyword): exact mentioning posts and an estimate of distinct authors.
 
-    The estimate is a HyperLogLog++ sketch per group in the state store (relative
-    standard deviation ``rsd``); small groups are counted almost exactly.
+    The estimate is a sketch per group in the state store. It counts up to 2 ** ``log_size``
+    authors exactly; beyond, its standard error is 2 ** (-``log_size`` / 2).
     """
     posts = accepted(records, RECORD_KEY).select(*RECORD_KEY, "userName", "statusText", "createdAt")
     mentions = match_keywords(posts, keywords, key_cols=RECORD_KEY)
     out = mentions.groupBy(F.col("createdAt").alias("sec"), "word").agg(
-        F.count(F.lit(1)).alias("posts"), F.approx_count_distinct("userName", rsd).alias("authors"))
+        F.count(F.lit(1)).alias("posts"), _distinct("userName", log_size).alias("authors"))
     sink = _versioned_sink(table, ["sec", "word"], ["posts", "authors"], base_root, compact_every)
     return _start(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
-def approx_distinct_posts(records: DataFrame, table: str, checkpoint: str, rsd: float = 0.01,
+def approx_distinct_posts(records: DataFrame, table: str, checkpoint: str, log_size: int = 16,
                           trigger: dict | None = None, base_root: str | None = None,
                           compact_every: int = 720) -> StreamingQuery:
-    """Per minute: exact accepted records and an estimate of distinct post ids (replays discounted)."""
+    """Per minute: exact accepted records and an estimate of distinct post ids (replays
+    discounted), by a sketch as in :func:`approx_authors`."""
     posts = accepted(records).withColumn("minute", F.col("createdAt") - F.pmod("createdAt", F.lit(60)))
     out = posts.groupBy("minute").agg(
-        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("id", rsd).alias("posts"))
+        F.count(F.lit(1)).alias("records"), _distinct("id", log_size).alias("posts"))
     sink = _versioned_sink(table, ["minute"], ["records", "posts"], base_root, compact_every)
     return _start(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
@@ -262,7 +289,7 @@ def serve_snapshots(ticks: DataFrame, volume: DataFrame | Callable[[], DataFrame
         finally:
             due.unpersist()
 
-    return _start(ticks.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(ticks.writeStream.foreachBatch(write), checkpoint, trigger or {"processingTime": "1 second"})
 
 
 # --- ingest: feed to topic -------------------------------------------------------
@@ -287,7 +314,11 @@ def ingest_feed(feed: DataFrame, phrases: DataFrame, notices_table: str, records
             tables.write_batch(feed_ops.notices(rows), notices_table, batch_id)
             kept = track_filter(feed_ops.statuses(rows).where(F.col("text").isNotNull()), phrases, "text")
             numbered = sequence_numbers(kept, feed_ops.arrival_order(kept.columns), "_seq")
-            before = spark.table(records_table).where(F.col("batch_id") < batch_id).count()
+            # Keys grow with the batches, so the last earlier batch holds the greatest.
+            earlier = spark.table(records_table).where(F.col("batch_id") < batch_id)
+            last = earlier.agg(F.max("batch_id")).first()[0]
+            before = 0 if last is None else earlier.where(F.col("batch_id") == last).agg(
+                F.max(F.col("key").cast("long"))).first()[0] or 0
             posts = feed_ops.normalize_statuses(numbered, keep=["_seq"])
             records = encode_posts(posts).select((F.col("_seq") + before).cast("string").alias("key"), "value")
             tables.write_batch(records, records_table, batch_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse import schemas
@@ -74,3 +75,21 @@ def test_encode_then_decode_gives_posts_back(spark):
 
 def test_golden_all_accepted(spark):
     assert accepted_posts(records_df(spark), []).count() == 9
+
+
+@pytest.mark.parametrize("value,reason", [
+    ('{"id":"1","createdAt":5}', None),
+    (' {"id":12345678901234567890,"createdAt":5} ', None),
+    ('{"id":"1","createdAt":5} trailing', "malformed"),
+    ('{"id":"1","createdAt":5}{"id":"2","createdAt":6}', "malformed"),
+    ('{"id":"1","createdAt":5}, 7', "malformed"),
+    ('{"id":"1","createdAt":5}}', "malformed"),
+    ('{"id":1.5,"createdAt":5}', "no_id"),
+    ("", "malformed"),
+])
+def test_only_one_whole_json_value_counts(spark, value, reason):
+    rows = spark.createDataFrame([(value,)], "value string")
+    row = decode_records(rows, []).first()
+    assert row["reason"] == reason
+    if "12345678901234567890" in value:
+        assert row["id"] == "12345678901234567890"

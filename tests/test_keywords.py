@@ -102,3 +102,11 @@ def test_compare_two_with_a_missing_keyword(spark):
     assert rows == {1704067200: (3, 0, None)}
     both = compare_two(posts, "snow", "trump", F.col("createdAt") - F.pmod("createdAt", F.lit(60))).first()
     assert (both["n_a"], both["n_b"], both["ratio"]) == (3, 2, 1.5)
+
+
+@pytest.mark.parametrize("extra", [0, 201, 5_000, 10_001])
+def test_track_filter_takes_lists_of_any_length(spark, extra):
+    statuses = spark.createDataFrame([(1, "red #Comet!"), (2, "comets"), (3, "space race"), (4, None)], "id int, text string")
+    phrases = ["comet", "race space", *[f"zz{i} qq" for i in range(extra)]]  # made-up phrases that match nothing
+    listed = spark.createDataFrame([(p,) for p in phrases], "word string")
+    assert sorted(r["id"] for r in track_filter(statuses, listed).collect()) == [1, 3]

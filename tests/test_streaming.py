@@ -195,11 +195,54 @@ def test_settled_counts_wait_for_the_watermark(spark, tmp_path):
     assert tables.appended(spark, name).count() == 0
 
 
-def test_backfill_replaces_stream_hours(spark, tmp_path):
-    stream = spark.createDataFrame([(3600, 5), (3700, 1), (7200, 4)], "sec bigint, n bigint")
-    tables.write_hours(spark.createDataFrame([(3600, 6)], "sec bigint, n bigint"), str(tmp_path / "b"))
-    backfill = spark.read.parquet(str(tmp_path / "b"))
-    assert _rows(tables.with_backfill(stream, backfill)) == [(3600, 6), (7200, 4)]
+def test_backfill_replaces_its_seconds_only(spark, tmp_path):
+    names = jobs.create_counting_tables(spark, str(tmp_path / "t"), f"b{uuid.uuid4().hex[:8]}")
+    volume, words = "sec bigint, n bigint", "sec bigint, word string, n bigint"
+    tables.write_batch(spark.createDataFrame([(3600, 5), (3700, 1), (7200, 4)], volume), names["second_counts"], 0)
+    tables.write_batch(spark.createDataFrame([(3600, "stale", 5), (3700, "comet", 1)], words), names["keyword_counts"], 0)
+    post = "topic string, `partition` int, `offset` bigint, createdAt bigint, statusText string"
+    keywords = spark.createDataFrame([("comet",)], "word string")
+    for counted, expected in (([3600], 1), ([3600, 3600, 7200], 2)):  # made-up posts; the second run replaces the first
+        posts = spark.createDataFrame([("t", 0, i, sec, "a Comet") for i, sec in enumerate(counted)], post)
+        jobs.backfill_counts(posts, keywords, names)
+        last = (7200, 1) if 7200 in counted else (7200, 4)
+        assert _rows(jobs.counting_view(spark, names, "second_counts")) == [(3600, expected), (3700, 1), last]
+        kept = [(3600, "comet", expected), (3700, "comet", 1)] + [(7200, "comet", 1)] * (7200 in counted)
+        assert _rows(jobs.counting_view(spark, names, "keyword_counts")) == kept
+
+
+def test_tables_outlive_the_catalog(spark, tmp_path):
+    name, columns, folder = f"r{uuid.uuid4().hex[:8]}", "sec BIGINT, n BIGINT", str(tmp_path / "t")
+    tables.create_table(spark, name, columns, folder)
+    tables.write_batch(spark.createDataFrame([(1, 2)], "sec bigint, n bigint"), name, 0)
+    spark.sql(f"DROP TABLE {name}")  # as in a new process: the files stay, the catalog is empty
+    tables.create_table(spark, name, columns, folder)
+    tables.write_batch(spark.createDataFrame([(1, 3)], "sec bigint, n bigint"), name, 1)
+    assert _rows(tables.summed(spark, name, ["sec"])) == [(1, 5)]
+
+
+def test_long_keyword_list_counts_the_same_in_a_stream(spark, tmp_path):
+    from tests.golden import golden_values, records_df
+
+    records = str(tmp_path / "records")
+    records_df(spark, golden_values()).write.parquet(records)
+    short = [("comet",), ("a",), ("e",)]
+    results = []
+    for words in (short, short + [(f"zz{i}qq",) for i in range(10_001)]):  # made-up words that no post holds
+        name = f"k{uuid.uuid4().hex[:8]}"
+        tables.create_table(spark, name, "as_of BIGINT, word STRING, n BIGINT", str(tmp_path / name))
+        keywords = spark.createDataFrame(words, "word string")
+        _drain(jobs.sliding_mentions(_stream(spark, records), keywords, name, str(tmp_path / f"c{name}"), trigger=DRAIN))
+        results.append(_rows(tables.latest(spark, name, ["as_of", "word"], ["n"])))
+    assert results[0] == results[1] != []
+
+
+@pytest.mark.parametrize("size", [5, 500, 20_000])
+def test_distinct_estimates_stay_close(spark, size):
+    rows = spark.range(size).withColumn("group", F.lit(1))
+    estimates = rows.groupBy("group").agg(*[jobs._distinct("id", log_size).alias(str(log_size)) for log_size in (13, 16)])
+    authors, posts = estimates.drop("group").first()
+    assert abs(authors - size) <= 0.1 * size and abs(posts - size) <= 0.05 * size
 
 
 def test_approx_distinct_posts_within_five_percent(spark, data_root):
