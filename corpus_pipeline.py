@@ -16,8 +16,17 @@ from postpulse.llm.near_duplicates import drop_near_duplicates
 from postpulse.llm.personal_data import mask_personal_data
 
 
+#: Rows that Python gets at once. Texts are long, so Spark's default of 10,000 of them
+#: would fill much of an executor's memory.
+BATCH_ROWS = 1_000
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters or without a clear language."""
+    """Drop texts without letters or without a clear language.
+
+    As the first stage it also sets the session to BATCH_ROWS for all of them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return keep_known_languages(docs)
 
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -132,12 +133,12 @@ class BytePairCodec:
         stops = np.cumsum(alive)[ends - 1].tolist() if n else []
         return [ids[a:b] for a, b in zip([0, *stops], stops)]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; what several texts have in common is merged once."""
         pieces = [_SPLIT.findall(x) for x in texts]
         known = list(set().union(*pieces))
         ids = dict(zip(known, self.merge([x.encode() for x in known])))
-        return [[i for x in own for i in ids[x]] for own in pieces]
+        return [np.fromiter(chain.from_iterable(map(ids.__getitem__, own)), np.int32) for own in pieces]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join([self.tokens[i] for i in ids])
@@ -187,9 +188,10 @@ def add_token_ids(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "
     codec = BytePairCodec(ranks)
 
     def encode(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch([texts], ["text"])], 0, ENCODED_BYTES)
-        return pa.array([ids for part in parts for ids in codec.encode([x or "" for x in part.column(0).to_pylist()])],
-                        pa.list_(pa.int32()))
+        kind = pa.list_(pa.int32())
+        parts = slices([pa.record_batch([texts], ["text"])], 0)
+        return pa.concat_arrays([pa.array([], kind), *(
+            pa.array(codec.encode([x or "" for x in part.column(0).to_pylist()]), kind) for part in parts)])
 
     return docs.withColumn(fresh_name(docs, name), F.arrow_udf(encode, "array<int>")(text_column))
 

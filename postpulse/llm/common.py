@@ -12,7 +12,7 @@ from postpulse.session import run_folder
 from postpulse.sources.tables import table_path
 
 #: Text handled at once inside a task, in bytes. One longer text is still handled whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
