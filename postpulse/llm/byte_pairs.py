@@ -95,7 +95,7 @@ class BytePairCodec:
         """
         data = np.frombuffer(b"".join(pieces), np.uint8)
         n = len(data)
-        ends = np.cumsum([len(x) for x in pieces])
+        ends = np.cumsum([len(x) for x in pieces], dtype=int)
         opens = np.zeros(n + 1, bool)
         opens[ends] = opens[0] = True
         token = np.append(self.bytes[data], 0)

@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
         if not now[0]:
             break
         edges = stored(_small_star(_large_star(edges)), job)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return found.unionAll(edges.select("b", "b").distinct())
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

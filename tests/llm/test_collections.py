@@ -118,7 +118,7 @@ def test_benchmark_items_are_found_and_dropped(spark):
     docs = spark.createDataFrame(rows, DOCS)
     benchmark = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
     found = sorted((r.doc_id, r.item_id, r.first_word, r.similarity > 0.9) for r in benchmark_leaks(docs, benchmark).collect())
-    assert found == [(1, 7, 2, True), (2, 7, 1, True)]
+    assert found == [(1, 7, 2, True), (2, 7, 0, True)]  # of equally similar windows the first
     assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == [3, 4, 5]
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 

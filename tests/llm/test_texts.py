@@ -69,7 +69,10 @@ def test_classifier_adds_numbers_by_what_stands_around_them(spark):
     texts = ["mail a.b@example.com", "dial +1 (555) 555-0100", "nothing", None, "", "part 12345678"] * 5  # made up
     docs = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], DOCS)
     model = personal_data.train_classifier(docs)
-    added = lambda text: [x.kind for x in personal_data.find_spans(text, model)[1]]  # noqa
+
+    def added(text):
+        return [x.kind for x in personal_data.find_spans(text, model)[1]]
+
     assert added("my phone (555) 555-0100") == ["number"] and added("write joe at example dot com") == ["address"]
     assert added("invoice 12345678") == [] and added("") == []
     rows = {r.doc_id: r for r in personal_data.personal_spans(docs, model).collect()}
