@@ -11,8 +11,9 @@ from postpulse.llm.common import read, stored
 
 #: Vectors that one tree holds and queries that search it together, about.
 SHARD_ROWS, QUERY_ROWS = 20_000, 4_000
-#: Vectors below which a node of a tree isn't divided.
-LEAF_ROWS = 64
+#: Vectors up to which a node of a tree isn't divided. One matrix product scores them all,
+#: which costs less than further nodes.
+LEAF_ROWS = 1_000
 
 
 class _Ball:
@@ -69,18 +70,27 @@ class _Search:
             self.visit(ball_, asking[which], bound[which])
 
     def compare(self, rows: np.ndarray, asking: np.ndarray) -> None:
+        """Put the rows that reach a query's k-th score among its best."""
         if self.exact:  # whole numbers below 2 ** 53 are exact in floating point, and faster
             scores = (self.plain[asking] @ self.vectors[rows].astype(float).T).astype(np.int64)
         else:
             scores = self.queries[asking] @ self.vectors[rows].T
-        low = np.iinfo(np.int64)
-        ids = np.broadcast_to(self.ids[rows], scores.shape)
-        self_match = ids == self.own[asking, None]
-        scores = np.hstack((self.scores[asking], np.where(self_match, low.min, scores)))
-        ids = np.hstack((self.found[asking], np.where(self_match, low.max, ids)))
-        best = np.lexsort((ids, ~scores))[:, : self.k]
-        self.scores[asking] = np.take_along_axis(scores, best, 1)
-        self.found[asking] = np.take_along_axis(ids, best, 1)
+        low, k = np.iinfo(np.int64).min, self.k
+        scores[self.ids[rows] == self.own[asking, None]] = low
+        least = np.maximum(self.scores[asking, -1], low + 1)
+        if len(rows) > k:
+            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+        query, row = np.nonzero(scores >= least[:, None])
+        if not len(query):
+            return
+        # The k best so far and the new ones, by query, then score, then id.
+        held = np.arange(len(asking))
+        of = np.concatenate((np.repeat(held, k), query))
+        scores = np.concatenate((self.scores[asking].ravel(), scores[query, row]))
+        ids = np.concatenate((self.found[asking].ravel(), self.ids[rows[row]]))
+        order = np.lexsort((ids, ~scores, of))
+        best = order[np.searchsorted(of[order], held)[:, None] + np.arange(k)]
+        self.scores[asking], self.found[asking] = scores[best], ids[best]
 
 
 def _matrix(rows: pa.Table, name: str) -> np.ndarray:

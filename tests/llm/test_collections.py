@@ -111,6 +111,19 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert top_products.top_products(data.limit(0), F.lit(True)).count() == 0
 
 
+def test_divided_trees_equal_brute_force(monkeypatch):
+    monkeypatch.setattr(top_products, "LEAF_ROWS", 10)
+    draw = np.random.default_rng(3)
+    vectors, ids = draw.integers(-9, 9, (400, 3)), draw.permutation(400)  # with many ties
+    for factor in (1, 2**28):  # the larger products are beyond exact floating point
+        whole = vectors * factor
+        found = top_products._Search(whole, ids, whole[:50], ids[:50], np.full(50, -2.0**63), 5)
+        scores = whole[:50] @ whole.T
+        scores[np.arange(50), np.arange(50)] = np.iinfo(np.int64).min
+        best = np.array([np.lexsort((ids, ~row))[:5] for row in scores])
+        assert (found.found == ids[best]).all() and (found.scores == np.take_along_axis(scores, best, 1)).all()
+
+
 def test_benchmark_items_are_found_and_dropped(spark):
     item = " ".join(f"word{i}" for i in range(30))
     near = item.replace("word29", "other")
