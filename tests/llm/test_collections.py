@@ -115,7 +115,7 @@ def test_divided_trees_equal_brute_force(monkeypatch):
     monkeypatch.setattr(top_products, "LEAF_ROWS", 10)
     draw = np.random.default_rng(3)
     vectors, ids = draw.integers(-9, 9, (400, 3)), draw.permutation(400)  # with many ties
-    for factor in (1, 2**28):  # the larger products are beyond exact floating point
+    for factor in (1, 2**27):  # the larger products are beyond exact floating point
         whole = vectors * factor
         found = top_products._Search(whole, ids, whole[:50], ids[:50], np.full(50, -2.0**63), 5)
         scores = whole[:50] @ whole.T
