@@ -11,6 +11,8 @@ The record key is ignored and replayed records count again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ BATCH_SECONDS = 5
 #: Reasons a record is rejected, in the order they are tested.
 REJECT_REASONS = ("malformed", "no_id", "no_created_at", "bad_created_at")
 
+#: Fields of a post.
+POST_FIELDS = ("id", "userName", "statusText", "createdAt")
+
 _ID_TYPES = ("STRING", "BIGINT")
 
 
@@ -32,11 +37,13 @@ def _string_field(v: Column, name: str) -> Column:
     return F.when(json_field_type(v, name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
 
 
-def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_records(records: DataFrame, keep: list[str] | None = None,
+                   fields: Sequence[str] = POST_FIELDS) -> DataFrame:
     """Parse each record's ``value`` once and classify it.
 
     Returns ``keep`` columns (default ``topic, partition, offset, timestamp, value``)
-    plus ``id, userName, statusText, createdAt`` and ``reason`` (null when accepted).
+    plus the post's ``fields`` and ``reason`` (null when accepted). Fields that are not
+    asked for are not taken out of the JSON.
 
     The parsed variant is turned into columns through a one-row ``inline``: a filter
     on ``reason`` then stays above the parse instead of being pushed below it, which
@@ -61,21 +68,21 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
         .when(created_type.isNull() | (created_type == "VOID"), "no_created_at")
         .otherwise("bad_created_at")
     )
-    fields = F.struct(
-        F.when(long_id, digits).when(id_ok, F.try_variant_get(v, "$.id", "string")).alias("id"),
-        _string_field(v, "userName").alias("userName"),
-        _string_field(v, "statusText").alias("statusText"),
-        F.when(created_ok, created).alias("createdAt"),
-        reason.alias("reason"),
-    )
-    return parsed.select(*keep, F.inline(F.array(fields)))
-
-
-def accepted_posts(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Records that decode to posts: ``keep`` columns plus the four post fields."""
+    typed = {
+        "id": F.when(long_id, digits).when(id_ok, F.try_variant_get(v, "$.id", "string")),
+        "userName": _string_field(v, "userName"),
+        "statusText": _string_field(v, "statusText"),
+        "createdAt": F.when(created_ok, created),
+    }
+    row = F.struct(*[typed[name].alias(name) for name in fields], reason.alias("reason"))
+    return parsed.select(*keep, F.inline(F.array(row)))
+
+
+def accepted_posts(records: DataFrame, keep: list[str] | None = None,
+                   fields: Sequence[str] = POST_FIELDS) -> DataFrame:
+    """Records that decode to posts: ``keep`` columns plus the post's ``fields``."""
     keep = ["topic", "partition", "offset", "timestamp"] if keep is None else list(keep)
-    decoded = decode_records(records, keep)
-    return decoded.where(F.col("reason").isNull()).select(*keep, "id", "userName", "statusText", "createdAt")
+    return decode_records(records, keep, fields).where(F.col("reason").isNull()).select(*keep, *fields)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

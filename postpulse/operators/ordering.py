@@ -55,8 +55,10 @@ def carry_last_many(df: DataFrame, part_cols: list[str], order_col: str, values:
     return out_df.drop(*drop)
 
 
-def sequence_numbers(df: DataFrame, order: list[Column], out_col: str = "seq") -> DataFrame:
+def sequence_numbers(df: DataFrame, order: list[Column], out_col: str = "seq",
+                     keep: list[str] | None = None) -> DataFrame:
     """Add ``out_col`` = 1, 2, 3 ... following ``order`` across the whole table, gap-free.
+    With ``keep`` only these columns are returned, and written on the way.
 
     The table is range-partitioned and sorted by ``order`` (Spark samples the keys, so
     a hot stretch of the order is split across partitions), each row gets its place
@@ -68,7 +70,7 @@ def sequence_numbers(df: DataFrame, order: list[Column], out_col: str = "seq") -
     """
     shared_dir(df.sparkSession)
     tagged = df.withColumn("_tie", F.monotonically_increasing_id())
-    ranked = tagged.orderBy(*order, "_tie").drop("_tie").withColumn("_pos", F.monotonically_increasing_id())
+    ranked = tagged.orderBy(*order, "_tie").select(*(keep or df.columns), F.monotonically_increasing_id().alias("_pos"))
     ranked = ranked.checkpoint(eager=True)
     part = F.shiftright(F.col("_pos"), 33)
     local = F.col("_pos") - F.shiftleft(part, 33)

@@ -154,10 +154,18 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["channel", "timetoken"])
 
 
-def message_status(message: str | Column) -> Column:
+def with_parsed(messages: DataFrame, message: str = "message") -> DataFrame:
+    """Add ``_v``, the parsed message.
+
+    It comes out of a one-row ``inline``, so filters and columns that use it later do not
+    parse the message again.
+    """
+    return messages.select("*", F.inline(F.array(F.struct(parse_json_value(message).alias("_v")))))
+
+
+def message_status(message: str, parsed: str) -> Column:
     """``null``, ``malformed``, ``no_count``, ``full`` (integer count and avg) or ``short``."""
-    m = F.col(message) if isinstance(message, str) else message
-    v = parse_json_value(m)
+    m, v = F.col(message), F.col(parsed)
     is_object = F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
     return (
         F.when(m.isNull(), "null")
@@ -172,14 +180,15 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     """``channel, timetoken, copies, status`` for every distinct delivered message."""
     per_message = messages.groupBy("channel", "timetoken").agg(
         F.count(F.lit(1)).alias("copies"), F.max("message").alias("_message"))
-    return per_message.select("channel", "timetoken", "copies", message_status("_message").alias("status"))
+    return with_parsed(per_message, "_message").select(
+        "channel", "timetoken", "copies", message_status("_message", "_v").alias("status"))
 
 
 def parsed_messages(messages: DataFrame, require_count: bool = True) -> DataFrame:
     """Distinct messages that are JSON objects (with an integer ``count`` when required),
     with ``_v`` the parsed message.
     """
-    parsed = distinct_messages(messages).withColumn("_v", parse_json_value("message"))
+    parsed = with_parsed(distinct_messages(messages))
     ok = F.coalesce(F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT")), F.lit(False))
     if require_count:
         ok = ok & F.coalesce(json_field_type("_v", "count") == "BIGINT", F.lit(False))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators.decode import BATCH_SECONDS, accepted_posts, batch_of
+from postpulse.operators.decode import BATCH_SECONDS, POST_FIELDS, accepted_posts, batch_of
 from postpulse.operators.keywords import bounded_values, keyword_list, keyword_words, match_keywords
 from postpulse.session import shared_dir
 from postpulse.sources.tables import read_table
@@ -16,9 +18,10 @@ AS_OF = 1772412360
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def topic_posts(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """Accepted posts of the topic with the record columns in ``keep``."""
-    return accepted_posts(read_table(spark, data_dir, "topic_records", spread=True), keep)
+def topic_posts(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
+                fields: Sequence[str] = POST_FIELDS) -> DataFrame:
+    """``fields`` of the topic's accepted posts with the record columns in ``keep``."""
+    return accepted_posts(read_table(spark, data_dir, "topic_records", spread=True), keep, fields)
 
 
 def counted_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +42,7 @@ def topic_mentions(spark: SparkSession, data_dir: str, keep: list[str] | None =
     words = bounded_values(keywords, "word")
     # record keys are only needed to match a keyword list too long to fetch
     key = [] if words is not None else [c for c in RECORD_KEY if c not in keep]
-    posts = topic_posts(spark, data_dir, keep + key).select(
-        *keep, *key, *(post_cols or ["statusText", "createdAt"]))
+    posts = topic_posts(spark, data_dir, keep + key, post_cols or ["statusText", "createdAt"])
     if "statusText" not in posts.columns:
         raise ValueError("statusText is needed for matching")
     matched = match_keywords(posts, keywords, key_cols=RECORD_KEY, words=words)

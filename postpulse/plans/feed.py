@@ -85,7 +85,7 @@ def encode_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses numbered 1, 2, 3 ... in arrival order, as topic record keys."""
     rows = feed_ops.statuses(_feed(spark, data_dir))
-    numbered = sequence_numbers(rows, feed_ops.arrival_order(rows.columns), "_seq")
+    numbered = sequence_numbers(rows, feed_ops.arrival_order(rows.columns), "_seq", ["status_id", "received_at"])
     return numbered.select(F.col("_seq").cast("string").alias("key"), "status_id", "received_at")
 
 

@@ -49,7 +49,7 @@ SELECT topic, "partition", "offset", reason, "value" FROM classified WHERE reaso
 
 def posts_with_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted posts whose text mentions at least one counted keyword."""
-    posts = topic_posts(spark, data_dir, RECORD_KEY).select(*RECORD_KEY, "statusText")
+    posts = topic_posts(spark, data_dir, RECORD_KEY, ["statusText"])
     return kw_ops.posts_mentioning(posts, counted_words(spark, data_dir), key_cols=RECORD_KEY)
 
 
@@ -68,7 +68,7 @@ SELECT topic, "partition", "offset", word, createdAt FROM mentions""")
 
 def count_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count of accepted posts per event second (the streaming volume job's backfill)."""
-    return volume.count_per_second(topic_posts(spark, data_dir, []))
+    return volume.count_per_second(topic_posts(spark, data_dir, [], ["createdAt"]))
 
 
 COUNT_PER_SECOND_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
@@ -77,7 +77,7 @@ SELECT createdAt AS sec, count(*) AS n FROM posts GROUP BY createdAt""")
 
 def count_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted posts per event second within each five-second micro-batch."""
-    return volume.count_per_batch(with_batch(topic_posts(spark, data_dir, ["timestamp"])))
+    return volume.count_per_batch(with_batch(topic_posts(spark, data_dir, ["timestamp"], ["createdAt"])))
 
 
 COUNT_PER_BATCH_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
@@ -106,7 +106,7 @@ SELECT batch, word, count(*) AS n FROM mentions GROUP BY batch, word""")
 
 def distinct_posts_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct post ids and records per event second, so replays count once."""
-    return volume.distinct_per_second(topic_posts(spark, data_dir, []))
+    return volume.distinct_per_second(topic_posts(spark, data_dir, [], ["id", "createdAt"]))
 
 
 DISTINCT_POSTS_PER_SECOND_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
@@ -115,7 +115,7 @@ SELECT createdAt AS sec, count(DISTINCT id) AS posts, count(*) AS records FROM p
 
 def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids sent more than once, with copy count, whether the values agree and the time span."""
-    return volume.replayed_ids(topic_posts(spark, data_dir, ["timestamp", "value"]))
+    return volume.replayed_ids(topic_posts(spark, data_dir, ["timestamp", "value"], ["id"]))
 
 
 REPLAYED_RECORDS_SQL = with_ctes(ACCEPTED_POSTS_CTE, body="""
@@ -209,7 +209,7 @@ def keyword_mentions_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
     Minute totals and mentions come from one pass; the total is spread to the
     minute's keyword rows by a window over at most one row per keyword.
     """
-    posts = topic_posts(spark, data_dir, RECORD_KEY)
+    posts = topic_posts(spark, data_dir, RECORD_KEY, ["statusText", "createdAt"])
     both = kw_ops.volume_and_mentions(posts, counted_words(spark, data_dir), floor_to("createdAt", 60), "minute",
                                       key_cols=RECORD_KEY)
     total = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy("minute"))
@@ -232,7 +232,7 @@ def compare_keywords_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
     listed = counted_keywords(spark, data_dir).orderBy("first_position", "word")
     first_two = [row["word"] for row in listed.limit(2).collect()]
     a, b = (first_two + [None, None])[:2]
-    posts = topic_posts(spark, data_dir, []).select("statusText", "createdAt")
+    posts = topic_posts(spark, data_dir, [], ["statusText", "createdAt"])
     return kw_ops.compare_two(posts, a, b, floor_to("createdAt", 60), "minute")
 
 
@@ -266,7 +266,7 @@ def topic_arrival_delay_per_minute(spark: SparkSession, data_dir: str) -> DataFr
 
     The delay is the record's append time in epoch milliseconds minus its ``createdAt`` second.
     """
-    posts = topic_posts(spark, data_dir, ["timestamp"])
+    posts = topic_posts(spark, data_dir, ["timestamp"], ["createdAt"])
     delay = F.unix_millis("timestamp") - F.col("createdAt") * 1000
     rows = posts.select(floor_to("createdAt", 60).alias("minute"), delay.alias("delay_ms"))
     return rows.groupBy("minute").agg(
@@ -295,7 +295,7 @@ def busiest_authors_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     of all posts does not gather its records in one task.
     """
     per_author = materialize(
-        topic_posts(spark, data_dir, []).groupBy("userName").agg(F.count(F.lit(1)).alias("posts")))
+        topic_posts(spark, data_dir, [], ["userName"]).groupBy("userName").agg(F.count(F.lit(1)).alias("posts")))
     total = per_author.agg(F.sum("posts")).first()[0] or 0
     top = per_author.where(F.col("userName").isNotNull()).orderBy(F.desc("posts"), F.asc("userName")).limit(k)
     w = Window.orderBy(F.desc("posts"), F.asc("userName"))
@@ -309,7 +309,7 @@ def author_volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The busiest account has the most accepted posts, ties going to the smallest name.
     """
-    per_author = materialize(topic_posts(spark, data_dir, []).groupBy(
+    per_author = materialize(topic_posts(spark, data_dir, [], ["userName", "createdAt"]).groupBy(
         floor_to("createdAt", 60).alias("minute"), "userName").agg(F.count(F.lit(1)).alias("n")))
     top = (per_author.where(F.col("userName").isNotNull()).groupBy("userName").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "userName").first())
@@ -350,12 +350,12 @@ def dropped_by_lateness(spark: SparkSession, data_dir: str, batch_seconds: int =
     """
     from postpulse.operators.ordering import running_max
 
-    posts = with_batch(topic_posts(spark, data_dir, ["timestamp"]), batch_seconds).select("batch", "createdAt")
-    per_batch = posts.groupBy("batch").agg(F.max("createdAt").alias("_newest"), F.count(F.lit(1)).alias("_n"))
+    posts = with_batch(topic_posts(spark, data_dir, ["timestamp"], ["createdAt"]), batch_seconds).select("batch", "createdAt")
+    counts = materialize(posts.groupBy("batch", "createdAt").agg(F.count(F.lit(1)).alias("_n")))
+    per_batch = counts.groupBy("batch").agg(F.max("createdAt").alias("_newest"))
     per_hour = F.floor(F.col("batch") * batch_seconds / 3600).cast("long")
     seen = running_max(per_batch, [], "batch", "_newest", "_seen", per_hour, include_current=False)
-    late = posts.groupBy("batch", "createdAt").agg(F.count(F.lit(1)).alias("_n")).join(
-        seen.select("batch", "_seen"), "batch")
+    late = counts.join(seen.select("batch", "_seen"), "batch")
     dropped = [F.sum(F.when(F.col("createdAt") < F.col("_seen") - s, F.col("_n")).otherwise(0)).alias(f"_d{s}")
                for s in LATENESS_CANDIDATES]
     totals = late.agg(F.sum("_n").alias("_all"), *dropped)

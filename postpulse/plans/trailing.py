@@ -40,7 +40,7 @@ def _as_of_col(as_of: int):
 
 def count_at_second(spark: SparkSession, data_dir: str, as_of: int = AS_OF, lag: int = LAG) -> DataFrame:
     """The dashboard's lagged point: posts of the second ``lag`` seconds before ``as_of`` (0 if none)."""
-    posts = topic_posts(spark, data_dir, [])
+    posts = topic_posts(spark, data_dir, [], ["createdAt"])
     n = posts.where(F.col("createdAt") == as_of - lag).agg(F.count(F.lit(1)).alias("count"))
     return n.select(_as_of_col(as_of), "count")
 
@@ -52,7 +52,7 @@ SELECT CAST({AS_OF} AS BIGINT) AS as_of, count(*) AS count FROM posts WHERE crea
 def trailing_total(spark: SparkSession, data_dir: str, as_of: int = AS_OF, span: int = SPAN,
                    lag: int = LAG) -> DataFrame:
     """Accepted posts in the padded trailing range ``as_of-span-lag .. as_of``."""
-    posts = topic_posts(spark, data_dir, [])
+    posts = topic_posts(spark, data_dir, [], ["createdAt"])
     total = trailing.trailing_total(posts, as_of, span, lag, "padded", time_col="createdAt", value_col=None)
     return total.select(_as_of_col(as_of), "total")
 
@@ -77,7 +77,7 @@ WHERE createdAt BETWEEN {AS_OF - SPAN - LAG} AND {AS_OF}""")
 def trailing_rate_exact(spark: SparkSession, data_dir: str, as_of: int = AS_OF, span: int = SPAN,
                         lag: int = LAG) -> DataFrame:
     """Average over exactly the ``span`` seconds ending at ``as_of-lag``, truncated and as a double."""
-    posts = topic_posts(spark, data_dir, [])
+    posts = topic_posts(spark, data_dir, [], ["createdAt"])
     total = trailing.trailing_total(posts, as_of, span, lag, "exact", time_col="createdAt", value_col=None)
     return total.select(_as_of_col(as_of), "total", trailing.rate("total", span).alias("avg"),
                         (F.col("total") / F.lit(float(span))).alias("rate"))
@@ -102,8 +102,14 @@ SELECT word, count(*) AS n FROM mentions WHERE createdAt BETWEEN {AS_OF - SPAN -
 
 def trailing_mentions_processing(spark: SparkSession, data_dir: str, as_of: int = AS_OF, span: int = SPAN,
                                  lag: int = LAG) -> DataFrame:
-    """Trailing mentions when posts are stamped with their micro-batch's processing second."""
-    m = with_batch(topic_mentions(spark, data_dir, ["timestamp"]))
+    """Trailing mentions when posts are stamped with their micro-batch's processing second.
+
+    The range is also put as append times, by which whole parts of the topic are skipped.
+    """
+    first, end = -(-(as_of - span - lag) // 5) * 5 - 5, as_of // 5 * 5
+    appended = (F.col("timestamp") >= F.timestamp_seconds(F.lit(first))) & (
+        F.col("timestamp") < F.timestamp_seconds(F.lit(end)))
+    m = with_batch(topic_mentions(spark, data_dir, ["timestamp"]).where(appended))
     stamped = m.withColumn("stamp", (F.col("batch") + 1) * 5)
     return trailing.trailing_by_key(stamped, as_of, ["word"], span, lag, "padded", time_col="stamp", value_col=None)
 
@@ -196,7 +202,8 @@ def recent_volume_points(spark: SparkSession, data_dir: str, as_of: int = AS_OF,
     """The chart's latest ``points`` seconds, ``as_of-lag-points+1 .. as_of-lag``, zero-filled."""
     hi = as_of - lag
     lo = hi - points + 1
-    counts = volume.count_per_second(topic_posts(spark, data_dir, []).where(F.col("createdAt").between(lo, hi)))
+    posts = topic_posts(spark, data_dir, [], ["createdAt"])
+    counts = volume.count_per_second(posts.where(F.col("createdAt").between(lo, hi)))
     return volume.fill_seconds(spark, counts, lo, hi)
 
 
@@ -272,7 +279,7 @@ def build_snapshots(spark: SparkSession, data_dir: str, span: int = SPAN, lag: i
     Volume and keyword counts per second come from one pass over the topic and are
     materialized once, since the snapshot reads them three times.
     """
-    posts = topic_posts(spark, data_dir, RECORD_KEY)
+    posts = topic_posts(spark, data_dir, RECORD_KEY, ["statusText", "createdAt"])
     both = materialize(volume_and_mentions(posts, counted_words(spark, data_dir), "createdAt", key_cols=RECORD_KEY))
     counts = both.where(F.col("word").isNull()).select("sec", "n")
     kw_counts = both.where(F.col("word").isNotNull())

@@ -8,14 +8,14 @@ micro-batches. Every job needs a ``checkpoint`` folder of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import feed as feed_ops
-from postpulse.operators.decode import decode_records, encode_posts
+from postpulse.operators.decode import POST_FIELDS, accepted_posts, decode_records, encode_posts
 from postpulse.operators.keywords import bounded_values, match_keywords, track_filter, volume_and_mentions
 from postpulse.operators.ordering import sequence_numbers
 from postpulse.operators.snapshots import snapshots_at
@@ -37,10 +37,8 @@ def event_time(posts: DataFrame) -> DataFrame:
     return posts.withColumn("ts", F.timestamp_seconds("createdAt"))
 
 
-def accepted(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    keep = list(keep or [])
-    decoded = decode_records(records, keep)
-    return decoded.where(F.col("reason").isNull()).drop("reason")
+def accepted(records: DataFrame, keep: list[str] | None = None, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
+    return accepted_posts(records, keep or [], fields)
 
 
 # --- one topic read, three tables -------------------------------------------------
@@ -165,7 +163,7 @@ def sliding_totals(records: DataFrame, table: str, checkpoint: str, span: int =
     (``as_of`` = last second of the window, ``total``, ``avg``). Without ``lateness``
     every post counts however late; with it, state older than the watermark is dropped.
     """
-    posts = event_time(accepted(records))
+    posts = event_time(accepted(records, fields=["createdAt"]))
     if lateness:
         posts = posts.withWatermark("ts", lateness)
     counts = posts.groupBy(F.window("ts", f"{span + lag + 1} seconds", f"{every} seconds")).agg(
@@ -183,7 +181,7 @@ def sliding_mentions(records: DataFrame, keywords: DataFrame, table: str, checkp
     """Keyword mentions per sliding event-time window, the keyword side of :func:`sliding_totals`:
     ``as_of, word, n`` for every window a mentioning post falls in.
     """
-    posts = event_time(accepted(records, RECORD_KEY)).select(*RECORD_KEY, "statusText", "createdAt", "ts")
+    posts = event_time(accepted(records, RECORD_KEY, ["statusText", "createdAt"]))
     if lateness:
         posts = posts.withWatermark("ts", lateness)
     mentions = match_keywords(posts, keywords, key_cols=RECORD_KEY)
@@ -198,7 +196,7 @@ def second_counts_with_lateness(records: DataFrame, table: str, checkpoint: str,
                                 trigger: dict | None = None, base_root: str | None = None,
                                 compact_every: int = 720) -> StreamingQuery:
     """Per-second counts corrected for posts up to ``lateness`` late; older posts may be dropped."""
-    posts = event_time(accepted(records)).withWatermark("ts", lateness)
+    posts = event_time(accepted(records, fields=["createdAt"])).withWatermark("ts", lateness)
     counts = posts.groupBy(F.window("ts", "1 second")).agg(F.count(F.lit(1)).alias("n"))
     out = counts.select(F.unix_seconds("window.start").alias("sec"), "n")
     sink = _versioned_sink(table, ["sec"], ["n"], base_root, compact_every)
@@ -212,7 +210,7 @@ def settled_counts(records: DataFrame, table: str, checkpoint: str, lag: str = "
     Append mode with a watermark of ``lag``: a second is final once the watermark
     passes it, and later posts for it are dropped.
     """
-    posts = event_time(accepted(records)).withWatermark("ts", lag)
+    posts = event_time(accepted(records, fields=["createdAt"])).withWatermark("ts", lag)
     counts = posts.groupBy(F.window("ts", "1 second")).agg(F.count(F.lit(1)).alias("n"))
     out = counts.select(F.unix_seconds("window.start").alias("sec"), "n")
     return _start(out.writeStream.outputMode("append").foreachBatch(_versioned_sink(table, ["sec"], ["n"])),
@@ -231,7 +229,7 @@ def approx_authors(records: DataFrame, keywords: DataFrame, table: str, checkpoi
     The estimate is a sketch per group in the state store. It counts up to 2 ** ``log_size``
     authors exactly; beyond, its standard error is 2 ** (-``log_size`` / 2).
     """
-    posts = accepted(records, RECORD_KEY).select(*RECORD_KEY, "userName", "statusText", "createdAt")
+    posts = accepted(records, RECORD_KEY, ["userName", "statusText", "createdAt"])
     mentions = match_keywords(posts, keywords, key_cols=RECORD_KEY)
     out = mentions.groupBy(F.col("createdAt").alias("sec"), "word").agg(
         F.count(F.lit(1)).alias("posts"), _distinct("userName", log_size).alias("authors"))
@@ -244,7 +242,7 @@ def approx_distinct_posts(records: DataFrame, table: str, checkpoint: str, log_s
                           compact_every: int = 720) -> StreamingQuery:
     """Per minute: exact accepted records and an estimate of distinct post ids (replays
     discounted), by a sketch as in :func:`approx_authors`."""
-    posts = accepted(records).withColumn("minute", F.col("createdAt") - F.pmod("createdAt", F.lit(60)))
+    posts = accepted(records, fields=["id", "createdAt"]).withColumn("minute", F.col("createdAt") - F.pmod("createdAt", F.lit(60)))
     out = posts.groupBy("minute").agg(
         F.count(F.lit(1)).alias("records"), _distinct("id", log_size).alias("posts"))
     sink = _versioned_sink(table, ["minute"], ["records", "posts"], base_root, compact_every)

@@ -43,3 +43,14 @@ def test_store_filters_reach_the_scan(spark, data_root):
 def test_topic_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(topic.count_per_second(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<value:string>" in plan
+    assert "statusText" not in plan
+
+
+def test_append_times_reach_the_topic_scan(spark, data_root):
+    plan = _plan(trailing.trailing_mentions_processing(spark, os.path.join(data_root, "sf0.001")))
+    assert "GreaterThanOrEqual(timestamp," in plan and "LessThan(timestamp," in plan
+
+
+def test_dashboard_messages_are_parsed_once(spark, data_root):
+    df = dashboard.unpack_snapshot_messages(spark, os.path.join(data_root, "sf0.001"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("parse_json") <= 1

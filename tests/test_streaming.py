@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,13 +128,31 @@ def test_sketches_within_bounds(spark, split_topic, tmp_path):
         assert abs(got[key][1] - authors) <= max(1, 0.1 * authors)
 
 
-def test_ingest_keys_and_records(spark, data_root, tmp_path):
-    src = os.path.join(data_root, "odd")
+def _ingest_tables(spark, folder):
     notices, records = f"n{uuid.uuid4().hex[:8]}", f"r{uuid.uuid4().hex[:8]}"
     feed_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.FEED
                             if f.name in feed_ops.NOTICE_COLUMNS)
-    tables.create_table(spark, notices, feed_schema, str(tmp_path / "n"))
-    tables.create_table(spark, records, "key STRING, value STRING", str(tmp_path / "r"))
+    tables.create_table(spark, notices, feed_schema, str(folder / "n"))
+    tables.create_table(spark, records, "key STRING, value STRING", str(folder / "r"))
+    return notices, records
+
+
+def test_ingest_keys_follow_arrival(spark, tmp_path):
+    notices, records = _ingest_tables(spark, tmp_path)
+    folder = str(tmp_path / "feed")
+    for order in ([3, 1, 2], [6, 4, 5]):  # made-up posts, named by the second they arrive in; a file each time
+        rows = [(i, "status", 1, "a", "a", "a comet", None, 1000 * i, None, None, datetime.fromtimestamp(i)) for i in order]
+        spark.createDataFrame(rows, schemas.FEED).coalesce(1).write.mode("append").parquet(folder)
+        feed = spark.readStream.schema(schemas.FEED).parquet(folder)
+        phrases = spark.createDataFrame([("comet",)], "word string")
+        _drain(jobs.ingest_feed(feed, phrases, notices, records, str(tmp_path / "c"), DRAIN))
+    got = spark.table(records).select("key", F.get_json_object("value", "$.id").alias("id")).collect()
+    assert sorted((int(r["key"]), int(r["id"])) for r in got) == [(i, i) for i in range(1, 7)]
+
+
+def test_ingest_keys_and_records(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "odd")
+    notices, records = _ingest_tables(spark, tmp_path)
     phrases = keyword_list(read_table(spark, src, "keyword_lists"), "track")
     read_table(spark, src, "feed").repartition(3).write.parquet(str(tmp_path / "feed"))
     feed = spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
@@ -189,10 +208,14 @@ def test_posts_beyond_the_watermark(spark, tmp_path, lateness, at_t):
 
 
 def test_settled_counts_wait_for_the_watermark(spark, tmp_path):
-    name = f"s{uuid.uuid4().hex[:8]}"
-    tables.create_table(spark, name, "sec BIGINT, n BIGINT", str(tmp_path / "t"))
-    _drain(jobs.settled_counts(_golden_stream(spark, tmp_path), name, str(tmp_path / "c"), trigger=DRAIN))
-    assert tables.appended(spark, name).count() == 0
+    from tests.golden import T
+
+    for lag, settled in (("10 seconds", []), ("2 seconds", [(T, 2), (T + 1, 1), (T + 4, 3)])):
+        folder = tmp_path / lag.split()[0]
+        name = f"s{uuid.uuid4().hex[:8]}"
+        tables.create_table(spark, name, "sec BIGINT, n BIGINT", str(folder / "t"))
+        _drain(jobs.settled_counts(_golden_stream(spark, folder), name, str(folder / "c"), lag, DRAIN))
+        assert _rows(tables.appended(spark, name).select("sec", "n")) == settled
 
 
 def test_backfill_replaces_its_seconds_only(spark, tmp_path):
@@ -291,11 +314,7 @@ def test_versioned_compaction_keeps_latest(spark, tmp_path):
 
 def test_ingest_then_count_end_to_end(spark, data_root, tmp_path):
     src = os.path.join(data_root, "odd")
-    feed_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.FEED
-                            if f.name in feed_ops.NOTICE_COLUMNS)
-    notices, records = f"n{uuid.uuid4().hex[:8]}", f"r{uuid.uuid4().hex[:8]}"
-    tables.create_table(spark, notices, feed_schema, str(tmp_path / "n"))
-    tables.create_table(spark, records, "key STRING, value STRING", str(tmp_path / "r"))
+    notices, records = _ingest_tables(spark, tmp_path)
     phrases = keyword_list(read_table(spark, src, "keyword_lists"), "track")
     read_table(spark, src, "feed").write.parquet(str(tmp_path / "feed"))
     feed = spark.readStream.schema(schemas.FEED).parquet(str(tmp_path / "feed"))
