@@ -243,8 +243,49 @@ def posts_mentioning(posts: DataFrame, keywords: DataFrame, text_col: str = "sta
 
 
 def text_tokens(c: str | Column) -> Column:
-    """Tokens of a text: maximal runs of Unicode letters, digits and underscore, lower-cased."""
-    return F.array_remove(F.split(F.lower(F.col(c) if isinstance(c, str) else c), TOKEN_SEPARATOR), "")
+    """Tokens of a text: maximal runs of Unicode letters, digits and underscore, lower-cased.
+
+    The dotted capital I becomes a plain i: its usual lower case ends in a combining dot,
+    which would cut the word in two.
+    """
+    text = F.translate(F.col(c) if isinstance(c, str) else c, "\u0130", "i")
+    return F.array_remove(F.split(F.lower(text), TOKEN_SEPARATOR), "")
+
+
+def term_counts(posts: DataFrame, keywords: DataFrame, key_cols: list[str] | None = None,
+                max_broadcast: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+    """``keyword, term, posts``: posts that mention the keyword and hold the term.
+
+    A null keyword stands for all posts and a null term for any text, so the rows also
+    give the posts of each term, of each keyword and in all. A post counts once in each.
+    """
+    everything = F.lit(None).cast("string")
+    words = bounded_values(keywords, "word", max_broadcast)
+    if words is not None:
+        lowered = lower_once(posts.select("statusText"), "statusText")
+        rows = lowered.select("statusText", F.explode(F.concat(
+            F.array(everything), mentioned_words("_text", words, lowered=True))).alias("keyword"))
+    else:
+        matched = match_keywords(posts, keywords, key_cols=key_cols, max_broadcast=max_broadcast)
+        rows = posts.select("statusText", everything.alias("keyword")).unionByName(
+            matched.select("statusText", F.col("word").alias("keyword")))
+    terms = F.coalesce(F.array_distinct(text_tokens("statusText")), F.array().cast("array<string>"))
+    return rows.select("keyword", F.explode(F.concat(F.array(everything), terms)).alias("term")).groupBy(
+        "keyword", "term").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def companion_words(counts: DataFrame) -> DataFrame:
+    """``keyword, term, posts, lift`` from :func:`term_counts`, which is read several times.
+
+    ``lift`` is the term's share of the posts mentioning the keyword, divided by its share
+    of all posts: above 1 the term is typical of the keyword.
+    """
+    whole = counts.where(F.col("keyword").isNull() & F.col("term").isNull()).first()
+    of_term = counts.where(F.col("keyword").isNull()).select("term", F.col("posts").alias("_having"))
+    of_keyword = counts.where(F.col("term").isNull()).select("keyword", F.col("posts").alias("_mentioning"))
+    pairs = counts.where(F.col("keyword").isNotNull() & F.col("term").isNotNull())
+    lift = (F.col("posts") / F.col("_mentioning")) / (F.col("_having") / F.lit(whole["posts"] if whole else 1))
+    return pairs.join(of_term, "term").join(of_keyword, "keyword").select("keyword", "term", "posts", lift.alias("lift"))
 
 
 def phrase_terms(phrases: DataFrame) -> DataFrame:

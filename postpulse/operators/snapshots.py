@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.columns import json_field_type, parse_json_value
 from postpulse.operators.keywords import bounded_broadcast
 from postpulse.operators.ordering import carry_last, carry_last_many
-from postpulse.operators.trailing import EVERY, LAG, SPAN, rate, spread_to_ticks
+from postpulse.operators.trailing import EVERY, LAG, SPAN, rate, spread_to_ticks, tick_sums
 
 #: Keys of a snapshot that are not keywords; a keyword with one of these names is refused.
 METRIC_KEYS = ("count", "avg")
@@ -256,3 +256,23 @@ def gap_report(messages: DataFrame) -> DataFrame:
     prev = carry_last(secs, ["channel"], "sec", "sec", "from_sec", block, include_current=False)
     return prev.where(F.col("sec") - F.col("from_sec") > 1).select(
         "channel", "from_sec", F.col("sec").alias("to_sec"), (F.col("sec") - F.col("from_sec") - 1).alias("missing"))
+
+
+def keyword_boards(volume: DataFrame, mentions: DataFrame, labels: DataFrame, span: int = SPAN, lag: int = LAG,
+                   every: int = EVERY) -> DataFrame:
+    """``as_of, word, n, rank, count, avg``: what the dashboard shows at each refresh.
+
+    ``volume`` (``sec, n``) and ``mentions`` (``sec, word, n``) are the count tables. Words
+    among ``labels`` (column ``word``) are ranked by their mentions in the trailing range,
+    ties by word; ``count`` is the volume ``lag`` seconds back and ``avg`` the trailing rate.
+    """
+    shown = tick_sums(mentions.join(labels, "word", "left_semi"), ["word"], span + lag, every)
+    totals = tick_sums(volume, reach=span + lag, every=every).select("as_of", rate("n", span).alias("avg"))
+    lagged = volume.select((F.col("sec") + lag).alias("as_of"), F.col("n").alias("_count"))
+    place = Window.partitionBy("as_of").orderBy(F.desc("n"), "word")
+    return (
+        shown.withColumn("rank", F.row_number().over(place))
+        .join(totals, "as_of")
+        .join(lagged, "as_of", "left")
+        .select("as_of", "word", "n", "rank", F.coalesce("_count", F.lit(0)).cast("long").alias("count"), "avg")
+    )

@@ -9,7 +9,9 @@ from postpulse.operators import feed as feed_ops
 from postpulse.operators.decode import encode_posts
 from postpulse.operators.keywords import keyword_words, normalize_keyword_lists, track_filter
 from postpulse.operators.ordering import sequence_numbers
+from postpulse.session import run_folder
 from postpulse.sources.tables import read_table
+from postpulse.sources.versioned import read_latest, write_version
 
 SAMPLE_PERCENT = 1
 
@@ -50,15 +52,19 @@ def track_filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_filter(rows, tracked_phrases(spark, data_dir), "text")
 
 
-TRACK_FILTER_POSTS_SQL = """
-WITH phrases AS (
+# DuckDB: the terms of each tracked phrase.
+TRACKED_PHRASES_CTE = """
+phrases AS (
   SELECT DISTINCT string_split(lower(regexp_replace(keyword, '^\\s+|\\s+$', '', 'g')), ' ') AS terms
   FROM keyword_lists WHERE list_name = 'track'
 ), clean AS (
   SELECT list_filter(terms, lambda t: t <> '') AS terms FROM phrases
-), s AS (
+)"""
+
+TRACK_FILTER_POSTS_SQL = f"""
+WITH {TRACKED_PHRASES_CTE}, s AS (
   SELECT status_id, text,
-         list_filter(regexp_split_to_array(lower(text), '[^\\p{L}\\p{N}_]+'), lambda t: t <> '') AS tokens
+         list_filter(regexp_split_to_array(lower(text), '[^\\p{{L}}\\p{{N}}_]+'), lambda t: t <> '') AS tokens
   FROM feed WHERE kind = 'status'
 )
 SELECT status_id, text FROM s
@@ -166,3 +172,19 @@ WITH d AS (SELECT status_id, count(*) AS notices, min(created_at_ms) AS first_de
 s AS (SELECT status_id, count(*) AS deliveries FROM feed WHERE kind = 'status' GROUP BY status_id)
 SELECT d.status_id, d.notices, d.first_deleted_ms, coalesce(s.deliveries, 0) AS deliveries, s.deliveries IS NOT NULL AS seen
 FROM d LEFT JOIN s USING (status_id)"""
+
+
+def archive_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The research archive of the feed: posts without repeated deliveries and deleted ones.
+
+    It is written as one new version of a table; archiving the same feed again gives the
+    same rows.
+    """
+    root = run_folder(spark, "feed_archive")
+    write_version(feed_ops.archived_posts(_feed(spark, data_dir)), root)
+    return read_latest(spark, root)
+
+
+ARCHIVE_FEED_POSTS_SQL = """
+SELECT DISTINCT status_id, user_id, user_name, screen_name, text, lang, created_at_ms, received_at FROM feed f
+WHERE kind = 'status' AND NOT EXISTS (SELECT 1 FROM feed d WHERE d.kind = 'delete' AND d.status_id = f.status_id)"""

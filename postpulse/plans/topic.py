@@ -380,3 +380,25 @@ SELECT CAST(c.lateness_s AS BIGINT) AS lateness_s,
          (SELECT count(*) FROM posts p JOIN seen s USING (batch) WHERE p.createdAt < s.seen - c.lateness_s)
          / CAST((SELECT records FROM total) AS DOUBLE) END AS share
 FROM cand c""")
+
+
+def keyword_companion_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words people use in posts that mention a keyword, and how typical of it they are."""
+    posts = topic_posts(spark, data_dir, RECORD_KEY, ["statusText"])
+    counts = kw_ops.term_counts(posts, counted_words(spark, data_dir), RECORD_KEY)
+    return kw_ops.companion_words(materialize(counts))
+
+
+KEYWORD_COMPANION_WORDS_SQL = with_ctes(ACCEPTED_POSTS_CTE, COUNTED_KEYWORDS_CTE, body="""
+, by_term AS (
+  SELECT term, count(*) AS n FROM (
+    SELECT unnest(list_distinct(regexp_split_to_array(lower(statusText), '[^\\p{L}\\p{N}_]+'))) AS term FROM posts)
+  GROUP BY term),
+by_keyword AS (SELECT word, count(*) AS n FROM mentions GROUP BY word),
+pairs AS (
+  SELECT word, term, count(*) AS n FROM (
+    SELECT word, unnest(list_distinct(regexp_split_to_array(lower(statusText), '[^\\p{L}\\p{N}_]+'))) AS term
+    FROM mentions)
+  GROUP BY word, term)
+SELECT p.word AS keyword, p.term, p.n AS posts, (p.n / k.n) / (t.n / (SELECT count(*) FROM posts)) AS lift
+FROM pairs p JOIN by_term t USING (term) JOIN by_keyword k USING (word) WHERE p.term <> ''""")

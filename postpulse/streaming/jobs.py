@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import feed as feed_ops
-from postpulse.operators.decode import POST_FIELDS, accepted_posts, decode_records, encode_posts
+from postpulse.operators.decode import (
+    BATCH_SECONDS, POST_FIELDS, accepted_posts, batch_of, decode_records, encode_posts)
 from postpulse.operators.keywords import bounded_values, match_keywords, track_filter, volume_and_mentions
 from postpulse.operators.ordering import sequence_numbers
 from postpulse.operators.snapshots import snapshots_at
@@ -73,14 +74,18 @@ def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str],
     batches) the deltas are folded into a new base version and partitions folded a
     compaction earlier are unregistered, so the tables do not grow by a partition
     per batch for ever. With ``clock="processing"`` keyword rows are stamped with
-    the second the batch runs instead of the posts' event second.
+    the second the batch runs instead of the posts' event second. ``clock="append"``
+    stamps them with the end of the five seconds in which the topic received the
+    record: what a live run on time would have used, however late and in whatever
+    batches the topic is read.
     """
-    if clock not in ("event", "processing"):
-        raise ValueError("clock must be 'event' or 'processing'")
+    if clock not in ("event", "processing", "append"):
+        raise ValueError("clock must be 'event', 'processing' or 'append'")
     words = bounded_values(keywords, "word")  # fetched once; None means match by joins
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch, ["topic", "partition", "offset", "value"]).persist()
+        appended = ["timestamp"] if clock == "append" else []
+        decoded = decode_records(batch, [*RECORD_KEY, "value", *appended]).persist()
         try:
             if decoded.isEmpty():
                 return
@@ -93,9 +98,9 @@ def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str],
             else:
                 both = None
                 volume = posts.groupBy(F.col("createdAt").alias("sec")).agg(F.count(F.lit(1)).alias("n"))
-                mentions = match_keywords(posts.select(*RECORD_KEY, "statusText", "createdAt"), keywords,
+                mentions = match_keywords(posts.select(*RECORD_KEY, "statusText", *appended), keywords,
                                           key_cols=RECORD_KEY, words=words)
-                stamp = F.unix_seconds(F.current_timestamp())
+                stamp = (batch_of("timestamp") + 1) * BATCH_SECONDS if appended else F.unix_seconds(F.current_timestamp())
                 kw = mentions.groupBy(stamp.alias("sec"), "word").agg(F.count(F.lit(1)).alias("n"))
             tables.write_batch(volume, names["second_counts"], batch_id)
             tables.write_batch(kw, names["keyword_counts"], batch_id)

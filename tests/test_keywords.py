@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.decode import accepted_posts
 from postpulse.operators.keywords import (
+    companion_words,
     keyword_list,
     match_keywords,
     normalize_keyword_lists,
     posts_mentioning,
+    term_counts,
     track_filter,
 )
 from postpulse.operators.volume import count_per_second
@@ -110,3 +112,15 @@ def test_track_filter_takes_lists_of_any_length(spark, extra):
     phrases = ["comet", "race space", *[f"zz{i} qq" for i in range(extra)]]  # made-up phrases that match nothing
     listed = spark.createDataFrame([(p,) for p in phrases], "word string")
     assert sorted(r["id"] for r in track_filter(statuses, listed).collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("max_broadcast", [10, 2])
+def test_companion_words_count_posts_and_lift(spark, max_broadcast):
+    posts = accepted_posts(records_df(spark), KEY)
+    keywords = keyword_list(keyword_lists_df(spark, ["snow", "trump", "Snow ", "comet"]), "count")
+    counts = term_counts(posts, keywords, KEY, max_broadcast).cache()
+    found = {(r.keyword, r.term): (r.posts, round(r.lift, 9)) for r in companion_words(counts).collect()}
+    assert found == {
+        ("snow", "snow"): (2, 3.0), ("snow", "snowfall"): (1, 3.0), ("snow", "tonight"): (1, 3.0),
+        ("snow", "late"): (1, 3.0), ("trump", "trump"): (1, 4.5), ("trump", "buys"): (1, 4.5),
+        ("trump", "bitcoin"): (1, 2.25), ("trump", "trumpet"): (1, 4.5), ("trump", "solo"): (1, 4.5)}

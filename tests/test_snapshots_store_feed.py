@@ -183,3 +183,29 @@ def test_published_snapshots_unpack_to_their_mentions(spark):
     for r in snaps.orderBy("as_of").collect():
         last_avg = r["avg"] if r["avg"] is not None else last_avg
         assert state[r["as_of"]] == last_avg
+
+
+def test_keyword_boards_rank_displayed_words(spark):
+    volume = spark.createDataFrame([(T, 180), (T + 1, 60), (T + 4, 180), (T + 7, 120)], "sec bigint, n bigint")
+    mentions = spark.createDataFrame(
+        [(T, "trump", 9), (T, "snow", 2), (T + 1, "snow", 1), (T, "bitcoin", 1), (T + 4, "bitcoin", 2)],
+        "sec bigint, word string, n bigint")
+    labels = spark.createDataFrame([("snow",), ("snow",), ("bitcoin",), ("comet",)], "word string")
+    boards = snapshots.keyword_boards(volume, mentions, labels).collect()
+    at = {s: sorted((r["rank"], r["word"], r["n"], r["count"], r["avg"]) for r in boards if r["as_of"] == T + s)
+          for s in (0, 10, 70, 75)}
+    assert at == {0: [(1, "snow", 2, 0, 3), (2, "bitcoin", 1, 0, 3)],
+                  10: [(1, "bitcoin", 3, 180, 9), (2, "snow", 3, 180, 9)],
+                  70: [(1, "bitcoin", 3, 0, 9), (2, "snow", 3, 0, 9)], 75: []}
+
+
+def test_archive_drops_copies_and_deleted_posts(spark):
+    def row(status_id, kind, text):  # texts are made up for the test
+        return (status_id, kind, 7, "ann", "ann", text, "en", 5000, None, None, utc(T))
+    feed = spark.createDataFrame(
+        [row(2, "delete", None), row(1, "status", "a"), row(1, "status", "a"), row(1, "status", "b"),
+         row(2, "status", "gone"), row(3, "status", "gone"), row(3, "delete", None), row(9, "delete", None),
+         row(None, "delete", None), row(None, "status", "c"), row(None, "status", "c")], schemas.FEED)
+    kept = feed_ops.archived_posts(feed)
+    assert kept.columns == feed_ops.ARCHIVE_COLUMNS
+    assert sorted((r["status_id"] or 0, r["text"]) for r in kept.collect()) == [(0, "c"), (1, "a"), (1, "b")]

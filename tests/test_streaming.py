@@ -359,3 +359,11 @@ def test_serving_reads_count_tables_afresh(spark, tmp_path):
     serve()
     got = {r["as_of"]: r["count"] for r in tables.latest(spark, snaps, ["as_of"], ["count"]).collect()}
     assert got == {T + 10: 2, T + 11: 5}
+
+
+def test_append_clock_gives_the_same_counts_in_any_batches(spark, split_topic, tmp_path):
+    src, out, _ = split_topic
+    keywords = keyword_list(read_table(spark, src, "keyword_lists"), "count")
+    names = jobs.create_counting_tables(spark, str(tmp_path / "tables"), f"t{uuid.uuid4().hex[:8]}")
+    _drain(jobs.count_topic(_stream(spark, f"{out}/all"), keywords, names, str(tmp_path / "checkpoint"), DRAIN, "append"))
+    assert _rows(jobs.counting_view(spark, names, "keyword_counts")) == _rows(topic.reference_keyword_table(spark, src))
