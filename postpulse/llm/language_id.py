@@ -207,8 +207,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that have no letter or no clear language; all columns stay."""
+    """``docs`` without the texts that have no letter or no clear language; all columns stay.
+
+    If no row outside the held-out ones names a language, none can be told from another,
+    and every text with a letter stays.
+    """
     name = fresh_name(docs, "language")
-    found = detect_language(docs, train_language_model(docs, ~held_out()))
-    return docs.withColumn(name, found).where(
-        (F.col(f"{name}.lang") != UNKNOWN) & (F.col(f"{name}.score") >= LEAST_SCORE)).drop(name)
+    model = train_language_model(docs, ~held_out())
+    clear = F.col(f"{name}.score") >= LEAST_SCORE
+    if model.languages != [UNKNOWN]:
+        clear &= F.col(f"{name}.lang") != UNKNOWN
+    return docs.withColumn(name, detect_language(docs, model)).where(clear).drop(name)

@@ -125,3 +125,12 @@ def test_text_without_letters_has_no_language(spark, text):
     model = language_id.LanguageModel(["de", "en"])
     assert tuple(docs.select(language_id.detect_language(docs, model)).first()[0]) == ("und", 0.0)
     assert language_id.train_language_model(docs.limit(0), F.lit(True)).languages == ["und"]
+
+
+@pytest.mark.parametrize("labelled", [[], [5]])  # document 5 is held out
+def test_texts_with_letters_stay_where_no_language_can_be_learned(spark, labelled):
+    texts = ["some words", None, "ein Satz", "12 34 !?", "", "é"]
+    rows = [(i, x, "en" if i in labelled else None) for i, x in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, lang string")
+    assert [r.doc_id for r in docs.where(language_id.held_out()).collect()] == [5]
+    assert sorted(r.doc_id for r in language_id.keep_known_languages(docs).collect()) == [0, 2, 5]
