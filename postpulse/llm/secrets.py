@@ -23,6 +23,8 @@ SIGNS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 #: Documents and distinct words that the models are trained on, and the log-likelihood
 #: ratio for each pair of neighbours from which a string is called random.
 TRAINING_DOCUMENTS, TRAINING_WORDS, LEAST_RATIO = 2_000, 5_000, 0.5
+#: Neighbours in the stretches that are judged on their own: those of 20 signs.
+STRETCH = 19
 
 _SPANS = "array<struct<start:int,kind:string,stop:int,value:string>>"
 
@@ -100,22 +102,42 @@ def train_ratios(strings: DataFrame) -> list[float]:
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
-    """Mean log-likelihood ratio over the neighbouring signs of ``value``."""
-    n = F.length(value)
+    """Mean log-likelihood ratio over the neighbouring signs of ``value``, or of its most
+    random stretch of 20 signs if that is higher, as for a key at the end of a path.
+
+    In stretches two neighbouring digits count nothing: dates and numbers stand in ordinary
+    paths too.
+    """
+    n, size = F.length(value), len(SIGNS)
+    digits = [SIGNS.index(x) for x in "0123456789"]
+    apart = [0.0 if i // size in digits and i % size in digits else x for i, x in enumerate(ratios)]
     places = F.transform(F.sequence(F.lit(1), n), lambda i: F.position(F.substr(value, i, F.lit(1)), F.lit(SIGNS)))
-    steps = F.zip_with(F.slice(places, F.lit(1), n - 1), F.slice(places, F.lit(2), n - 1),
-                       lambda a, b: F.element_at(F.lit(ratios), (a - 1) * len(SIGNS) + b))
-    return F.aggregate(steps, F.lit(0.0), lambda total, x: total + x) / (n - 1)
+    pairs = F.transform(F.array(places), lambda x: F.zip_with(
+        F.slice(x, F.lit(1), n - 1), F.slice(x, F.lit(2), n - 1), lambda a, b: (a - 1) * size + b))[0]
+
+    def total(steps: Column) -> Column:
+        return F.aggregate(steps, F.lit(0.0), lambda held, x: held + x)
+
+    def best(steps: Column) -> Column:
+        """The highest sum of a stretch: each next one gains a step and loses one."""
+        first = total(F.slice(steps, F.lit(1), F.lit(STRETCH)))
+        moves = F.zip_with(F.slice(steps, F.lit(STRETCH + 1), n), F.slice(steps, F.lit(1), F.greatest(F.lit(0), n - 1 - STRETCH)),
+                           lambda new, old: new - old)
+        return F.aggregate(moves, F.struct(first.alias("now"), first.alias("best")), lambda held, x: F.struct(
+            (held["now"] + x).alias("now"), F.greatest(held["best"], held["now"] + x).alias("best")), lambda held: held["best"])
+
+    return F.transform(F.array(pairs), lambda held: F.greatest(
+        total(F.transform(held, lambda i: F.element_at(F.lit(ratios), i))) / (n - 1),
+        F.transform(F.array(F.transform(held, lambda i: F.element_at(F.lit(apart), i))), best)[0] / STRETCH))[0]
 
 
 def random_spans(text: Column, ratios: list[float], taken: Column) -> Column:
-    """Array of spans of random strings that overlap none of ``taken``. Only strings with
-    letters and digits are judged: others are words or numbers."""
+    """Array of spans of random strings that overlap none of ``taken``. Strings without a
+    letter are not judged: they are numbers or lines."""
     def accept(x: Column) -> Column:
         value = x["value"]
         free = ~F.exists(taken, lambda y: (y["start"] < x["stop"]) & (x["start"] < y["stop"]))
-        return F.when(free & F.rlike(value, F.lit("[0-9]")) & F.rlike(value, F.lit("[A-Za-z]")),
-                      randomness(value, ratios) >= LEAST_RATIO).otherwise(False)
+        return F.when(free & F.rlike(value, F.lit("[A-Za-z]")), randomness(value, ratios) >= LEAST_RATIO).otherwise(False)
 
     return F.filter(_matches(text, "random", STRING), accept)
 

@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import string
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -111,6 +113,25 @@ def test_character_models_tell_random_strings_from_names(spark, data_root):
     assert [r.spans for r in rows] == ["random:4:27", "", "", ""]
 
 
+def test_random_letters_and_keys_behind_paths_are_found(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    ratios = secrets.train_ratios(secrets.labelled_strings(docs))
+    draw = random.Random(5)  # made-up keys and names
+    signs = string.ascii_letters + string.digits
+    words = [r.word for r in docs.select(F.explode(F.regexp_extract_all("text", F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
+             .distinct().orderBy("word").limit(2000).collect()]
+    rows = []
+    for _ in range(300):
+        key, path = "".join(draw.choices(signs, k=20)), "/".join(draw.choices(words, k=4))
+        rows += [("letters", "".join(draw.choices(string.ascii_letters, k=20))), ("key", key), ("path", f"{path}/{key}"),
+                 ("name", "_".join(draw.choices(words, k=6))), ("name", f"{path}/archive/2024-01-15/20240115123456789012")]
+    found = Counter()
+    texts = spark.createDataFrame([(i, x) for i, (_, x) in enumerate(rows)], DOCS)
+    for row in secrets.find_secrets(texts, ratios).collect():
+        found[rows[row.doc_id][0]] += row.spans.startswith("random:0:")
+    assert min(found["letters"], found["key"], found["path"]) >= 294 and found["name"] == 0, found
+
+
 def test_language_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
