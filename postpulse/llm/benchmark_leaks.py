@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import fresh_name, read, slices
+from postpulse.llm.common import fresh_name, read, slices, stored
 from postpulse.llm.words import hash_words, mix
 
 #: Words in a shingle, and the least similarity of a window and an item.
@@ -38,25 +38,27 @@ def _blocks(prints: np.ndarray) -> np.ndarray:
 class BenchmarkIndex:
     """Shingles, weights and fingerprints of benchmark items, grouped by length in words.
 
-    A shingle weighs one divided by the number of items that hold it, so that phrases
-    common to many items prove little; shingles of no item weigh one.
+    A shingle weighs one divided by the number of different items that hold it, so that
+    phrases common to many items prove little. ``shared`` and ``holders`` tell that number
+    for the shingles that more than one item of the whole benchmark holds.
     """
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], shared: np.ndarray, holders: np.ndarray):
         found = hash_words(pa.array(texts, pa.string()), fold_case=True)
         hashes, _ = found.shingles(WORDS)
         spans = list(zip(ids, found.first[:-1].tolist(), np.diff(found.first).tolist()))
         items = [(i, hashes[start : start + n - WORDS + 1], n) for i, start, n in spans if n >= WORDS]
-        held = np.concatenate([np.unique(x) for _, x, _ in items] or [np.zeros(0, np.uint64)])
-        self.known, counts = np.unique(held, return_counts=True)
-        self.weight = np.append(1 / counts, 1).astype(np.float32)
+        self.known = np.unique(np.concatenate([x for _, x, _ in items] or [np.zeros(0, np.uint64)]))
+        self.weight = np.ones(len(self.known) + 1, np.float32)
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
+        at = self.places(shared)
+        self.weight[at[at < len(self.known)]] = 1 / holders[at < len(self.known)]
         self.lengths: dict[int, tuple[list[int], np.ndarray, np.ndarray, np.ndarray]] = {}
         for n in sorted({n for *_, n in items}):
             own = [(i, x) for i, x, m in items if m == n]
             rows = np.stack([x for _, x in own])
-            prints = _fingerprints(rows, self.weights(rows))
+            prints = self._prints(rows)
             self.lengths[n] = [i for i, _ in own], rows, prints, _blocks(prints)
 
     def places(self, shingles: np.ndarray) -> np.ndarray:
@@ -68,8 +70,16 @@ class BenchmarkIndex:
         out[maybe] = np.where(self.known[at] == shingles[maybe], at, len(self.known))
         return out
 
-    def weights(self, shingles: np.ndarray) -> np.ndarray:
-        return self.weight[self.places(shingles)]
+    def _prints(self, rows: np.ndarray) -> np.ndarray:
+        """Fingerprints of rows of shingles, unknown ones with the mean weight of the others.
+
+        Roots of the weights go in, so that similar rows have near fingerprints however
+        uneven the weights are.
+        """
+        at = self.places(rows)
+        known, weights = at < len(self.known), self.weight[at]
+        mean = (weights * known).sum(axis=1) / np.maximum(1, known.sum(axis=1), dtype=np.float32)
+        return _fingerprints(rows, np.sqrt(np.where(known, weights, mean[:, None]), dtype=np.float32))
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, float]]:
         """Yield (text, item, first word, similarity) for each item that a window matches;
@@ -90,10 +100,11 @@ class BenchmarkIndex:
             if len(hashes) < n:
                 continue
             # A window needs this many shingles of any items; with fewer none is similar.
-            starts = np.flatnonzero(sums[size : len(hashes) - WORDS + 2] - sums[: len(hashes) - n + 1] >= SIMILARITY * size)
+            least = (2 - 1 / SIMILARITY) * size - 1e-6
+            starts = np.flatnonzero(sums[size : len(hashes) - WORDS + 2] - sums[: len(hashes) - n + 1] >= least)
             for part in np.array_split(starts, -(-len(starts) // 1000)) if len(starts) else ():
                 windows = hashes[part[:, None] + np.arange(size)]
-                own = _fingerprints(windows, self.weights(windows))
+                own = self._prints(windows)
                 window, item = np.nonzero((_blocks(own)[:, None] == blocks).any(axis=2))
                 near = (own[window] != prints[item]).sum(axis=1) <= RADIUS
                 for w, i in zip(window[near].tolist(), item[near].tolist()):
@@ -102,28 +113,63 @@ class BenchmarkIndex:
                         best[ids[i]] = int(part[w]), alike
         return best
 
-    def _similarity(self, a: np.ndarray, b: np.ndarray) -> float:
+    def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
         """Weight of the common shingles, repeated ones as often as both have them, by the
-        weight of all."""
-        names, at = np.unique(np.concatenate((a, b)), return_inverse=True)
-        x, y = (np.bincount(part, minlength=len(names)) for part in (at[: len(a)], at[len(a) :]))
-        weights = self.weights(names)
-        return float((weights * np.minimum(x, y)).sum() / (weights * np.maximum(x, y)).sum())
+        weight of all. Those that the item lacks weigh as much as its own do on average, so
+        that it does not matter how often the rest of the benchmark repeats the item."""
+        names, at = np.unique(np.concatenate((window, item)), return_inverse=True)
+        x, y = (np.bincount(part, minlength=len(names)) for part in (at[: len(window)], at[len(window) :]))
+        weights = self.weight[self.places(names)].astype(float)
+        whole, common = (weights * y).sum(), np.minimum(x, y)
+        return float((weights * common).sum() / (whole + whole / len(item) * (len(window) - common.sum())))
+
+
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's distinct shingles beside a hash of all its words."""
+    for part in slices(batches, 0):
+        found = hash_words(part.column(0), fold_case=True)
+        hashes, whole = found.shingles(WORDS)
+        spans = list(zip(found.first[:-1].tolist(), found.first[1:].tolist()))
+        own = [np.unique(hashes[start:stop][whole[start:stop]]) for start, stop in spans]
+        items = np.repeat(np.array([found.sequence(*span) for span in spans], np.uint64), [len(x) for x in own])
+        yield pa.record_batch([pa.array(items.view(np.int64)), pa.array(np.concatenate(own).view(np.int64))],
+                              ["item", "shingle"])
+
+
+def _shared_shingles(benchmark: DataFrame, text_column: str) -> DataFrame:
+    """Shingles that several different items hold, and how many do: shingle, n. Items are
+    the same if their words are."""
+    return stored(benchmark.select(text_column).mapInArrow(_item_shingles, "item long, shingle long").distinct()
+                  .groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "benchmark-leaks")
+
+
+def _index(ids: list[int], texts: list[str], shared: DataFrame) -> BenchmarkIndex:
+    """Index of some items, with the shared shingles that are among theirs."""
+    hashes, whole = hash_words(pa.array(texts, pa.string()), fold_case=True).shingles(WORDS)
+    held = shared.sparkSession.sparkContext.broadcast(np.unique(hashes[whole]).view(np.int64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(np.isin(batch.column(0).to_numpy(), held.value)))
+
+    own = shared.mapInArrow(run, "shingle long, n long").toArrow()
+    return BenchmarkIndex(ids, texts, own.column("shingle").to_numpy().view(np.uint64), own.column("n").to_numpy())
 
 
 def _indexes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[BenchmarkIndex]:
     """Indexes of ITEMS_AT_ONCE items each, fetched one after another."""
     rows = (benchmark.select(F.col(id_column).cast("long"), text_column)
             .where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).toLocalIterator())
+    shared = _shared_shingles(benchmark, text_column)
     ids, texts = [], []
     for item, text in rows:
         ids.append(item)
         texts.append(text)
         if len(ids) == ITEMS_AT_ONCE:
-            yield BenchmarkIndex(ids, texts)
+            yield _index(ids, texts, shared)
             ids, texts = [], []
     if ids:
-        yield BenchmarkIndex(ids, texts)
+        yield _index(ids, texts, shared)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -135,7 +181,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     weighted five-word shingles with the item, and tells the first word (from 0) of the
     most similar one. Documents without such a window have no row.
 
-    Null or empty texts match nothing, nor do items of under five words. Rows that repeat
+    A shingle weighs less the more different items of the benchmark hold it; repeated items
+    count once. Null or empty texts match nothing, nor do items of under five words. Rows that repeat
     give repeated results; items that repeat count once for each id. Other columns are
     ignored; empty tables give no rows.
 

@@ -10,6 +10,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
+from postpulse.llm import benchmark_leaks as leaks
 from postpulse.llm import near_duplicates, repeated_passages, top_products
 from postpulse.llm.benchmark_leaks import benchmark_leaks, drop_leaks
 from postpulse.llm.components import connected_components
@@ -136,6 +137,22 @@ def test_benchmark_items_are_found_and_dropped(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_repeated_items_and_parts_of_the_benchmark_leave_similarities_alone(spark, monkeypatch):
+    words = [f"word{i}" for i in range(59)]
+    item, near = " ".join(words), " ".join([*words[:30], "other", *words[31:]])
+    docs = spark.createDataFrame([(1, f"before {near} after")], DOCS)
+    sibling = " ".join([*words[:54], *"a b c d e".split()])  # shares most of its words
+    for others in ([], [item.upper()] * 9, [sibling]):
+        benchmark = spark.createDataFrame(list(enumerate([item, *others])), "item_id long, text string")
+        found = []
+        for size in (50_000, 1):
+            monkeypatch.setattr(leaks, "ITEMS_AT_ONCE", size)
+            found.append({r.item_id: r.similarity for r in benchmark_leaks(docs, benchmark).collect()})
+        assert found[0] == found[1] and found[0][0] >= 0.8
+        if sibling not in others:
+            assert set(found[0]) == set(range(len(others) + 1)) and set(found[0].values()) == {50 / 60}
+
+
 def test_documents_of_flat_tokens_across_blocks(spark):
     draw = random.Random(6)
     blocks, want = [], []
