@@ -48,6 +48,11 @@ class BenchmarkIndex:
         hashes, _ = found.shingles(WORDS)
         spans = list(zip(ids, found.first[:-1].tolist(), np.diff(found.first).tolist()))
         items = [(i, hashes[start : start + n - WORDS + 1], n) for i, start, n in spans if n >= WORDS]
+        #: Ids of items with too few words for a shingle, by length and hash of all words.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, start, n in spans:
+            if 0 < n < WORDS:
+                self.short.setdefault(n, {}).setdefault(int(found.sequence(start, start + n)), []).append(i)
         self.known = np.unique(np.concatenate([x for _, x, _ in items] or [np.zeros(0, np.uint64)]))
         self.weight = np.ones(len(self.known) + 1, np.float32)
         self.maybe = np.zeros(1 << 20, bool)
@@ -91,17 +96,24 @@ class BenchmarkIndex:
             start, stop = found.first[text], found.first[text + 1]
             for item, (first, alike) in self._matches(hashes[start:stop], hits[start:stop]).items():
                 yield text, item, first, alike
+        for n, items in self.short.items():
+            hashes, whole = found.shingles(n)
+            at = np.flatnonzero(np.isin(hashes, np.array(list(items), np.uint64)) & whole)
+            texts_at = np.searchsorted(found.first, at, "right") - 1
+            _, firsts = np.unique(np.stack((texts_at.astype(np.uint64), hashes[at])), axis=1, return_index=True)
+            for i in firsts.tolist():
+                for item in items[int(hashes[at[i]])]:
+                    yield int(texts_at[i]), item, int(at[i] - found.first[texts_at[i]]), 1.0
 
     def _matches(self, hashes: np.ndarray, hits: np.ndarray) -> dict[int, tuple[int, float]]:
         best: dict[int, tuple[int, float]] = {}
         sums = np.concatenate(([0], np.cumsum(hits)))
         for n, (ids, rows, prints, blocks) in self.lengths.items():
-            size = n - WORDS + 1
-            if len(hashes) < n:
-                continue
+            size = min(n, len(hashes)) - WORDS + 1  # a shorter text is one window
             # A window needs this many shingles of any items; with fewer none is similar.
-            least = (2 - 1 / SIMILARITY) * size - 1e-6
-            starts = np.flatnonzero(sums[size : len(hashes) - WORDS + 2] - sums[: len(hashes) - n + 1] >= least)
+            least = size - (1 / SIMILARITY - 1) * (n - WORDS + 1) - 1e-6
+            ends = sums[size : len(hashes) - WORDS + 2]
+            starts = np.flatnonzero(ends - sums[: len(ends)] >= least)
             for part in np.array_split(starts, -(-len(starts) // 1000)) if len(starts) else ():
                 windows = hashes[part[:, None] + np.arange(size)]
                 own = self._prints(windows)
@@ -177,14 +189,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     """Benchmark items inside documents: doc_id, item_id, first_word, similarity.
 
     For each item, windows of as many words are compared with it, wherever they lie in a
-    document; A-Z count as a-z. A row means that some window shares at least 80% of its
+    document, or the whole document if it is shorter; A-Z count as a-z. A row means that some window shares at least 80% of its
     weighted five-word shingles with the item, and tells the first word (from 0) of the
     most similar one. Documents without such a window have no row.
 
-    A shingle weighs less the more different items of the benchmark hold it; repeated items
-    count once. Null or empty texts match nothing, nor do items of under five words. Rows that repeat
-    give repeated results; items that repeat count once for each id. Other columns are
-    ignored; empty tables give no rows.
+    A shingle weighs less the more different items of the benchmark hold it. Items of under
+    five words are one shingle as a whole, and match wherever all their words stand in a
+    row. Null or empty texts match nothing. Rows that repeat give repeated results; items
+    that repeat give a result for each id. Other columns are ignored; empty tables give no
+    rows.
 
     Windows with too few shingles of any item to be similar to one are passed over. The
     others get a SimHash fingerprint; items with one equal block of bits are candidates,

@@ -153,6 +153,17 @@ def test_repeated_items_and_parts_of_the_benchmark_leave_similarities_alone(spar
             assert set(found[0]) == set(range(len(others) + 1)) and set(found[0].values()) == {50 / 60}
 
 
+def test_documents_shorter_than_an_item_and_items_of_few_words(spark):
+    words = [f"word{i}" for i in range(59)]
+    rows = [(1, " ".join(words[:58])), (2, " ".join(words[:40])), (3, "so Two words, two words"), (4, "two words"), (5, "two"),
+            (6, "two  Words end")]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    benchmark = spark.createDataFrame([(7, " ".join(words)), (8, "two words"), (9, "Two Words")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.first_word, round(r.similarity, 2)) for r in benchmark_leaks(docs, benchmark).collect())
+    assert found == [(1, 7, 0, 0.98), *((i, item, first, 1.0) for i, first in ((3, 3), (4, 0), (6, 0)) for item in (8, 9))]
+    assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == [2, 5]
+
+
 def test_documents_of_flat_tokens_across_blocks(spark):
     draw = random.Random(6)
     blocks, want = [], []
