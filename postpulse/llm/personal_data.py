@@ -95,7 +95,9 @@ def _votes(text: str, span: Span, base: bool) -> tuple[tuple[int, ...], tuple[in
 def _candidates(text: str, base: list[Span]) -> list[Span]:
     """Possible further spans that overlap none of ``base``."""
     found = [Span("number", *m.span()) for m in _NUMBER.finditer(text)]
-    found += [Span("address", *m.span()) for m in _ADDRESS.finditer(text)] if " at " in text or "at)" in text or "at]" in text else []
+    small = text.lower()
+    if " at " in small or "at)" in small or "at]" in small:
+        found += [Span("address", *m.span()) for m in _ADDRESS.finditer(text)]
     return [x for x in found if not any(x.start < b.end and b.start < x.end for b in base)]
 
 

@@ -83,6 +83,13 @@ def test_classifier_adds_numbers_by_what_stands_around_them(spark):
     assert (masked.text, masked.n_chars) == ("mail <email>", 12)
 
 
+@pytest.mark.parametrize("address", ["max.weber [AT] firma [DOT] de", "max.weber AT firma DOT de", "max.weber(At)firma(Dot)de"])
+def test_spelled_out_addresses_in_capitals_are_masked(address):
+    text = f"Schreiben Sie an {address}."  # a made-up address
+    base, added = personal_data.find_spans(text, personal_data.SpanClassifier({}))
+    assert personal_data.mask(text, base + added) == "Schreiben Sie an <address>."
+
+
 SECRET = {"assign": r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
           "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
 
