@@ -112,7 +112,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     Two documents are linked if their common shingles are at least ``percent`` of all
     shingles of the two; this is checked on the full sets. Returns one row per row of
     ``docs``: doc_id, n_shingles, component_id (the smallest id of the group), kept
-    (doc_id = component_id) and set_digest (equal for equal sets).
+    (doc_id = component_id), set_digest (equal for equal sets) and leads (true for one set
+    of each group, which has the smallest id if there is any, and for texts without words).
 
     Texts that are null or hold no words are linked with nothing and are kept. Repeated
     rows fall in one group and carry the same id, so all of them are kept. A group of
@@ -163,28 +164,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     grouped = connected_components(edges, job).withColumnRenamed("component", "root")
     labelled = nodes.select("node", "set_digest", "doc_id").join(grouped, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    lowest = labelled.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    labels = stored(labelled.join(lowest, "root").select("set_digest", "component_id"), job)
+    lowest = labelled.groupBy("root").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_digest")).alias("first"))
+    labels = stored(labelled.join(lowest, "root").select(
+        "set_digest", F.col("first.doc_id").alias("component_id"),
+        (F.col("set_digest") == F.col("first.set_digest")).alias("leads")), job)
     empty = F.col("n_shingles") == 0
     component = F.when(empty, F.col("doc_id")).otherwise(F.col("component_id"))
     return (features.drop("bands").join(labels, "set_digest", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("doc_id") == component, F.col("doc_id").isNull()).alias("kept"), "set_digest"))
+                    F.coalesce(F.col("doc_id") == component, F.col("doc_id").isNull()).alias("kept"), "set_digest",
+                    F.coalesce("leads", F.lit(True)).alias("leads")))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their two-word shingles; one of each is kept."""
-    return near_duplicates(read(spark, data_dir, "documents"), words=2).drop("set_digest")
+    return near_duplicates(read(spark, data_dir, "documents"), words=2).drop("set_digest", "leads")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each group of near duplicates, with all columns of ``docs``.
 
-    Documents without words are kept as they are; of repeated rows one stays.
+    Documents without words are kept as they are; of repeated rows one stays. Groups whose
+    rows all lack an id keep one row too.
     """
     digest = F.arrow_udf(lambda texts: pa.array(
         [set_digest(x) for i in range(len(texts)) for x in shingle_sets(texts[i : i + 1], words)], pa.binary()), "binary")
-    kept = near_duplicates(docs, words, percent).where("kept")
+    kept = near_duplicates(docs, words, percent).where("kept and leads and (doc_id is not null or component_id is null)")
     own, doc_id, set_id = fresh_name(docs, "own_digest"), fresh_name(docs, "kept_id"), fresh_name(docs, "kept_digest")
     kept = kept.select(F.col("doc_id").alias(doc_id), F.col("set_digest").alias(set_id)).distinct()
     marked = docs.withColumn(own, digest("text"))

@@ -70,6 +70,14 @@ def test_one_row_of_each_group_stays(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_ids(spark):
+    texts = [" ".join(map(str, range(start, start + 40))) for start in (0, 100)]
+    rows = [(None, texts[0]), (None, texts[0] + " x"), (None, texts[0] + " y"), (None, texts[1]), (5, texts[1] + " x"),
+            (5, texts[1] + " y"), (None, texts[1] + " x")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.text.split()[0]) for r in kept) == [(0, "0"), (5, "100")]
+
+
 def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     rows = [(i, t) for i, t in enumerate(_texts(5, 200, "ab"))] + [(3, "a b " * 20), (None, "a b " * 9), (None, None), (900, "")]
     first = {}
