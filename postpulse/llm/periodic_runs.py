@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postpulse.llm.common import fresh_name, slices
 from postpulse.llm.words import hash_words, mix
@@ -193,23 +194,21 @@ def add_runs(docs: DataFrame, text_column: str = "text", runs: str = "runs", col
     column names get underscores. Words are compared by 64-bit hashes. A worker holds up to
     about 500 bytes for each word of its longest text.
     """
-    def results(texts: pa.Array) -> Iterator[pa.Array]:
-        for part in slices([pa.record_batch([texts], ["text"])], 0):
-            found = _with_repeats(part.column(0))
+    runs = fresh_name(docs, runs)
+    collapsed = fresh_name(docs.withColumn(runs, F.lit(0)), collapsed)
+    at = docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, at):
+            found = _with_repeats(part.column(at))
             rows, left = [], []
-            for i, text in enumerate(part.column(0).to_pylist()):
+            for i, text in enumerate(part.column(at).to_pylist()):
                 words = (text or "").encode().split()
                 own = found.get(i)
                 left.append(b" ".join(words if own is None else collapse(words, own)).decode())
                 rows.append([] if own is None else [dict(zip(("start", "length", "period"), x)) for x in own.tolist()])
-            yield pa.StructArray.from_arrays([pa.array(rows, _RUN_TYPE), pa.array(left, pa.string())], ["runs", "collapsed"])
+            yield pa.record_batch([*part.columns, pa.array(rows, _RUN_TYPE), pa.array(left, pa.string())],
+                                  [*part.schema.names, runs, collapsed])
 
-    def run(texts: pa.Array) -> pa.Array:
-        empty = pa.array([], pa.struct([("runs", _RUN_TYPE), ("collapsed", pa.string())]))
-        return pa.concat_arrays([empty, *results(texts)])
-
-    made = fresh_name(docs, "made")
-    found = docs.withColumn(made, F.arrow_udf(run, f"struct<runs:{RUNS},collapsed:string>")(text_column))
-    runs = fresh_name(docs, runs)
-    return found.select(*docs.columns, F.col(f"{made}.runs").alias(runs), F.col(f"{made}.collapsed").alias(
-        fresh_name(docs.withColumn(runs, F.lit(0)), collapsed)))
+    return docs.mapInArrow(run, StructType([*docs.schema, *docs.select(
+        F.lit(None).cast(RUNS).alias(runs), F.lit(None).cast("string").alias(collapsed)).schema]))
