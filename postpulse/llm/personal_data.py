@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -67,8 +69,8 @@ def pattern_spans(text: str) -> list[Span]:
     parts up to 255, card numbers (13 to 19 digits that pass the Luhn check) and phone
     numbers with a plus (9 to 15 digits)."""
     spans = list(_emails(text))
-    spans += [Span("ip", *m.span()) for m in _IP.finditer(text) if max(len(p.lstrip("0")) for p in m[0].split(".")) < 4
-              and max(map(int, m[0].split("."))) <= 255]
+    spans += [Span("ip", *m.span()) for m in _IP.finditer(text)
+              if all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))]
     spans += [Span("card", *m.span()) for m in _CARD.finditer(text)
               if 13 <= len(digits := _digits(m[0])) <= 19 and _luhn(digits)]
     spans += [Span("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
@@ -98,7 +100,9 @@ def _candidates(text: str, base: list[Span]) -> list[Span]:
     small = text.lower()
     if " at " in small or "at)" in small or "at]" in small:
         found += [Span("address", *m.span()) for m in _ADDRESS.finditer(text)]
-    return [x for x in found if not any(x.start < b.end and b.start < x.end for b in base)]
+    starts = sorted(x.start for x in base)
+    reached = [0, *accumulate((x.end for x in sorted(base, key=lambda x: x.start)), max)]
+    return [x for x in found if reached[bisect_left(starts, x.end)] <= x.start]
 
 
 #: What the regression's weights are drawn to where the corpus has few examples, by feature:

@@ -26,6 +26,9 @@ TRAINING_DOCUMENTS, TRAINING_WORDS, LEAST_RATIO = 2_000, 5_000, 0.5
 #: Neighbours in the stretches that are judged on their own: those of 20 signs.
 STRETCH = 19
 
+#: Matches whose places are added up in one list.
+CHUNK = 256
+
 _SPANS = "array<struct<start:int,kind:string,stop:int,value:string>>"
 
 
@@ -44,9 +47,17 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), part["value"].alias("value"))
         return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(parts, zero, step, lambda state: state["spans"])).otherwise(
-        F.array().cast(_SPANS))
+    def chunk(state: Column, own: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(_SPANS).alias("spans"))
+        return F.transform(F.array(F.aggregate(own, start, step)), lambda made: F.struct(
+            made["at"].alias("at"), F.concat(state["chunks"], F.array(made["spans"])).alias("chunks")))[0]
+
+    # Every step copies the list it adds to, so the lists are kept short.
+    chunks = F.transform(F.array(parts), lambda x: F.transform(
+        F.sequence(F.lit(1), F.size(x), F.lit(CHUNK)), lambda i: F.slice(x, i, F.lit(CHUNK))))[0]
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("chunks"))
+    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(
+        chunks, zero, chunk, lambda state: F.flatten(state["chunks"]))).otherwise(F.array().cast(_SPANS))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -111,7 +122,7 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     n, size = F.length(value), len(SIGNS)
     digits = [SIGNS.index(x) for x in "0123456789"]
     apart = [0.0 if i // size in digits and i % size in digits else x for i, x in enumerate(ratios)]
-    places = F.transform(F.sequence(F.lit(1), n), lambda i: F.position(F.substr(value, i, F.lit(1)), F.lit(SIGNS)))
+    places = F.transform(F.split(value, ""), lambda sign: F.position(sign, F.lit(SIGNS)))
     pairs = F.transform(F.array(places), lambda x: F.zip_with(
         F.slice(x, F.lit(1), n - 1), F.slice(x, F.lit(2), n - 1), lambda a, b: (a - 1) * size + b))[0]
 
@@ -137,7 +148,8 @@ def random_spans(text: Column, ratios: list[float], taken: Column) -> Column:
     def accept(x: Column) -> Column:
         value = x["value"]
         free = ~F.exists(taken, lambda y: (y["start"] < x["stop"]) & (x["start"] < y["stop"]))
-        return F.when(free & F.rlike(value, F.lit("[A-Za-z]")), randomness(value, ratios) >= LEAST_RATIO).otherwise(False)
+        likely = F.when(F.rlike(value, F.lit("[A-Za-z]")), randomness(value, ratios) >= LEAST_RATIO).otherwise(False)
+        return F.when(likely, free).otherwise(False)
 
     return F.filter(_matches(text, "random", STRING), accept)
 

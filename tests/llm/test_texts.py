@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import pytest
@@ -162,3 +163,31 @@ def test_texts_with_letters_stay_where_no_language_can_be_learned(spark, labelle
     docs = spark.createDataFrame(rows, f"{DOCS}, lang string")
     assert [r.doc_id for r in docs.where(language_id.held_out()).collect()] == [5]
     assert sorted(r.doc_id for r in language_id.keep_known_languages(docs).collect()) == [0, 2, 5]
+
+
+def test_odd_long_texts_take_time_in_proportion(spark, data_root):
+    """Made-up texts that are slow or fail where spans are compared pairwise or cut out by place."""
+    addresses = "".join(f"a{i}@made.example 5551{i:06} " for i in range(50_000))
+    draw = random.Random(11)
+    image = "".join(draw.choices(string.ascii_letters + string.digits, k=1_000_000))
+    zeros = "0" * 5_000 + "1.2.3.4"
+    docs = spark.createDataFrame([(1, addresses), (2, zeros), (3, "0.0.0.0 and 256.1.1.1")], DOCS)
+    started = time.monotonic()
+    found = {r.doc_id: r for r in personal_data.personal_spans(docs, personal_data.SpanClassifier({})).collect()}
+    assert (found[1].n_email, found[2].n_ip, found[3].n_ip) == (50_000, 1, 1)
+    assert time.monotonic() - started < 60
+    keys = "".join(f"token={i:08} " for i in range(50_000))
+    known = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    ratios = secrets.train_ratios(secrets.labelled_strings(known))
+    docs = spark.createDataFrame([(1, keys), (2, image), (3, "")], DOCS)
+    started = time.monotonic()
+    rows = {r.doc_id: r for r in secrets.find_secrets(docs, ratios).collect()}
+    assert rows[1].n_assign == 50_000 and rows[1].spans.endswith("assign:749985:749999")
+    assert rows[2].spans == "random:0:1000000" and rows[3].spans == ""
+    assert time.monotonic() - started < 60
+
+
+@pytest.mark.parametrize("find", [lambda x: personal_data.personal_spans(x, personal_data.train_classifier(x)),
+                                  lambda x: secrets.find_secrets(x, secrets.train_ratios(secrets.labelled_strings(x)))])
+def test_empty_tables_have_no_spans(spark, find):
+    assert find(spark.createDataFrame([], DOCS)).collect() == []
