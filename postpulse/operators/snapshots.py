@@ -249,6 +249,40 @@ def leaderboards(messages: DataFrame, labels: DataFrame, threshold: int = PROMIN
                        (F.col("n") > threshold).alias("prominent"))
 
 
+def shown_mentions(messages: DataFrame, labels: DataFrame, words: DataFrame) -> DataFrame:
+    """What each channel's keyword list shows at every second: ``channel, sec, word, shown, age``.
+
+    A board is a valid message with an integer for one of ``labels`` (column ``key``). From a
+    channel's first board to its last message there is a row for each second and entry of
+    ``words`` (column ``word``): its number in the latest board, 0 if that has none, and how
+    many seconds old the board is. Seconds and boards meet in blocks of an hour.
+    """
+    second = TIMETOKENS_PER_HOUR // 3600
+    parsed = parsed_messages(messages).select("channel", "timetoken", (
+        (F.col("timetoken") - F.pmod("timetoken", F.lit(second))) / second).cast("long").alias("sec"), "_v")
+    boards = (
+        message_entries(parsed, ["channel", "timetoken", "sec"])
+        .join(bounded_broadcast(labels), "key", "left_semi")
+        .groupBy("channel", "timetoken", "sec")
+        .agg(F.map_from_entries(F.collect_list(F.struct("key", "n"))).alias("_numbers"))
+        .select("channel", (F.col("timetoken") * 2).alias("_order"), F.struct("sec", "_numbers").alias("_board"))
+    )
+    first = boards.groupBy("channel").agg(F.min("_board.sec").alias("_first"))
+    spans = parsed.groupBy("channel").agg(F.max("sec").alias("_last")).join(first, "channel")
+    hours = spans.select("*", F.explode(F.sequence(F.floor(F.col("_first") / 3600), F.floor(F.col("_last") / 3600))).alias("_hour"))
+    seconds = hours.where("_first <= _last").select("channel", F.explode(F.sequence(
+        F.greatest("_first", F.col("_hour") * 3600), F.least("_last", F.col("_hour") * 3600 + 3599))).alias("sec"))
+    # A second comes behind all messages of its own and before those of the next one.
+    ends = seconds.select("channel", ((F.col("sec") + 1) * second * 2 - 1).alias("_order"), "sec")
+    both = ends.unionByName(boards, allowMissingColumns=True)
+    block = F.floor(F.col("_order") / (2 * TIMETOKENS_PER_HOUR)).cast("long")
+    held = carry_last(both, ["channel"], "_order", "_board", "_held", block).where("sec IS NOT NULL")
+    listed = words.select("word").distinct().agg(F.sort_array(F.collect_set("word"))).scalar()
+    return held.select("channel", "sec", "_held", F.explode(listed).alias("word")).select(
+        "channel", "sec", "word", F.coalesce(F.try_element_at("_held._numbers", F.col("word")), F.lit(0)).cast("long").alias("shown"),
+        (F.col("sec") - F.col("_held.sec")).alias("age"))
+
+
 def gap_report(messages: DataFrame) -> DataFrame:
     """``channel, from_sec, to_sec, missing`` for runs of seconds a channel got no message."""
     secs = messages.select("channel", F.unix_seconds("published_at").alias("sec")).distinct()

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import snapshots
 from postpulse.operators.keywords import raw_keyword_list
+from postpulse.operators.trailing import tick_sums
+from postpulse.plans.common import ACCEPTED_POSTS_CTE, COUNTED_KEYWORDS_CTE, counted_words, with_ctes
+from postpulse.plans.topic import keyword_counts_per_second
 from postpulse.sources.tables import read_table
 
 
@@ -112,3 +115,38 @@ SNAPSHOT_GAP_REPORT_SQL = """
 WITH secs AS (SELECT DISTINCT channel, CAST(floor(epoch(published_at)) AS BIGINT) AS sec FROM snapshot_messages),
 pairs AS (SELECT channel, lag(sec) OVER (PARTITION BY channel ORDER BY sec) AS from_sec, sec AS to_sec FROM secs)
 SELECT channel, from_sec, to_sec, to_sec - from_sec - 1 AS missing FROM pairs WHERE to_sec - from_sec > 1"""
+
+
+def keyword_mentions_per_channel_tick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword mentions that each channel shows at every second, beside the exact ones.
+
+    The gap between ``shown`` and ``exact`` is what delay and skipped messages hide; ``age``
+    is how long ago the shown numbers were published.
+    """
+    labels = _display(spark, data_dir).select(F.lower("label").alias("key")).distinct()
+    words = counted_words(spark, data_dir).join(labels, F.col("word") == F.col("key"), "left_semi")
+    shown = snapshots.shown_mentions(_messages(spark, data_dir), labels, words)
+    exact = tick_sums(keyword_counts_per_second(spark, data_dir), ["word"], every=1)
+    exact = exact.select(F.col("as_of").alias("sec"), "word", F.col("n").alias("exact"))
+    return shown.join(exact, ["sec", "word"], "left").select(
+        "channel", "sec", "word", "shown", "age", F.coalesce("exact", F.lit(0)).cast("long").alias("exact"))
+
+
+KEYWORD_MENTIONS_PER_CHANNEL_TICK_SQL = "WITH " + MESSAGES_CTE.strip() + f"""
+, counted AS ({with_ctes(ACCEPTED_POSTS_CTE, COUNTED_KEYWORDS_CTE, body="SELECT createdAt, word FROM mentions")}),
+labels AS (SELECT DISTINCT lower(keyword) AS key FROM keyword_lists WHERE list_name = 'display' AND keyword IS NOT NULL),
+words AS (SELECT DISTINCT key AS word FROM labels WHERE key IN (
+  SELECT lower(regexp_replace(keyword, '^\\s+|\\s+$', '', 'g')) FROM keyword_lists WHERE list_name = 'count') AND key <> ''),
+valid AS (SELECT channel, timetoken, timetoken // 10000000 AS sec FROM parsed WHERE {_VALID}),
+numbers AS (SELECT v.channel, v.timetoken, v.sec, e.key, CAST(e.val AS BIGINT) AS n
+            FROM valid v JOIN entries e USING (channel, timetoken) JOIN labels USING (key)),
+boards AS (SELECT DISTINCT channel, timetoken, sec FROM numbers),
+seconds AS (SELECT channel, unnest(range(min(b.sec), max(v.sec) + 1)) AS sec
+            FROM boards b JOIN valid v USING (channel) GROUP BY channel),
+held AS (SELECT s.channel, s.sec, max(b.timetoken) AS timetoken
+         FROM seconds s JOIN boards b ON b.channel = s.channel AND b.sec <= s.sec GROUP BY s.channel, s.sec),
+exact AS (SELECT word, unnest(range(createdAt, createdAt + 71)) AS sec FROM counted)
+SELECT h.channel, h.sec, w.word, coalesce(any_value(x.n), 0) AS shown, h.sec - h.timetoken // 10000000 AS age,
+       (SELECT count(*) FROM exact e WHERE e.word = w.word AND e.sec = h.sec) AS exact
+FROM held h CROSS JOIN words w LEFT JOIN numbers x ON x.channel = h.channel AND x.timetoken = h.timetoken AND x.key = w.word
+GROUP BY h.channel, h.sec, h.timetoken, w.word"""

@@ -53,16 +53,20 @@ def _bytes(text: str) -> int:
     return int(t)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+#: Bytes of new files that one micro-batch of a replay takes, so that a long backlog is read in parts.
+BATCH_BYTES = 1 << 30
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files, for replays and tests.
 
     The same transformations then run as in production, where the topic source
-    yields the identical ``topic_records`` shape.
+    yields the identical ``topic_records`` shape. A micro-batch ends with the file that takes
+    it to ``batch_bytes``.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     path = table_path(data_dir, name)
     if is_directory(spark, path):
         return reader.parquet(path)

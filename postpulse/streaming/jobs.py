@@ -22,7 +22,7 @@ from postpulse.operators.ordering import sequence_numbers
 from postpulse.operators.snapshots import snapshots_at
 from postpulse.sources.channels import publish
 from postpulse.sources.topic import write_records
-from postpulse.sources.versioned import complete_versions, read_latest
+from postpulse.sources.versioned import complete_versions, read_latest, write_version
 from postpulse.streaming import tables
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
@@ -47,13 +47,13 @@ def accepted(records: DataFrame, keep: list[str] | None = None, fields: Sequence
 def create_counting_tables(spark: SparkSession, root: str, prefix: str) -> dict[str, str]:
     """Create the quarantine, volume and keyword tables under ``root`` if absent.
 
-    Returns their names, and the folders their compacted bases go to
-    (``second_counts_base``, ``keyword_counts_base``).
+    Returns their names, and the folders of their compacted bases (``second_counts_base``,
+    ``keyword_counts_base``) and of later corrections to both (``corrections``).
     """
     names = {"rejects": f"{prefix}_rejects", "second_counts": f"{prefix}_second_counts",
              "keyword_counts": f"{prefix}_keyword_counts",
              "second_counts_base": f"{root}/second_counts_base", "keyword_counts_base": f"{root}/keyword_counts_base",
-             "second_counts_exact": f"{root}/second_counts_exact", "keyword_counts_exact": f"{root}/keyword_counts_exact"}
+             "corrections": f"{root}/corrections"}
     tables.create_table(spark, names["rejects"],
                         "topic STRING, `partition` INT, `offset` BIGINT, reason STRING, value STRING",
                         f"{root}/rejects")
@@ -117,30 +117,69 @@ def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str],
     return _start(records.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def counting_view(spark: SparkSession, names: dict[str, str], table: str) -> DataFrame:
-    """Current counts of ``second_counts`` (``sec, n``) or ``keyword_counts`` (``sec, word, n``)."""
-    keys = ["sec"] if table == "second_counts" else ["sec", "word"]
-    counts = tables.summed_with_base(spark, names[table], keys, names[f"{table}_base"])
-    if not complete_versions(spark, names[f"{table}_exact"]):
-        return counts
-    return tables.with_backfill(counts, read_latest(spark, names[f"{table}_exact"]),
-                                read_latest(spark, names["second_counts_exact"]))
+def counting_view(spark: SparkSession, names: dict[str, str], table: str,
+                  seconds: tuple[int, int] | None = None) -> DataFrame:
+    """Current counts of ``second_counts`` (``sec, n``) or ``keyword_counts`` (``sec, word, n``),
+    only those from a first to a last second if ``seconds`` names them."""
+    return counting_views(spark, names, seconds)[0 if table == "second_counts" else 1]
 
 
-def backfill_counts(posts: DataFrame, keywords: DataFrame, names: dict[str, str]) -> None:
-    """Count ``posts`` exactly and let :func:`counting_view` show these counts for their seconds.
+def counting_views(spark: SparkSession, names: dict[str, str],
+                   seconds: tuple[int, int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Current counts of both tables, corrected by the same backfills and repairs."""
+    made = _corrections(spark, names)
+    return tuple(
+        tables.summed_with_base(spark, names[table], keys, names[f"{table}_base"], seconds, added=made.where(own))
+        for table, keys, own in (("second_counts", ["sec"], "word IS NULL"),
+                                 ("keyword_counts", ["sec", "word"], "word IS NOT NULL")))
 
-    All other seconds keep the stream's counts. The stream's tables and checkpoint are left
-    as they are, so it can resume; what it adds to these seconds later stays hidden until
-    they are counted again.
+
+def _corrections(spark: SparkSession, names: dict[str, str]) -> DataFrame:
+    """``repair, sec, word, n``: what is to be added to the stream's counts; word is null for volume."""
+    if complete_versions(spark, names["corrections"]):
+        return read_latest(spark, names["corrections"])
+    columns = {"repair": "string", "sec": "bigint", "word": "string", "n": "bigint"}
+    return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in columns.items()])
+
+
+def backfill_counts(posts: DataFrame, keywords: DataFrame, names: dict[str, str], upto_batch: int | None = None) -> None:
+    """Make both tables show the exact counts of ``posts`` for the seconds these have.
+
+    What is stored is how far the stream's counts are off, for both tables in one write: an
+    interrupted backfill changes nothing, a repeated one ends in the same counts, and what
+    the stream counts later adds up. ``posts`` must hold what the stream has read up to
+    ``upto_batch`` (by default its last batch so far) and may hold posts that it missed, but
+    none that it is yet to read.
     """
-    both = volume_and_mentions(posts, keywords, "createdAt", key_cols=RECORD_KEY).persist()
+    spark = posts.sparkSession
+    if upto_batch is None:
+        upto_batch = spark.table(names["second_counts"]).agg(F.max("batch_id")).first()[0]
+    exact = volume_and_mentions(posts, keywords, "createdAt", key_cols=RECORD_KEY).persist()
     try:
-        volume = both.where(F.col("word").isNull()).select("sec", "n")
-        tables.write_backfill(both.where(F.col("word").isNotNull()), volume, names["keyword_counts_exact"])
-        tables.write_backfill(volume, volume, names["second_counts_exact"])
+        seconds = exact.where("word IS NULL").select("sec")
+        off = exact.select("sec", "word", "n")
+        for table, keys in (("second_counts", ["sec"]), ("keyword_counts", ["sec", "word"])):
+            counted = tables.summed_with_base(spark, names[table], keys, names[f"{table}_base"],
+                                              upto_batch=-1 if upto_batch is None else upto_batch)
+            word = F.col("word") if "word" in keys else F.lit(None).cast("string")
+            off = off.unionByName(counted.join(seconds, "sec", "left_semi").select("sec", word.alias("word"), (-F.col("n")).alias("n")))
+        off = off.groupBy("sec", "word").agg(F.sum("n").alias("n")).where("n != 0")
+        kept = _corrections(spark, names).join(seconds, "sec", "left_anti")
+        write_version(kept.unionByName(off.withColumn("repair", F.lit("backfill"))), names["corrections"])
     finally:
-        both.unpersist()
+        exact.unpersist()
+
+
+def add_missed_counts(missed: DataFrame, keywords: DataFrame, names: dict[str, str], repair: str) -> None:
+    """Add posts that the stream skipped to both tables, while it may go on counting.
+
+    ``repair`` names this repair. Both tables change in one write, and a repair that is run
+    again replaces itself. Don't repeat it after a backfill of the same seconds.
+    """
+    spark = missed.sparkSession
+    counts = volume_and_mentions(missed, keywords, "createdAt", key_cols=RECORD_KEY).select("sec", "word", "n")
+    kept = _corrections(spark, names).where(F.col("repair") != repair)
+    write_version(kept.unionByName(counts.withColumn("repair", F.lit(repair))), names["corrections"])
 
 
 # --- windowed aggregations kept in the state store ------------------------------
@@ -159,44 +198,6 @@ def _versioned_sink(table: str, keys: list[str], values: list[str], base_root: s
     return write
 
 
-def sliding_totals(records: DataFrame, table: str, checkpoint: str, span: int = 60, lag: int = 10,
-                   every: int = 5, lateness: str | None = None, trigger: dict | None = None,
-                   base_root: str | None = None, compact_every: int = 720) -> StreamingQuery:
-    """Posts per sliding event-time window of ``span+lag+1`` seconds every ``every`` seconds.
-
-    Update mode: each batch writes the new totals of the windows it changed
-    (``as_of`` = last second of the window, ``total``, ``avg``). Without ``lateness``
-    every post counts however late; with it, state older than the watermark is dropped.
-    """
-    posts = event_time(accepted(records, fields=["createdAt"]))
-    if lateness:
-        posts = posts.withWatermark("ts", lateness)
-    counts = posts.groupBy(F.window("ts", f"{span + lag + 1} seconds", f"{every} seconds")).agg(
-        F.count(F.lit(1)).alias("total"))
-    out = counts.select((F.unix_seconds("window.end") - 1).alias("as_of"), "total",
-                        (F.col("total") / span).cast("long").alias("avg"))
-    sink = _versioned_sink(table, ["as_of"], ["total", "avg"], base_root, compact_every)
-    return _start(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
-
-
-def sliding_mentions(records: DataFrame, keywords: DataFrame, table: str, checkpoint: str, span: int = 60,
-                     lag: int = 10, every: int = 5, lateness: str | None = None,
-                     trigger: dict | None = None, base_root: str | None = None,
-                     compact_every: int = 720) -> StreamingQuery:
-    """Keyword mentions per sliding event-time window, the keyword side of :func:`sliding_totals`:
-    ``as_of, word, n`` for every window a mentioning post falls in.
-    """
-    posts = event_time(accepted(records, RECORD_KEY, ["statusText", "createdAt"]))
-    if lateness:
-        posts = posts.withWatermark("ts", lateness)
-    mentions = match_keywords(posts, keywords, key_cols=RECORD_KEY)
-    counts = mentions.groupBy(F.window("ts", f"{span + lag + 1} seconds", f"{every} seconds"), "word").agg(
-        F.count(F.lit(1)).alias("n"))
-    out = counts.select((F.unix_seconds("window.end") - 1).alias("as_of"), "word", "n")
-    sink = _versioned_sink(table, ["as_of", "word"], ["n"], base_root, compact_every)
-    return _start(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
-
-
 def second_counts_with_lateness(records: DataFrame, table: str, checkpoint: str, lateness: str = "10 minutes",
                                 trigger: dict | None = None, base_root: str | None = None,
                                 compact_every: int = 720) -> StreamingQuery:
@@ -262,8 +263,8 @@ def rate_ticks(spark: SparkSession) -> DataFrame:
     return rate.select(F.unix_seconds("timestamp").alias("as_of"))
 
 
-def serve_snapshots(ticks: DataFrame, volume: DataFrame | Callable[[], DataFrame],
-                    keywords: DataFrame | Callable[[], DataFrame], table: str, channel: str,
+def serve_snapshots(ticks: DataFrame, volume: DataFrame | Callable[[tuple[int, int]], DataFrame],
+                    keywords: DataFrame | Callable[[tuple[int, int]], DataFrame], table: str, channel: str,
                     checkpoint: str, span: int = 60, lag: int = 10, every: int = 5,
                     trigger: dict | None = None, channel_format: str = "json",
                     channel_options: dict[str, str] | None = None) -> StreamingQuery:
@@ -271,9 +272,10 @@ def serve_snapshots(ticks: DataFrame, volume: DataFrame | Callable[[], DataFrame
 
     ``volume`` (``sec, n``) and ``keywords`` (``sec, word, n``) are read by every
     micro-batch, restricted to the seconds its ticks look back on. Against live count
-    tables pass zero-argument functions (for example
-    ``lambda: counting_view(spark, names, "second_counts")``) so each micro-batch
-    builds its view afresh and follows the tables' compactions. Snapshots go to
+    tables pass functions of the first and last second needed (for example
+    ``lambda seconds: counting_view(spark, names, "second_counts", seconds)``) so each
+    micro-batch builds its view afresh, follows the tables' compactions and opens only the
+    files of these seconds. Snapshots go to
     ``table`` and, keyed by ``as_of``, to ``channel``; keywords named ``count`` or
     ``avg`` are refused before publishing.
     """
@@ -283,8 +285,9 @@ def serve_snapshots(ticks: DataFrame, volume: DataFrame | Callable[[], DataFrame
         try:
             if due.isEmpty():
                 return
-            current_volume = volume() if callable(volume) else volume
-            current_keywords = keywords() if callable(keywords) else keywords
+            first, last = due.agg(F.min("as_of") - span - lag, F.max("as_of")).first()
+            current_volume = volume((first, last)) if callable(volume) else volume
+            current_keywords = keywords((first, last)) if callable(keywords) else keywords
             snaps = snapshots_at(due, current_volume, current_keywords, span, lag, every)
             tables.write_batch(snaps, table, batch_id)
             written = batch.sparkSession.table(table).where(F.col("batch_id") == batch_id)

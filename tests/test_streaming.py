@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from datetime import datetime
 
@@ -90,26 +91,15 @@ def _replay(spark, tmp_path):
     assert _rows(tables.latest(spark, name, ["sec"], ["n"])) == [(1, 5), (2, 3)]
 
 
-def test_sliding_totals_stream_equals_ticks(spark, split_topic, tmp_path):
-    src, out, _ = split_topic
-    name = f"s{uuid.uuid4().hex[:8]}"
-    tables.create_table(spark, name, "as_of BIGINT, total BIGINT, avg BIGINT", str(tmp_path / "t"))
-    _drain(jobs.sliding_totals(_stream(spark, f"{out}/all"), name, str(tmp_path / "c"), trigger=DRAIN))
-    got = tables.latest(spark, name, ["as_of"], ["total"])
+def test_sliding_windows_are_sums_of_counted_seconds(spark, data_root):
+    from postpulse.plans import streams
+
+    src = os.path.join(data_root, "odd")
     posts = accepted_posts(read_table(spark, src, "topic_records"), [])
     want = tick_sums(posts.withColumnRenamed("createdAt", "sec"), value_col=None)
-    assert _rows(got) == _rows(want)
-
-
-def test_sliding_mentions_stream_equals_ticks(spark, split_topic, tmp_path):
-    src, out, _ = split_topic
-    keywords = keyword_list(read_table(spark, src, "keyword_lists"), "count")
-    name = f"m{uuid.uuid4().hex[:8]}"
-    tables.create_table(spark, name, "as_of BIGINT, word STRING, n BIGINT", str(tmp_path / "t"))
-    _drain(jobs.sliding_mentions(_stream(spark, f"{out}/all"), keywords, name, str(tmp_path / "c"), trigger=DRAIN))
-    got = tables.latest(spark, name, ["as_of", "word"], ["n"])
+    assert _rows(streams.stream_sliding_totals(spark, src).select("as_of", "total")) == _rows(want)
     want = tick_sums(topic.keyword_counts_per_second(spark, src), ["word"])
-    assert _rows(got) == _rows(want.select("as_of", "word", "n"))
+    assert _rows(streams.stream_sliding_mentions(spark, src)) == _rows(want)
 
 
 def test_sketches_within_bounds(spark, split_topic, tmp_path):
@@ -218,20 +208,85 @@ def test_settled_counts_wait_for_the_watermark(spark, tmp_path):
         assert _rows(tables.appended(spark, name).select("sec", "n")) == settled
 
 
-def test_backfill_replaces_its_seconds_only(spark, tmp_path):
+POST = "topic string, `partition` int, `offset` bigint, createdAt bigint, statusText string"
+
+
+def _posts(spark, seconds):
+    """Made-up posts that mention the counted word."""
+    return spark.createDataFrame([("t", 0, i, sec, "a Comet") for i, sec in enumerate(seconds)], POST)
+
+
+@pytest.fixture
+def counted(spark, tmp_path):
+    """Count tables after one batch, and the counted words."""
     names = jobs.create_counting_tables(spark, str(tmp_path / "t"), f"b{uuid.uuid4().hex[:8]}")
     volume, words = "sec bigint, n bigint", "sec bigint, word string, n bigint"
     tables.write_batch(spark.createDataFrame([(3600, 5), (3700, 1), (7200, 4)], volume), names["second_counts"], 0)
     tables.write_batch(spark.createDataFrame([(3600, "stale", 5), (3700, "comet", 1)], words), names["keyword_counts"], 0)
-    post = "topic string, `partition` int, `offset` bigint, createdAt bigint, statusText string"
-    keywords = spark.createDataFrame([("comet",)], "word string")
-    for counted, expected in (([3600], 1), ([3600, 3600, 7200], 2)):  # made-up posts; the second run replaces the first
-        posts = spark.createDataFrame([("t", 0, i, sec, "a Comet") for i, sec in enumerate(counted)], post)
-        jobs.backfill_counts(posts, keywords, names)
-        last = (7200, 1) if 7200 in counted else (7200, 4)
-        assert _rows(jobs.counting_view(spark, names, "second_counts")) == [(3600, expected), (3700, 1), last]
-        kept = [(3600, "comet", expected), (3700, "comet", 1)] + [(7200, "comet", 1)] * (7200 in counted)
-        assert _rows(jobs.counting_view(spark, names, "keyword_counts")) == kept
+    return names, spark.createDataFrame([("comet",)], "word string")
+
+
+def test_backfill_replaces_its_seconds_only(spark, counted):
+    names, keywords = counted
+    for seconds, expected in (([3600], 1), ([3600, 3600, 7200], 2), ([3600, 3600, 7200], 2)):
+        jobs.backfill_counts(_posts(spark, seconds), keywords, names)
+        last = (7200, 1) if 7200 in seconds else (7200, 4)
+        volume, words = jobs.counting_views(spark, names)
+        assert _rows(volume) == [(3600, expected), (3700, 1), last]
+        assert _rows(words) == [(3600, "comet", expected), (3700, "comet", 1)] + [(7200, "comet", 1)] * (7200 in seconds)
+
+
+def test_posts_counted_after_a_backfill_add_up(spark, counted):
+    names, keywords = counted
+    jobs.backfill_counts(_posts(spark, [3600, 7200]), keywords, names)
+    tables.write_batch(spark.createDataFrame([(7200, 2)], "sec bigint, n bigint"), names["second_counts"], 1)
+    tables.write_batch(spark.createDataFrame([(7200, "comet", 2)], "sec bigint, word string, n bigint"), names["keyword_counts"], 1)
+    for _ in range(2):  # before and after the batches are folded into a base
+        assert _rows(jobs.counting_view(spark, names, "second_counts")) == [(3600, 1), (3700, 1), (7200, 3)]
+        assert _rows(jobs.counting_view(spark, names, "keyword_counts")) == [
+            (3600, "comet", 1), (3700, "comet", 1), (7200, "comet", 3)]
+        for table, keys in (("second_counts", ["sec"]), ("keyword_counts", ["sec", "word"])):
+            tables.compact(spark, names[table], keys, names[f"{table}_base"])
+
+
+@pytest.mark.parametrize("change", [
+    lambda posts, keywords, names: jobs.backfill_counts(posts, keywords, names),
+    lambda posts, keywords, names: jobs.add_missed_counts(posts, keywords, names, "outage")])
+def test_a_correction_stopped_at_any_write_changes_nothing(spark, counted, monkeypatch, change):
+    names, keywords = counted
+    before = [_rows(x) for x in jobs.counting_views(spark, names)]
+    writes = []
+
+    def stopped(df, root, *rest):
+        writes.append(root)
+        df.limit(1).write.parquet(f"{root}/version={len(writes)}")
+        os.remove(f"{root}/version={len(writes)}/_SUCCESS")  # as a write that was cut off leaves it
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "write_version", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            change(_posts(spark, [3600, 9000]), keywords, names)
+    assert len(writes) == 1  # the only write of both tables' counts
+    assert [_rows(x) for x in jobs.counting_views(spark, names)] == before
+    change(_posts(spark, [3600, 9000]), keywords, names)
+    once = [_rows(x) for x in jobs.counting_views(spark, names)]
+    change(_posts(spark, [3600, 9000]), keywords, names)
+    assert [_rows(x) for x in jobs.counting_views(spark, names)] == once != before
+
+
+def test_readers_of_a_few_seconds_open_few_files(spark, tmp_path):
+    names = jobs.create_counting_tables(spark, str(tmp_path / "t"), f"d{uuid.uuid4().hex[:8]}")
+    rows = spark.range(30 * 24).select((F.col("id") * 3600).alias("sec"), F.lit(1).cast("long").alias("n"))
+    tables.write_batch(rows, names["second_counts"], 0)
+    tables.compact(spark, names["second_counts"], ["sec"], names["second_counts_base"])
+    tables.write_batch(rows.limit(1), names["second_counts"], 1)
+    seconds = (10 * 86_400 - 3600, 10 * 86_400 + 3600)
+    view = jobs.counting_view(spark, names, "second_counts", seconds)
+    assert _rows(view) == [(sec, 1) for sec in range(seconds[0], seconds[1] + 1, 3600)]
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+L >= 9\), \(day#\d+L <= 10\)", plan)  # 2 of the 30 folders
+    assert len(os.listdir(spark.read.parquet(names["second_counts_base"]).inputFiles()[0][7:].rsplit("/day=", 1)[0])) >= 30
 
 
 def test_tables_outlive_the_catalog(spark, tmp_path):
@@ -252,11 +307,11 @@ def test_long_keyword_list_counts_the_same_in_a_stream(spark, tmp_path):
     short = [("comet",), ("a",), ("e",)]
     results = []
     for words in (short, short + [(f"zz{i}qq",) for i in range(10_001)]):  # made-up words that no post holds
-        name = f"k{uuid.uuid4().hex[:8]}"
-        tables.create_table(spark, name, "as_of BIGINT, word STRING, n BIGINT", str(tmp_path / name))
+        prefix = f"k{uuid.uuid4().hex[:8]}"
+        names = jobs.create_counting_tables(spark, str(tmp_path / prefix), prefix)
         keywords = spark.createDataFrame(words, "word string")
-        _drain(jobs.sliding_mentions(_stream(spark, records), keywords, name, str(tmp_path / f"c{name}"), trigger=DRAIN))
-        results.append(_rows(tables.latest(spark, name, ["as_of", "word"], ["n"])))
+        _drain(jobs.count_topic(_stream(spark, records), keywords, names, str(tmp_path / f"c{prefix}"), DRAIN))
+        results.append(_rows(jobs.counting_view(spark, names, "keyword_counts")))
     assert results[0] == results[1] != []
 
 
@@ -349,7 +404,7 @@ def test_serving_reads_count_tables_afresh(spark, tmp_path):
 
     def serve():
         ticks = spark.readStream.schema("as_of BIGINT").parquet(ticks_dir)
-        _drain(jobs.serve_snapshots(ticks, lambda: tables.summed(spark, name, ["sec"]), empty_keywords, snaps,
+        _drain(jobs.serve_snapshots(ticks, lambda seconds: tables.summed(spark, name, ["sec"]), empty_keywords, snaps,
                                     str(tmp_path / "channel"), str(tmp_path / "c"), trigger=DRAIN))
 
     spark.createDataFrame([(T + 10,)], "as_of bigint").write.mode("append").parquet(ticks_dir)
