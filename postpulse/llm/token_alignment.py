@@ -74,49 +74,51 @@ class PieceTokens:
         return self._model.encode(texts, num_threads=1)
 
 
-def diagonal_runs(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Cut two rising lists with the same last value at the values they share.
+def diagonal_runs(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Cut two rising arrays of 64-bit numbers with the same last one at the numbers they share.
 
     Yields (i, i2, j, j2): either ``a[i:i2]`` and ``b[j:j2]`` are equal, or they share
-    their last value only. Equal stretches are jumped over in steps that double while they fit
-    and halve where they don't; then the lists go on value by value up to the next shared one,
-    from where the distance between the places is a new one.
+    their last number only. Equal stretches are jumped over in steps that double while they fit
+    and halve where they don't; then the arrays go on number by number up to the next shared
+    one, from where the distance between the places is a new one.
     """
-    i = j = 0
-    while i < len(a):
+    raw_a, raw_b, a, b = a.tobytes(), b.tobytes(), a.tolist(), b.tolist()
+    i, j, n = 0, 0, len(a)
+    while i < n:
         first, other, step = i, j, 1
-        while i < len(a) and a[i : i + step] == b[j : j + step]:
-            i, j, step = min(i + step, len(a)), min(j + step, len(b)), 2 * step
+        while i + step <= n and raw_a[8 * i : 8 * (i + step)] == raw_b[8 * j : 8 * (j + step)]:
+            i, j, step = i + step, j + step, 2 * step
         while step > 1:
             step //= 2
-            if i + step <= len(a) and a[i : i + step] == b[j : j + step]:
+            if i + step <= n and raw_a[8 * i : 8 * (i + step)] == raw_b[8 * j : 8 * (j + step)]:
                 i, j = i + step, j + step
         if i > first:
             yield first, i, other, j
-        if i < len(a):
-            first, other = i, j
-            while a[i] != b[j]:
-                if a[i] < b[j]:
+        if i < n:
+            first, other, x, y = i, j, a[i], b[j]
+            while x != y:
+                if x < y:
                     i += 1
+                    x = a[i]
                 else:
                     j += 1
+                    y = b[j]
             i, j = i + 1, j + 1
             yield first, i, other, j
 
 
-def _aligned(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[str, list[int], list[int]]:
-    """The groups as text, and the last id of each group on both sides."""
-    groups, a_last, b_last = [], [], []
+def _aligned(a: list[int], b: list[int], a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[list[int], list[int], dict[int, str]]:
+    """The last id of each group on both sides, and by number the groups of more than two ids."""
+    a_last, b_last, larger = [], [], {}
     for i, i2, j, j2 in diagonal_runs(a_ends, b_ends):
         if i2 - i == j2 - j and a_ends[i] == b_ends[j]:
-            groups += [f"{x}|{y}" for x, y in zip(a[i:i2], b[j:j2])]
             a_last += a[i:i2]
             b_last += b[j:j2]
         else:
-            groups.append(f"{','.join(map(str, a[i:i2]))}|{','.join(map(str, b[j:j2]))}")
+            larger[len(a_last)] = f"{','.join(map(str, a[i:i2]))}|{','.join(map(str, b[j:j2]))}"
             a_last.append(a[i2 - 1])
             b_last.append(b[j2 - 1])
-    return ";".join(groups), a_last, b_last
+    return a_last, b_last, larger
 
 
 _ALIGNED = pa.schema([
@@ -141,25 +143,32 @@ def align_tokens(docs: DataFrame, a: ByteLevelTokens, b: PieceTokens, id_column:
         a, b = pair.value
         sizes = [np.fromiter(map(len, x.tokens), np.int64) for x in (a, b)]
         texts = [x or "" for x in part.column(1).to_pylist()]
-        rows, a_last, b_last, bounds = [], [], [], [0]
+        rows, a_last, b_last, larger, bounds = [], [], [], [], [0]
         for text, own_a, own_b in zip(texts, a.encode(texts), b.encode(texts)):
             whole = (" " + text).encode()
-            fits = text and all(b"".join(map(x.tokens.__getitem__, ids)) == whole for x, ids in ((a, own_a), (b, own_b)))
-            if fits:
-                groups, left, right = _aligned(own_a, own_b, *(
-                    np.cumsum(size[ids]).tolist() for size, ids in zip(sizes, (own_a, own_b))))
+            if text and all(b"".join(map(x.tokens.__getitem__, ids)) == whole for x, ids in ((a, own_a), (b, own_b))):
+                left, right, groups = _aligned(own_a, own_b, *(np.cumsum(n[ids]) for n, ids in zip(sizes, (own_a, own_b))))
                 a_last += left
                 b_last += right
-                rows.append((len(own_a), len(own_b), len(left), groups))
+                rows.append((len(own_a), len(own_b), len(left)))
             else:
-                rows.append((0, 0, 0, ""))
+                groups = {}
+                rows.append((0, 0, 0))
+            larger.append(groups)
             bounds.append(len(a_last))
         links, codes, total = np.unique(np.array(a_last, np.int64) << 32 | np.array(b_last, np.int64),
                                         return_inverse=True, return_counts=True)
+        names = [f"{x >> 32}|{x & 0xFFFFFFFF}" for x in links.tolist()]
+        texts_of_groups = []
+        for i, j, own in zip(bounds, bounds[1:], larger):
+            named = list(map(names.__getitem__, codes[i:j].tolist()))
+            for place, group in own.items():
+                named[place] = group
+            texts_of_groups.append(";".join(named))
         own = [np.unique(codes[i:j], return_counts=True) for i, j in zip(bounds, bounds[1:])]
         later = [None] * (len(texts) - 1)
         return pa.record_batch([
-            part.column(0), *(pa.array(x, kind) for x, kind in zip(zip(*rows), _ALIGNED.types[1:5])),
+            part.column(0), *(pa.array(x, pa.int64()) for x in zip(*rows)), pa.array(texts_of_groups, pa.string()),
             pa.array([block] * len(texts)), *(pa.array([x[k] for x in own], pa.list_(pa.int32())) for k in (0, 1)),
             pa.array([links, *later], pa.list_(pa.int64())), pa.array([total, *later], pa.list_(pa.int64()))], schema=_ALIGNED)
 

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -79,7 +80,7 @@ def test_runs_cover_both_lists():
         if draw.random() < 0.3:
             b = a[:]
         cut, i, j = [], 0, 0
-        for first, i2, other, j2 in token_alignment.diagonal_runs(a, b):
+        for first, i2, other, j2 in token_alignment.diagonal_runs(np.array(a), np.array(b)):
             assert (first, other) == (i, j)
             cut += a[first:i2] if a[first:i2] == b[other:j2] else [a[i2 - 1]]
             i, j = i2, j2
