@@ -13,10 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.plans import dashboard, feed, store, streams, topic, trailing
+from postpulse.plans import audience, dashboard, feed, store, streams, topic, trailing
 from postpulse.session import build_session
 
-_MODULES = (topic, trailing, feed, store, dashboard, streams)
+_MODULES = (topic, trailing, feed, store, dashboard, streams, audience)
 
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
