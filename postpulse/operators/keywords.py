@@ -16,6 +16,8 @@ cross-joined or collected whole.
 from __future__ import annotations
 
 import json
+from collections import Counter
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,12 @@ from postpulse.operators.projection import compute_once
 MAX_BROADCAST_KEYWORDS = 10_000
 
 #: Longest list matched with one plain expression per keyword (code-generated);
-#: longer lists use a higher-order ``filter`` over the list.
+#: longer lists are looked up in an index by the letters of the text.
 MAX_UNROLLED_KEYWORDS = 200
 
+#: Letters that the keyword index goes by; shorter keywords are indexed whole.
+INDEXED_LETTERS = 3
+
 #: What separates tokens for phrase tracking: anything but letters, digits, underscore.
 TOKEN_SEPARATOR = r"[^\p{L}\p{N}_]+"
 
@@ -113,6 +118,35 @@ def bounded_values(df: DataFrame, col: str, max_rows: int = MAX_BROADCAST_KEYWOR
     return sorted({r[0] for r in rows}, key=lambda v: (v is None, v))
 
 
+def _indexed(parts: dict[str, list[str]], pieces: Column, kind: str = "string") -> Column:
+    """Array of the entries that may lie in a text made of ``pieces``.
+
+    ``parts`` gives each entry's own pieces, all of which such a text holds. An entry is
+    filed under the one that fewest entries have, so a text meets few entries however many
+    there are. The index is a constant array, reached by a checksum of the piece; entries
+    of ``kind`` other than string are JSON text.
+    """
+    common = Counter(piece for own in parts.values() for piece in set(own))
+    size = 4 * len(parts) + 1
+    index: list[list] = [[] for _ in range(size)]
+    for entry, own in parts.items():
+        rarest = min(own, key=lambda piece: (common[piece], piece))
+        index[crc32(rarest.encode()) % size].append(entry if kind == "string" else json.loads(entry))
+    held = F.from_json(F.lit(json.dumps(index)), f"array<array<{kind}>>")
+    places = F.array_distinct(F.transform(pieces, lambda p: (F.crc32(p.cast("binary")) % size).cast("int")))
+    return F.flatten(F.transform(places, lambda i: held[i]))
+
+
+def _indexed_words(text: Column, words: list[str]) -> Column:
+    """The few of ``words`` that ``text`` may contain; all that it contains are among them."""
+    parts = {}
+    for word in words:
+        n = min(INDEXED_LETTERS, len(word))
+        parts[word] = [word[i : i + n] for i in range(len(word) - n + 1)]
+    lengths = sorted({len(own[0]) for own in parts.values()})
+    return _indexed(parts, F.flatten(F.array(*[_substrings(text, n) for n in lengths])))
+
+
 def mentioned_words(text: str | Column, words: list[str], lowered: bool = False) -> Column:
     """Array of the keywords in ``words`` that the lower-cased text contains (empty for null text).
 
@@ -125,8 +159,7 @@ def mentioned_words(text: str | Column, words: list[str], lowered: bool = False)
             F.array().cast("array<string>")
         found = F.array_compact(hits)
     else:
-        listed = F.array(*[F.lit(w) for w in words])
-        found = F.filter(listed, lambda w: F.instr(t, w) > 0)
+        found = F.filter(_indexed_words(t, words), lambda w: F.instr(t, w) > 0)
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
@@ -201,9 +234,9 @@ def _match_by_substrings(lowered: DataFrame, words: DataFrame) -> DataFrame:
     return exploded.join(words, "word", "left_semi").select(*lowered.columns, "word")
 
 
-def _substrings(text_col: str, n: int) -> Column:
+def _substrings(text: str | Column, n: int) -> Column:
     """All substrings of length ``n`` of a text (empty when the text is shorter)."""
-    text = F.col(text_col)
+    text = F.col(text) if isinstance(text, str) else text
     starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(
         F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.substring(text, i, n))
@@ -225,7 +258,7 @@ def mentions_any(text: str | Column, words: list[str], lowered: bool = False) ->
         for w in words:
             cond = cond | (F.instr(t, F.lit(w)) > 0)
         return F.coalesce(cond, F.lit(False))
-    return F.coalesce(F.exists(F.array(*[F.lit(w) for w in words]), lambda w: F.instr(t, w) > 0), F.lit(False))
+    return F.coalesce(F.exists(_indexed_words(t, words), lambda w: F.instr(t, w) > 0), F.lit(False))
 
 
 def posts_mentioning(posts: DataFrame, keywords: DataFrame, text_col: str = "statusText",
@@ -310,8 +343,8 @@ def track_filter(statuses: DataFrame, phrases: DataFrame, text_col: str = "text"
 
 
 def _holds_phrase(tokens: Column, phrases: list[str]) -> Column:
-    """True when ``tokens`` hold all terms of some phrase. The phrases are two constant
-    arrays, so the condition stays as small however many there are."""
+    """True when ``tokens`` hold all terms of some phrase. Phrases of several terms are
+    looked up by their rarest one where there are many."""
     split = [terms for phrase in phrases if (terms := [t for t in phrase.split(" ") if t])]
     single = [terms[0] for terms in split if len(terms) == 1]
     several = [terms for terms in split if len(terms) > 1]
@@ -319,7 +352,10 @@ def _holds_phrase(tokens: Column, phrases: list[str]) -> Column:
     if single:
         found = F.arrays_overlap(tokens, F.from_json(F.lit(json.dumps(single)), "array<string>"))
     if several:
-        listed = F.from_json(F.lit(json.dumps(several)), "array<array<string>>")
+        if len(several) > MAX_UNROLLED_KEYWORDS:
+            listed = _indexed({json.dumps(terms): terms for terms in several}, tokens, "array<string>")
+        else:
+            listed = F.from_json(F.lit(json.dumps(several)), "array<array<string>>")
         found = found | F.exists(listed, lambda terms: F.forall(terms, lambda t: F.array_contains(tokens, t)))
     return F.coalesce(found, F.lit(False))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from postpulse.operators.keywords import (
     companion_words,
     keyword_list,
     match_keywords,
+    mentioned_words,
     normalize_keyword_lists,
     posts_mentioning,
     term_counts,
@@ -124,3 +127,26 @@ def test_companion_words_count_posts_and_lift(spark, max_broadcast):
         ("snow", "snow"): (2, 3.0), ("snow", "snowfall"): (1, 3.0), ("snow", "tonight"): (1, 3.0),
         ("snow", "late"): (1, 3.0), ("trump", "trump"): (1, 4.5), ("trump", "buys"): (1, 4.5),
         ("trump", "bitcoin"): (1, 2.25), ("trump", "trumpet"): (1, 4.5), ("trump", "solo"): (1, 4.5)}
+
+
+def test_long_lists_are_matched_like_plain_substrings(spark):
+    random = Random(3)
+    texts = ["".join(random.choices("ab\u00e9\U0001f600 ", k=random.randrange(40))) for _ in range(200)] + ["", None]
+    words = sorted({"".join(random.choices("ab\u00e9\U0001f600 ", k=random.randrange(7))) for _ in range(900)} | {"", "a"})
+    posts = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, statusText string")
+    found = posts.select("id", mentioned_words("statusText", words).alias("words")).collect()
+    assert {r.id: sorted(r.words) for r in found} == {
+        i: [w for w in words if t is not None and w in t] for i, t in enumerate(texts)}
+    keywords = spark.createDataFrame([(w,) for w in words if len(w) > 4], "word string")
+    assert sorted(r.id for r in posts_mentioning(posts, keywords).collect()) == [
+        i for i, t in enumerate(texts) if t and any(w in t for w in words if len(w) > 4)]
+
+
+def test_long_phrase_lists_are_matched_like_sets_of_terms(spark):
+    random = Random(4)
+    texts = [" ".join(random.choices("abcdefghijklmnop", k=random.randrange(6))) for _ in range(200)]
+    phrases = sorted({" ".join(random.choices("abcdefghijklmnop", k=random.randrange(2, 5))) for _ in range(700)})
+    statuses = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    listed = spark.createDataFrame([(p,) for p in phrases], "word string")
+    assert sorted(r.id for r in track_filter(statuses, listed).collect()) == [
+        i for i, t in enumerate(texts) if any(set(p.split()) <= set(t.split()) for p in phrases)]
