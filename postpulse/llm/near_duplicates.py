@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.common import fresh_name, read, slices, stored
@@ -77,20 +77,27 @@ def _sets(words: int):
     return run
 
 
-def _links(percent: int):
-    """Links inside one cell: enough of them to connect whatever similar sets connect."""
-    def run(cell: pa.Table) -> pa.Table:
-        nodes = cell.column("node").to_numpy()
-        order = np.argsort(nodes != cell.column("leader")[0].as_py(), kind="stable")  # the leader first
-        nodes, held = nodes[order], cell.column("shingles").to_pylist()
+def _links(percent: int, by_leader: bool):
+    """Links inside one part of a cell: enough to connect whatever similar sets connect.
+
+    Sets marked ``pivot`` are compared with all others of the part. ``by_leader`` is for
+    parts whose one pivot is the leader: if such a part is the ``whole`` cell, the sets that
+    stay apart from the leader are compared with all others too; if not, they are returned
+    beside the leader as not ``linked``.
+    """
+    def run(part: pa.Table) -> pa.Table:
+        pivot = part.column("pivot").to_numpy()
+        order = np.argsort(~pivot, kind="stable")
+        nodes, held = part.column("node").to_numpy()[order], part.column("shingles").to_pylist()
         sets = [np.frombuffer(held[i], np.uint64) for i in order]
         sizes = np.array([len(x) for x in sets])
         starts = np.cumsum(sizes) - sizes
         names, codes = np.unique(np.concatenate(sets), return_inverse=True)
         group = np.arange(len(nodes))
+        whole = by_leader and part.column("whole")[0].as_py()
         a, b = [], []
-        for i in range(len(nodes)):
-            if i and group[i] == group[0]:
+        for i in range(len(nodes) if whole else int(pivot.sum())):
+            if whole and i and group[i] == group[0]:
                 continue  # every node that stays apart from the leader is compared with this one
             mark = np.zeros(len(names), bool)
             mark[codes[starts[i] : starts[i] + sizes[i]]] = True
@@ -101,10 +108,54 @@ def _links(percent: int):
                 a.append(nodes[i])
                 b.append(nodes[j])
                 group[group == other] = group[i]
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        apart = nodes[group != group[0]] if by_leader and not whole else nodes[:0]
+        linked = np.arange(len(a) + len(apart)) < len(a)
+        return pa.table({"a": pa.array([*a, *[nodes[0]] * len(apart)], pa.int64()),
+                         "b": pa.array([*b, *apart], pa.int64()), "linked": pa.array(linked)})
     return run
 
 
+def _cell_links(cells: DataFrame, sets: DataFrame, percent: int, job: str) -> DataFrame:
+    """Links (a, b) between similar sets of each cell (leader, node, n_shingles).
+
+    A cell is dealt out in blocks of about BLOCK_SHINGLES, and each block is compared with
+    the leader. That is all for near copies of the leader. Only where sets of a divided cell
+    stay apart from it, blocks of those meet all blocks of the cell.
+    """
+    kind = "a long, b long, linked boolean"
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias(name))
+
+    def own(count: str) -> Column:
+        return F.array(F.pmod(F.xxhash64("node"), F.col(count)).cast("int"))
+
+    def every(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    leads = F.col("leader") == F.col("node")
+    sizes = blocks(cells, "blocks")
+    found = stored(
+        cells.join(sizes, "leader")
+        .select("leader", "node", leads.alias("pivot"), (F.col("blocks") == 1).alias("whole"),
+                F.explode(F.when(leads, every("blocks")).otherwise(own("blocks"))).alias("block"))
+        .join(sets, "node").groupBy("leader", "block").applyInArrow(_links(percent, True), kind), job)
+
+    apart = found.where("not linked").select(F.col("a").alias("leader"), F.col("b").alias("node")).join(
+        cells, ["leader", "node"])
+    divided = stored(blocks(apart, "others").join(sizes, "leader"), job)
+    links = found.where("linked").select("a", "b")
+    if divided.isEmpty():
+        return links
+    met = [rows.join(divided, "leader").select("leader", "node", F.lit(pivot).alias("pivot"), F.explode(other).alias("other"), "blocks")
+           .select("leader", "node", "pivot", "other", F.explode(block).alias("block"))
+           for rows, pivot, other, block in ((apart, True, own("others"), every("blocks")),
+                                             (cells, False, every("others"), own("blocks")))]
+    return links.unionAll(
+        met[0].unionAll(met[1]).join(sets, "node").groupBy("leader", "other", "block")
+        .applyInArrow(_links(percent, False), kind).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose sets of word shingles are alike, directly or through others.
@@ -124,7 +175,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     bucket of a band names its smallest node as leader, and a leader with all nodes that
     it met makes a cell. Inside cells, sets are compared with the leader and then, where
     they stay apart from it, with all others, so no link is lost although a bucket's
-    pairs are never listed. Large cells are compared block by block.
+    pairs are never listed. Large cells are compared block by block, and near copies of a
+    leader are sent out once however many there are.
     """
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     job = "near-duplicates"
@@ -140,26 +192,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     .where("n > 1").drop("n"), job)
     met = banded.join(shared, "band").select("leader", "node").distinct()
     cells = stored(met.join(nodes.select("node", "n_shingles"), "node"), job)
-    sizes = cells.groupBy("leader").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-
-    # Each pair of blocks of a cell is a task of its own, and the leader is in all of them.
-    last = F.col("blocks") - 1
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    own = F.transform(F.sequence(F.lit(0), last), lambda j: F.struct(
-        F.least(block, j).alias("i"), F.greatest(block, j).alias("j")))
-    every = F.flatten(F.transform(F.sequence(F.lit(0), last), lambda i: F.transform(
-        F.sequence(i, last), lambda j: F.struct(i.alias("i"), j.alias("j")))))
-    dealt = cells.join(sizes, "leader").select(
-        "leader", "node", F.explode(F.when(F.col("leader") == F.col("node"), every).otherwise(own)).alias("pair"))
 
     needed = stored(cells.select("node").distinct().join(nodes.select("node", "doc_id", "set_digest"), "node"), job)
     wanted = needed.select(F.col("doc_id").alias("wanted_id")).distinct()
     sets = (chosen.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
             .mapInArrow(_sets(words), "set_digest binary, shingles binary")
             .join(needed.select("node", "set_digest"), "set_digest").drop("set_digest").dropDuplicates(["node"]))
-    edges = (dealt.join(stored(sets, job), "node").select("leader", "pair", "node", "shingles")
-             .groupBy("leader", "pair").applyInArrow(_links(percent), "a long, b long"))
+    edges = _cell_links(cells, stored(sets, job), percent, job)
 
     grouped = connected_components(edges, job).withColumnRenamed("component", "root")
     labelled = nodes.select("node", "set_digest", "doc_id").join(grouped, "node", "left").withColumn(

@@ -61,6 +61,22 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
             i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_copies_of_a_leader_are_sent_out_once(spark, monkeypatch):
+    words = [str(i) for i in range(60)]
+    texts = [" ".join([*words[:i], "new", *words[i + 1 :]]) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 200)  # about 20 blocks
+    sent, links = [], near_duplicates._links
+
+    def counted(percent, by_leader):
+        sent.append(by_leader)
+        return links(percent, by_leader)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs, words=2).collect()} == {0}
+    assert sent == [True]  # no second round, in which blocks meet each other
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(map(str, range(40)))
     rows = [(1, text), (1, text), (2, text + " x"), (None, "a b c d e f"), (None, "g h i j k l"), (3, None), (4, "")]
