@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.common import fresh_name, read, slices
@@ -149,22 +149,27 @@ def train_language_model(docs: DataFrame, may_learn: Column, text_column: str =
                          lang_column: str = "lang") -> LanguageModel:
     """Fit a model to a sample of the rows for which ``may_learn`` holds.
 
-    It takes about TRAINING_DOCUMENTS texts of each language, chosen by a hash of the text,
-    and TRAINING_CHARS characters from somewhere in each. Rows without text or language
-    teach nothing; without any the model knows only UNKNOWN.
+    It takes at most TRAINING_DOCUMENTS different texts of each language, chosen by a hash
+    of the text, and TRAINING_CHARS characters from somewhere in each. A text teaches once
+    however often it is repeated. Rows without text or language teach nothing; without any,
+    as in an empty table, the model knows only UNKNOWN.
     """
     rows = docs.where(may_learn).select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
         "lang is not null and text is not null and text != ''")
-    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    place, length = F.xxhash64("text"), F.length("text")
+    counts = {r.lang: max(1, r.n) for r in rows.groupBy("lang").agg(F.approx_count_distinct(place).alias("n")).collect()}
     if not counts:
         return LanguageModel([UNKNOWN])
     languages = sorted(counts)
-    place, length = F.xxhash64("text"), F.length("text")
-    share = F.element_at(F.lit([min(1.0, TRAINING_DOCUMENTS / counts[x]) for x in languages]),
+    # Twice as many texts as needed, so that enough are left whatever the hashes are.
+    share = F.element_at(F.lit([min(1.0, 2 * TRAINING_DOCUMENTS / counts[x]) for x in languages]),
                          F.array_position(F.lit(languages), F.col("lang")).cast("int"))
     start = F.pmod(F.shiftright(place, 8), F.greatest(F.lit(1), length - TRAINING_CHARS)) + 1
     sample = (rows.where(F.pmod(place, F.lit(1_000_000)) < share * 1_000_000)
-              .select("lang", F.substr("text", start.cast("int"), F.lit(TRAINING_CHARS)).alias("part")).collect())
+              .select("lang", place.alias("place"), F.substr("text", start.cast("int"), F.lit(TRAINING_CHARS)).alias("part"))
+              .dropDuplicates(["lang", "place"])
+              .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+              .where(F.col("nth") <= TRAINING_DOCUMENTS).select("lang", "part").collect())
     segments, labels = [], []
     for row in sorted(sample):
         data = row.part.encode()
@@ -199,7 +204,10 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every document: doc_id, held_out, lang_pred, score."""
+    """Language of every document: doc_id, held_out, lang_pred, score.
+
+    Repeated rows get one row each, with the same language; an empty table gives none.
+    """
     docs = read(spark, data_dir, "documents")
     found = detect_language(docs, train_language_model(docs, ~held_out()))
     return (docs.select("doc_id", held_out().alias("held_out"), found.alias("found"))

@@ -191,3 +191,12 @@ def test_odd_long_texts_take_time_in_proportion(spark, data_root):
                                   lambda x: secrets.find_secrets(x, secrets.train_ratios(secrets.labelled_strings(x)))])
 def test_empty_tables_have_no_spans(spark, find):
     assert find(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_language_model_learns_a_fixed_number_of_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_DOCUMENTS", 5)
+    taught = []
+    monkeypatch.setattr(language_id.LanguageModel, "train", lambda model, segments, labels: taught.extend(labels.tolist()))
+    rows = [("ein Text", "de")] * 300 + [(f"text {i}", "en") for i in range(300)] + [("zwei", "de")]
+    language_id.train_language_model(spark.createDataFrame(rows, "text string, lang string"), F.lit(True))
+    assert (taught.count(0), taught.count(1)) == (2, 5)
