@@ -147,7 +147,8 @@ def _cell_links(cells: DataFrame, sets: DataFrame, percent: int, job: str) -> Da
     links = found.where("linked").select("a", "b")
     if divided.isEmpty():
         return links
-    met = [rows.join(divided, "leader").select("leader", "node", F.lit(pivot).alias("pivot"), F.explode(other).alias("other"), "blocks")
+    met = [rows.join(divided, "leader")
+           .select("leader", "node", F.lit(pivot).alias("pivot"), F.explode(other).alias("other"), "blocks")
            .select("leader", "node", "pivot", "other", F.explode(block).alias("block"))
            for rows, pivot, other, block in ((apart, True, own("others"), every("blocks")),
                                              (cells, False, every("others"), own("blocks")))]
