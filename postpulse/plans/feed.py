@@ -174,13 +174,13 @@ SELECT d.status_id, d.notices, d.first_deleted_ms, coalesce(s.deliveries, 0) AS
 FROM d LEFT JOIN s USING (status_id)"""
 
 
-def archive_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_feed_posts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The research archive of the feed: posts without repeated deliveries and deleted ones.
 
-    It is written as one new version of a table; archiving the same feed again gives the
-    same rows.
+    It is written as one new version of the table at ``root`` (a new folder if not given);
+    archiving the same feed again gives the same rows.
     """
-    root = run_folder(spark, "feed_archive")
+    root = root or run_folder(spark, "feed_archive")
     write_version(feed_ops.archived_posts(_feed(spark, data_dir)), root)
     return read_latest(spark, root)
 

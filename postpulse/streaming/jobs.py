@@ -276,7 +276,8 @@ def serve_snapshots(ticks: DataFrame, volume: DataFrame | Callable[[tuple[int, i
     ``lambda seconds: counting_view(spark, names, "second_counts", seconds)``) so each
     micro-batch builds its view afresh, follows the tables' compactions and opens only the
     files of these seconds. Snapshots go to
-    ``table`` and, keyed by ``as_of``, to ``channel``; keywords named ``count`` or
+    ``table`` and, keyed by ``as_of``, to ``channel``, where a batch that runs again repeats
+    no message (files only; see :func:`publish`); keywords named ``count`` or
     ``avg`` are refused before publishing.
     """
 
@@ -291,7 +292,8 @@ def serve_snapshots(ticks: DataFrame, volume: DataFrame | Callable[[tuple[int, i
             snaps = snapshots_at(due, current_volume, current_keywords, span, lag, every)
             tables.write_batch(snaps, table, batch_id)
             written = batch.sparkSession.table(table).where(F.col("batch_id") == batch_id)
-            publish(written, "as_of", "message", channel, fmt=channel_format, options=channel_options)
+            publish(written, "as_of", "message", channel, fmt=channel_format, options=channel_options,
+                    batch_id=batch_id)
         finally:
             due.unpersist()
 
