@@ -22,17 +22,67 @@ BITS, RADIUS = 128, 31
 ITEMS_AT_ONCE = 50_000
 
 
+#: From this many fingerprints on, near blocks are looked up instead of compared one by one.
+LOOKUP_FROM = 5_000
+#: Pairs of fingerprints that are looked at in one go.
+PAIRS_AT_ONCE = 1 << 21
+
+
 def _fingerprints(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """SimHash of each row of shingle hashes: every bit goes with the weighted majority."""
     words = np.stack([mix(shingles + np.uint64(i)) for i in range(BITS // 64)], axis=-1)
     bits = np.unpackbits(words.view(np.uint8), axis=-1)
-    return (np.einsum("ws,wsb->wb", weights, bits, dtype=np.float32) * 2 > weights.sum(axis=1)[:, None]).astype(np.uint8)
+    sums = np.einsum("ws,wsb->wb", weights, bits, dtype=np.float32)
+    return np.packbits(sums * 2 > weights.sum(axis=1)[:, None], axis=1)
+
 
+class HammingIndex:
+    """Finds all fingerprints within RADIUS bits of others, by blocks of their bits.
+
+    Two such fingerprints differ in at most RADIUS // 4 bits in one of their quarters, and in
+    at most RADIUS // 8 in one half of that. Of random pairs 0.4% do. Among many fingerprints
+    the halves are looked up, with each difference they may have, in lists sorted by them;
+    few are faster compared quarter by quarter.
+    """
 
-def _blocks(prints: np.ndarray) -> np.ndarray:
-    """RADIUS + 1 blocks of bits: fingerprints within RADIUS bits have an equal one."""
-    size = BITS // (RADIUS + 1)
-    return prints.reshape(len(prints), RADIUS + 1, size) @ (1 << np.arange(size))
+    def __init__(self, prints: np.ndarray):
+        self.quarters = prints.view(np.uint32)
+        self.order = self.starts = None
+        if len(prints) >= LOOKUP_FROM:
+            halves = prints.view(np.uint16)
+            self.order = np.argsort(halves, axis=0).astype(np.uint32)
+            counts = [np.bincount(half, minlength=1 << 16) for half in halves.T]
+            self.starts = np.array([np.concatenate(([0], np.cumsum(n))) for n in counts], np.uint32)
+
+    def candidates(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row of ``prints``, row of the index) with a near quarter, each once."""
+        quarters = prints.view(np.uint32)
+        if self.order is None:
+            near = np.zeros((len(prints), len(self.quarters)), bool)
+            for own, others in zip(quarters.T, self.quarters.T):
+                near |= np.bitwise_count(own[:, None] ^ others) <= RADIUS // 4
+            return np.nonzero(near)
+        every = np.arange(1 << 16, dtype=np.uint16)
+        changes = every[np.bitwise_count(every) <= RADIUS // 8]
+        pairs = []
+        for i, half in enumerate(prints.view(np.uint16).T):
+            keys = (half[:, None] ^ changes).astype(np.int64)
+            first = self.starts[i][keys].astype(np.int64).ravel()
+            n = self.starts[i][keys + 1].ravel() - first
+            row = np.repeat(np.arange(keys.size) // len(changes), n)
+            item = self.order[np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n), i]
+            near = np.bitwise_count(quarters[row, i // 2] ^ self.quarters[item, i // 2]) <= RADIUS // 4
+            pairs.append(row[near] * len(self.quarters) + item[near])
+        return np.divmod(np.unique(np.concatenate(pairs)), len(self.quarters))
+
+    def within_radius(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
+        """All pairs (row of ``prints``, row of the index) that differ in at most RADIUS bits."""
+        step = max(1, PAIRS_AT_ONCE // len(self.quarters))
+        for start in range(0, len(prints), step):
+            part = prints[start : start + step]
+            row, item = self.candidates(part)
+            near = np.bitwise_count(part.view(np.uint32)[row] ^ self.quarters[item]).sum(axis=1) <= RADIUS
+            yield from zip((row[near] + start).tolist(), item[near].tolist())
 
 
 class BenchmarkIndex:
@@ -59,12 +109,13 @@ class BenchmarkIndex:
         self.maybe[self.known >> np.uint64(44)] = True
         at = self.places(shared)
         self.weight[at[at < len(self.known)]] = 1 / holders[at < len(self.known)]
-        self.lengths: dict[int, tuple[list[int], np.ndarray, np.ndarray, np.ndarray]] = {}
+        self.lengths: dict[int, tuple[list[int], np.ndarray, HammingIndex]] = {}
         for n in sorted({n for *_, n in items}):
             own = [(i, x) for i, x, m in items if m == n]
             rows = np.stack([x for _, x in own])
-            prints = self._prints(rows)
-            self.lengths[n] = [i for i, _ in own], rows, prints, _blocks(prints)
+            # Some rows at a time: the bits of all shingles of many items would not fit in memory.
+            prints = [self._prints(rows[i : i + 1000]) for i in range(0, len(rows), 1000)]
+            self.lengths[n] = [i for i, _ in own], rows, HammingIndex(np.concatenate(prints))
 
     def places(self, shingles: np.ndarray) -> np.ndarray:
         """Place of each shingle in ``known``, or the length of that if no item holds it."""
@@ -108,7 +159,7 @@ class BenchmarkIndex:
     def _matches(self, hashes: np.ndarray, hits: np.ndarray) -> dict[int, tuple[int, float]]:
         best: dict[int, tuple[int, float]] = {}
         sums = np.concatenate(([0], np.cumsum(hits)))
-        for n, (ids, rows, prints, blocks) in self.lengths.items():
+        for n, (ids, rows, index) in self.lengths.items():
             size = min(n, len(hashes)) - WORDS + 1  # a shorter text is one window
             # A window needs this many shingles of any items; with fewer none is similar.
             least = size - (1 / SIMILARITY - 1) * (n - WORDS + 1) - 1e-6
@@ -116,10 +167,7 @@ class BenchmarkIndex:
             starts = np.flatnonzero(ends - sums[: len(ends)] >= least)
             for part in np.array_split(starts, -(-len(starts) // 1000)) if len(starts) else ():
                 windows = hashes[part[:, None] + np.arange(size)]
-                own = self._prints(windows)
-                window, item = np.nonzero((_blocks(own)[:, None] == blocks).any(axis=2))
-                near = (own[window] != prints[item]).sum(axis=1) <= RADIUS
-                for w, i in zip(window[near].tolist(), item[near].tolist()):
+                for w, i in index.within_radius(self._prints(windows)):
                     alike = self._similarity(windows[w], rows[i])
                     if alike >= SIMILARITY and alike > best.get(ids[i], (0, 0))[1]:
                         best[ids[i]] = int(part[w]), alike
@@ -200,8 +248,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     rows.
 
     Windows with too few shingles of any item to be similar to one are passed over. The
-    others get a SimHash fingerprint; items with one equal block of bits are candidates,
-    which includes all within the radius, and exact similarity decides.
+    others get a SimHash fingerprint; items with a near block of bits are candidates, which
+    includes all within the radius (see ``HammingIndex``), and exact similarity decides.
     """
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     schema = "doc_id long, item_id long, first_word long, similarity double"

@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.common import stored
 
 
+def _ranges(block_bytes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, block in zip(*(column.to_pylist() for column in batch.columns)):
+                files, path = FileSystem.from_uri(re.sub("^file:/+", "/", file))
+                with files.open_input_file(path) as data:
+                    tokens = data.read_at(block_bytes, block * block_bytes)
+                yield pa.record_batch([[file], [block], pa.array([tokens], pa.binary())], ["file", "block", "tokens"])
+    return run
+
+
 def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = 4 << 20) -> DataFrame:
-    """Blocks (file, block, tokens) of the flat token files at ``path``, each below 2 GB."""
-    size = F.greatest(F.lit(1), F.ceil(F.length("content") / block_bytes)).cast("int")
-    return (spark.read.format("binaryFile").load(path)
-            .select(F.col("path").alias("file"), "content", F.explode(F.sequence(F.lit(0), size - 1)).alias("block"))
-            .select("file", F.col("block").cast("long").alias("block"),
-                    F.substr("content", F.col("block") * block_bytes + 1, F.lit(block_bytes)).alias("tokens")))
+    """Blocks (file, block, tokens) of the flat token files at ``path``, of any size.
+
+    Spark lists the files and deals out their blocks; each task reads only the bytes of its
+    blocks. ``block_bytes`` must be a multiple of the bytes of an id. Empty files have no
+    blocks.
+    """
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length").where("length > 0")
+    size = files.agg(F.sum("length")).first()[0] or 0
+    last = F.floor((F.col("length") - 1) / block_bytes)
+    return (files.select("file", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+            .repartition(max(spark.sparkContext.defaultParallelism, size >> 27), "file", "block")
+            .mapInArrow(_ranges(block_bytes), "file string, block long, tokens binary"))
 
 
 def _separators(end_id: int, width: int):

@@ -24,8 +24,9 @@ def url_parts(url: Column) -> Column:
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Edges (url, same_as) from the canonical links and refresh redirects in the pages.
 
-    Targets that begin with a slash are taken on the page's own site; other relative ones,
-    and pages without url or html, give no edge.
+    Relative targets are resolved against the page's address, ``./`` and ``../`` at their
+    front included. Places on the same page (``#top``), addresses without ``://`` such as
+    mail links, and pages without url or html give no edge.
     """
     url = F.col(url_column)
     tags = F.regexp_extract_all(F.col(html_column), F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
@@ -33,9 +34,18 @@ def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     refresh = F.rlike("tag", F.lit(rf"(?i)\bhttp-equiv{_VALUE}refresh\b"))
     target = (F.when(canonical, F.regexp_extract("tag", rf"(?i)\bhref{_VALUE}([^\"'\s>]+)", 1))
               .when(refresh, F.regexp_extract("tag", rf"(?i)\burl{_VALUE}([^\"'\s>]+)", 1)))
-    site = F.regexp_extract("url", r"^[^/?#]*://[^/?#]*", 0)
-    whole = F.when(F.contains("target", F.lit("://")), F.col("target")).when(
-        F.startswith("target", F.lit("/")) & (site != ""), F.concat(site, "target"))
+    address = r"^([^/?#]*:)//[^/?#]*"
+    scheme, site = F.regexp_extract("url", address, 1), F.regexp_extract("url", address, 0)
+    path = F.regexp_extract("url", address + "([^?#]*)", 2)
+    up, names = F.regexp_extract("target", r"^\.[./]*/", 0), F.split(path, "/")
+    folders = F.slice(names, F.lit(1), F.greatest(F.size(names) - 1 - F.regexp_count(up, F.lit(r"\.\./")), F.lit(1)))
+    below = F.concat(site, F.array_join(folders, "/"), F.lit("/"), F.substr("target", F.length(up) + 1))
+    whole = (F.when(F.rlike("target", F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*://")), F.col("target"))
+             .when((site == "") | F.rlike("target", F.lit("^(?:#|[A-Za-z][A-Za-z0-9+.-]*:)")), None)
+             .when(F.startswith("target", F.lit("//")), F.concat(scheme, "target"))
+             .when(F.startswith("target", F.lit("/")), F.concat(site, "target"))
+             .when(F.startswith("target", F.lit("?")), F.concat(site, path, "target"))
+             .when(F.col("target") != "", below))
     return (pages.select(url.alias("url"), F.explode(tags).alias("tag")).where(canonical | refresh)
             .select("url", target.alias("target")).select("url", whole.alias("same_as"))
             .where("url is not null and same_as is not null"))

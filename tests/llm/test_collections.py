@@ -8,14 +8,15 @@ import re
 from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.llm import benchmark_leaks as leaks
 from postpulse.llm import near_duplicates, repeated_passages, top_products
 from postpulse.llm.benchmark_leaks import benchmark_leaks, drop_leaks
 from postpulse.llm.components import connected_components
-from postpulse.llm.token_counts import document_lengths
-from postpulse.llm.url_filter import judge_pages, rule_table
+from postpulse.llm.token_counts import document_lengths, read_token_blocks
+from postpulse.llm.url_filter import judge_pages, page_links, rule_table
 
 DOCS = "doc_id long, text string"
 
@@ -188,6 +189,34 @@ def test_documents_shorter_than_an_item_and_items_of_few_words(spark):
     assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == [2, 5]
 
 
+@pytest.mark.parametrize("lookup_from", [1, 10**9])
+def test_fingerprints_within_the_radius_equal_brute_force(monkeypatch, lookup_from):
+    monkeypatch.setattr(leaks, "LOOKUP_FROM", lookup_from)
+    monkeypatch.setattr(leaks, "PAIRS_AT_ONCE", 100_000)
+    draw = np.random.default_rng(4)
+    items = draw.integers(0, 256, (2_000, 16), np.uint8)
+    items[1] = items[0]
+    index = leaks.HammingIndex(items)
+    assert len(index.candidates(draw.integers(0, 256, (500, 16), np.uint8))[0]) < 0.01 * 500 * len(items)
+    near = np.unpackbits(items[:300], axis=1)
+    for i, row in enumerate(near):  # up to 39 changed bits
+        row[draw.choice(128, i % 40, replace=False)] ^= 1
+    near = np.packbits(near, axis=1)
+    distances = np.bitwise_count(near[:, None] ^ items).sum(axis=2, dtype=int)
+    assert list(index.within_radius(near)) == [tuple(map(int, pair)) for pair in np.argwhere(distances <= leaks.RADIUS)]
+
+
+def test_token_files_are_read_by_byte_range(spark, tmp_path):
+    tokens = {"a": [1, 2, 9, 9, 3, 9, 4], "b": [], "c": [5] * 20 + [9]}
+    for name, ids in tokens.items():
+        (tmp_path / f"{name} 1.bin").write_bytes(np.array(ids, "<u2").tobytes())
+    blocks = read_token_blocks(spark, str(tmp_path), 6)
+    assert sorted((r.file[-7], r.block, len(r.tokens)) for r in blocks.collect()) == [
+        ("a", 0, 6), ("a", 1, 6), ("a", 2, 2), *[("c", i, 6) for i in range(7)]]
+    got = sorted((r.file[-7], r.document, r.n_tokens, r.ended) for r in document_lengths(blocks, 9).collect())
+    assert got == [("a", 0, 2, True), ("a", 1, 0, True), ("a", 2, 1, True), ("a", 3, 1, False), ("c", 0, 20, True)]
+
+
 def test_documents_of_flat_tokens_across_blocks(spark):
     draw = random.Random(6)
     blocks, want = [], []
@@ -203,6 +232,19 @@ def test_documents_of_flat_tokens_across_blocks(spark):
     assert sorted(map(tuple, document_lengths(data, 9).collect())) == want
 
 
+def test_canonical_links_are_resolved_against_the_page(spark):
+    page = "https://a.test/x/y/z.html?q=/1#f"
+    want = {"http://b.test/c": "http://b.test/c", "//b.test/c": "https://b.test/c", "/c": "https://a.test/c",
+            "c?u=http://d": "https://a.test/x/y/c?u=http://d", "?p=2": "https://a.test/x/y/z.html?p=2",
+            "./c": "https://a.test/x/y/c", "../c/": "https://a.test/x/c/", "../../../../.c": "https://a.test/.c",
+            "#top": None, "mailto:a@b.test": None}
+    rows = [(page, f"<link rel=canonical href='{target}'>") for target in want] + [
+        ("https://a.test", "<link rel=canonical href=c>"), ("no scheme", "<link rel=canonical href=c>"), (page, None)]
+    links = page_links(spark.createDataFrame(rows, "url string, html string")).collect()  # made-up pages
+    assert sorted(map(tuple, links)) == sorted(
+        [(page, target) for target in want.values() if target] + [("https://a.test", "https://a.test/c")])
+
+
 def test_blocks_follow_redirects_and_allows_win(spark):
     pages = spark.createDataFrame([
         (1, "http://Bad.example/x?q", ""), (2, "http://mirror.test/a", '<link rel="canonical" href="http://bad.example/x">'),
