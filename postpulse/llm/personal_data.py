@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from postpulse.llm.common import read, slices
 
 #: Kinds of spans in the order they are listed. Patterns find the first four, and the
-#: classifier the others: numbers in no such format, and addresses spelled out in words.
+#: classifier the others: bank accounts, numbers in no such format, and addresses spelled out
+#: in words.
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PATTERN_KINDS, "number", "address")
+KINDS = (*PATTERN_KINDS, "iban", "number", "address")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -28,13 +29,25 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![\w.+-])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![\w-])")
+_IBAN = re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 _ADDRESS = re.compile(r"(?i)(?<!\w)[a-z0-9._%+-]{1,64}(?: at | ?[(\[]at[)\]] ?)[a-z0-9-]{1,63}(?: dot | ?[(\[]dot[)\]] ?)[a-z]{2,12}(?!\w)")
 
-#: Words before a span that speak for personal data, and against it.
-CUES = frozenset("""account call card cell contact email fax id licence license mail mobile number passport phone
-    reach ssn tel telephone write""".split())
-COUNTER_CUES = frozenset("""article build chapter figure invoice isbn issn item model order page part patent price
-    release serial sku table total version volume""".split())
+#: Words before a span that speak for personal data, and against it: English, German, French, Spanish.
+CUES = frozenset("""
+    account call card cell contact email fax id licence license mail mobile number passport phone reach ssn tel telephone
+    whatsapp write
+    anruf anrufen ausweis ausweisnummer führerschein handy handynummer iban karte kartennummer konto kontonummer mobil
+    mobilnummer personalausweis reisepass rufnummer rückruf sozialversicherungsnummer steuernummer telefon telefonnummer
+    appeler appelez carte compte contacter courriel joindre passeport permis portable télécopie téléphone téléphoner tél
+    carné celular contacto correo cuenta dni llamar llame móvil nie nif pasaporte tarjeta teléfono""".split())
+COUNTER_CUES = frozenset("""
+    article build chapter figure invoice isbn issn item model order page part patent price release serial sku table total
+    version volume
+    abbildung artikel artikelnummer auflage bestellnummer bestellung kapitel modell preis rechnung rechnungsnummer seite
+    chapitre commande facture modèle prix référence série tome
+    artículo capítulo factura modelo página pedido precio referencia serie tomo versión""".split())
+#: Groups of digits in which phone and insurance numbers are often written.
+GROUPINGS = frozenset([(3, 3, 4), (3, 2, 4), (2, 2, 2, 2, 2)])
 
 
 class Span(NamedTuple):
@@ -51,6 +64,12 @@ def _luhn(digits: list[int]) -> bool:
     return sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def _is_iban(text: str) -> bool:
+    """Whether the check digits of an account number are right."""
+    plain = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def _emails(text: str) -> Iterator[Span]:
     """From each @ leftwards, which spares trying the pattern at every letter."""
     done, at = 0, text.find("@")
@@ -80,9 +99,10 @@ def pattern_spans(text: str) -> list[Span]:
 def _votes(text: str, span: Span, base: bool) -> tuple[tuple[int, ...], tuple[int, ...]]:
     """What each labeler says about a span (1 yes, -1 no, 0 nothing), and its features."""
     found, before = text[span.start : span.end], text[max(0, span.start - 40) : span.start]
-    words = set(re.findall(r"[a-z]+", before.lower())[-4:])
+    base = base or span.kind == "iban"
+    words = set(re.findall(r"[^\W\d_]+", before.lower())[-4:])
     digits, groups = len(_digits(found)), tuple(map(len, re.findall(r"[0-9]+", found)))
-    shape = groups[-3:] in ((3, 3, 4), (3, 2, 4)) or span.kind in ("address", "email")
+    shape = groups[-3:] in GROUPINGS or groups in GROUPINGS or span.kind in ("address", "email")
     listed, unlisted = bool(words & CUES), bool(words & COUNTER_CUES)
     labelled = before.rstrip().endswith((":", "#"))
     money = before.rstrip().endswith(("$", "€", "£", "=")) or text[span.end : span.end + 2].lstrip()[:1] == "%"
@@ -94,21 +114,27 @@ def _votes(text: str, span: Span, base: bool) -> tuple[tuple[int, ...], tuple[in
     return votes, tuple(map(int, features))
 
 
+def _apart(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``taken``."""
+    starts = sorted(x.start for x in taken)
+    reached = [0, *accumulate((x.end for x in sorted(taken, key=lambda x: x.start)), max)]
+    return [x for x in spans if reached[bisect_left(starts, x.end)] <= x.start]
+
+
 def _candidates(text: str, base: list[Span]) -> list[Span]:
-    """Possible further spans that overlap none of ``base``."""
+    """Possible further spans that overlap none of ``base``, by kind."""
+    accounts = _apart([Span("iban", *m.span()) for m in _IBAN.finditer(text) if _is_iban(m[0])], base)
     found = [Span("number", *m.span()) for m in _NUMBER.finditer(text)]
     small = text.lower()
     if " at " in small or "at)" in small or "at]" in small:
         found += [Span("address", *m.span()) for m in _ADDRESS.finditer(text)]
-    starts = sorted(x.start for x in base)
-    reached = [0, *accumulate((x.end for x in sorted(base, key=lambda x: x.start)), max)]
-    return [x for x in found if reached[bisect_left(starts, x.end)] <= x.start]
+    return accounts + _apart(found, base + accounts)
 
 
 #: What the regression's weights are drawn to where the corpus has few examples, by feature:
 #: any span, fixed format, 9 and 13 digits, several groups, usual grouping, word for, word
 #: against, label before it, money or percent.
-_USUAL = np.array([-1, 3, 0, 0, 0, 1.5, 1.5, -2, 0.5, -1.5])
+_USUAL = np.array([-1, 3, 0, 0, 0, 1.5, 2.5, -2.5, 0.5, -1.5])
 
 
 class SpanClassifier:

@@ -91,6 +91,26 @@ def test_spelled_out_addresses_in_capitals_are_masked(address):
     assert personal_data.mask(text, base + added) == "Schreiben Sie an <address>."
 
 
+# Made-up sentences and numbers; the accounts are public examples of the format.
+PRIVATE = """Call me at 030 1234567 tonight|My social security number: 123-45-6789|Reach Ann on (212) 555 0187, please
+Meine Telefonnummer ist 030 1234567|Handy: 0171 2345678|Bitte auf DE89 3704 0044 0532 0130 00 überweisen|Rückruf unter 089/998877 oder 089 998877
+Son téléphone est le 06 12 34 56 78|Joindre Paul au 01 23 45 67 89|Le compte FR14 2004 1010 0505 0001 3M02 606 est ouvert
+Mi teléfono es 612 345 678|Su móvil: 698 765 432|Escriba a ana (at) correo (dot) es|Cuenta ES9121000418450200051332""".replace("\n", "|").split("|")
+HARMLESS = """The total was 1234567 units|Invoice 2024 001 337 is paid|See page 1234567|It cost $ 1 234 567 last year
+Rechnung 4711 0815 22 ist bezahlt|Artikelnummer 9988776|Im Jahr 2023 2024 2025 gab es Regen|Facture 2024 001 337|Le prix est 1 234 567 euros
+Pedido 1234567 enviado|DE88 3704 0044 0532 0130 00x|Capítulo 12 y 13""".replace("\n", "|").split("|")
+
+
+def test_personal_data_in_four_languages(spark, data_root):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(PRIVATE + HARMLESS)], "doc_id long, text string")
+    corpus = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    for classifier in (personal_data.SpanClassifier({}), personal_data.train_classifier(corpus)):
+        found = {r.doc_id for r in personal_data.personal_spans(docs, classifier).collect() if r.spans}
+        assert len(found & set(range(len(PRIVATE)))) >= 0.9 * len(PRIVATE)
+        assert len(found - set(range(len(PRIVATE)))) <= 0.1 * len(HARMLESS)
+    assert personal_data.personal_spans(docs.limit(0), classifier).count() == 0
+
+
 SECRET = {"assign": r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
           "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
 
