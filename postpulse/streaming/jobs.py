Ingest: match tracked phrases once per status

Symptom: replay_feed_to_dashboard cuts every status into words and matches the tracked phrases twice, which takes more than half of its CPU time.
Evidence: on 808,981 feed rows two stages of 8 tasks ran the same filter, for 10 and 11 s of task time; sorting by arrival reads its input once to choose ranges and once to deal the rows out.
Fix: the tracked statuses of a batch are held on disk until they are sorted, so the second reading finds them there.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 741 -> 591 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 5.44 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2514 -> 1881 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 45.57 -> 32.16 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 741 -> 565 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 5.35 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -320,8 +321,14 @@ def ingest_feed(feed: DataFrame, phrases: DataFrame, notices_table: str, records
             if rows.isEmpty():
                 return
             tables.write_batch(feed_ops.notices(rows), notices_table, batch_id)
+            # Sorting reads the tracked statuses twice, to choose ranges and to deal the rows out, so
+            # they are held meanwhile: on disk, as the batch's rows are in memory already.
             kept = track_filter(feed_ops.statuses(rows).where(F.col("text").isNotNull()), phrases, "text")
-            numbered = sequence_numbers(kept, feed_ops.arrival_order(kept.columns), "_seq")
+            kept.persist(StorageLevel.DISK_ONLY)
+            try:
+                numbered = sequence_numbers(kept, feed_ops.arrival_order(kept.columns), "_seq")
+            finally:
+                kept.unpersist()
             # Keys grow with the batches, so the last earlier batch holds the greatest.
             earlier = spark.table(records_table).where(F.col("batch_id") < batch_id)
             last = earlier.agg(F.max("batch_id")).first()[0]

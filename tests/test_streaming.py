@@ -140,6 +140,29 @@ def test_ingest_keys_follow_arrival(spark, tmp_path):
     assert sorted((int(r["key"]), int(r["id"])) for r in got) == [(i, i) for i in range(1, 7)]
 
 
+def test_ingest_matches_phrases_once(spark, tmp_path, monkeypatch):
+    notices, records = _ingest_tables(spark, tmp_path)
+    # Made-up deliveries: id, kind and text; a repeated one, one without an id and one without a text.
+    sent = [(2, "status", "a comet"), (None, "status", "Comet!"), (1, "status", "a comet"), (1, "status", "a comet"),
+            (3, "status", None), (4, "status", "comets"), (1, "delete", "comet")]
+    rows = [(i, kind, 1, "a", "a", text, None, 1000, None, None, datetime.fromtimestamp(1)) for i, kind, text in sent]
+    spark.createDataFrame(rows, schemas.FEED).write.parquet(str(tmp_path / "feed"))
+    held, number = [], jobs.sequence_numbers
+
+    def numbered(posts, *rest):
+        held.append(posts.storageLevel.useDisk)
+        return number(posts, *rest)
+
+    monkeypatch.setattr(jobs, "sequence_numbers", numbered)
+    feed = spark.readStream.schema(schemas.FEED).parquet(str(tmp_path / "feed"))
+    phrases = spark.createDataFrame([("comet",)], "word string")
+    _drain(jobs.ingest_feed(feed, phrases, notices, records, str(tmp_path / "c"), DRAIN))
+    assert held == [True]  # the sort reads what was kept, without matching texts again
+    got = spark.table(records).select("key", F.get_json_object("value", "$.id").alias("id")).collect()
+    assert sorted((int(r["key"]), r["id"]) for r in got) == [(1, "1"), (2, "1"), (3, "2"), (4, None)]
+    assert spark.table(notices).count() == 1
+
+
 def test_ingest_keys_and_records(spark, data_root, tmp_path):
     src = os.path.join(data_root, "odd")
     notices, records = _ingest_tables(spark, tmp_path)
