Keyword boards: read the volume table once

Symptom: replay_feed_to_dashboard reads and sums the per-second volume table twice, for the trailing rate and again for the lagged count of the same board.
Evidence: the plan of the boards scanned that table in two stages of 7,200 rows each, and joined the lagged counts by a join of their own. Rows read grow with the counted history.
Fix: a refresh's trailing range holds its lagged second, so both figures come from one aggregation.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 741 -> 591 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 5.44 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2514 -> 1881 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 45.57 -> 32.16 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 741 -> 565 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 5.35 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -301,12 +301,12 @@ def keyword_boards(volume: DataFrame, mentions: DataFrame, labels: DataFrame, sp
     ties by word; ``count`` is the volume ``lag`` seconds back and ``avg`` the trailing rate.
     """
     shown = tick_sums(mentions.join(labels, "word", "left_semi"), ["word"], span + lag, every)
-    totals = tick_sums(volume, reach=span + lag, every=every).select("as_of", rate("n", span).alias("avg"))
-    lagged = volume.select((F.col("sec") + lag).alias("as_of"), F.col("n").alias("_count"))
+    lagged = F.when(F.col("sec") == F.col("as_of") - lag, F.col("n"))
+    totals = spread_to_ticks(volume, span + lag, every).groupBy("as_of").agg(
+        F.coalesce(F.sum(lagged), F.lit(0)).cast("long").alias("count"), rate(F.sum("n"), span).alias("avg"))
     place = Window.partitionBy("as_of").orderBy(F.desc("n"), "word")
     return (
         shown.withColumn("rank", F.row_number().over(place))
         .join(totals, "as_of")
-        .join(lagged, "as_of", "left")
-        .select("as_of", "word", "n", "rank", F.coalesce("_count", F.lit(0)).cast("long").alias("count"), "avg")
+        .select("as_of", "word", "n", "rank", "count", "avg")
     )

@@ -191,7 +191,9 @@ def test_keyword_boards_rank_displayed_words(spark):
         [(T, "trump", 9), (T, "snow", 2), (T + 1, "snow", 1), (T, "bitcoin", 1), (T + 4, "bitcoin", 2)],
         "sec bigint, word string, n bigint")
     labels = spark.createDataFrame([("snow",), ("snow",), ("bitcoin",), ("comet",)], "word string")
-    boards = snapshots.keyword_boards(volume, mentions, labels).collect()
+    boards = snapshots.keyword_boards(volume, mentions, labels)
+    assert boards._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3  # each table is read once
+    boards = boards.collect()
     at = {s: sorted((r["rank"], r["word"], r["n"], r["count"], r["avg"]) for r in boards if r["as_of"] == T + s)
           for s in (0, 10, 70, 75)}
     assert at == {0: [(1, "snow", 2, 0, 3), (2, "bitcoin", 1, 0, 3)],
