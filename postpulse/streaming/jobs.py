Outage repair: count the missed records once

Symptom: recover_missed_counts reads and decodes the records of the outage twice, to repair the count tables and again to report what was missed.
Evidence: two stages of 8 tasks each read the same 164,488 topic records, decoded them and counted keywords, with the same 4,360 rows shuffled.
Fix: the counts are kept once in the shared checkpoint folder, and add_missed_counts takes them when they are already computed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 614 -> 500 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 3.10 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2015 -> 1342 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 36.88 -> 18.35 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 587 -> 477 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 3.10 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -171,16 +171,20 @@ def backfill_counts(posts: DataFrame, keywords: DataFrame, names: dict[str, str]
         exact.unpersist()
 
 
-def add_missed_counts(missed: DataFrame, keywords: DataFrame, names: dict[str, str], repair: str) -> None:
+def add_missed_counts(missed: DataFrame, keywords: DataFrame, names: dict[str, str], repair: str,
+                      counts: DataFrame | None = None) -> None:
     """Add posts that the stream skipped to both tables, while it may go on counting.
 
     ``repair`` names this repair. Both tables change in one write, and a repair that is run
-    again replaces itself. Don't repeat it after a backfill of the same seconds.
+    again replaces itself. Don't repeat it after a backfill of the same seconds. ``counts``
+    may pass the posts' :func:`volume_and_mentions` per ``sec`` when already computed.
     """
     spark = missed.sparkSession
-    counts = volume_and_mentions(missed, keywords, "createdAt", key_cols=RECORD_KEY).select("sec", "word", "n")
+    if counts is None:
+        counts = volume_and_mentions(missed, keywords, "createdAt", key_cols=RECORD_KEY)
     kept = _corrections(spark, names).where(F.col("repair") != repair)
-    write_version(kept.unionByName(counts.withColumn("repair", F.lit(repair))), names["corrections"])
+    added = counts.select("sec", "word", "n").withColumn("repair", F.lit(repair))
+    write_version(kept.unionByName(added), names["corrections"])
 
 
 # --- windowed aggregations kept in the state store ------------------------------
