Counting job: hold only what it counts

Symptom: stream_sliding_mentions spends most of its CPU time on decoding and holding a batch's records, with fields that no count needs.
Evidence: on 657,945 topic records one stage of 8 tasks took 18 of 25 s of task time. It took ids and user names out of the JSON, and held each record as received next to the text decoded from it.
Fix: count_topic decodes the text and the second of a post only, and keeps the record as received for rejected ones, which the quarantine table needs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 438 -> 369 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 2.52 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1599 -> 1078 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 35.07 -> 14.80 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 446 -> 324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 2.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -86,7 +86,9 @@ def count_topic(records: DataFrame, keywords: DataFrame, names: dict[str, str],
 
     def write(batch: DataFrame, batch_id: int) -> None:
         appended = ["timestamp"] if clock == "append" else []
-        decoded = decode_records(batch, [*RECORD_KEY, "value", *appended]).persist()
+        decoded = decode_records(batch, [*RECORD_KEY, "value", *appended], ["statusText", "createdAt"])
+        # Only the quarantine needs a record as it was received.
+        decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
         try:
             if decoded.isEmpty():
                 return

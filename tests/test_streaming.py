@@ -70,6 +70,30 @@ def test_counting_stream_equals_batch_across_restart(spark, split_topic, tmp_pat
     assert rejects == topic.reject_records(spark, src).count()
 
 
+def test_counting_holds_only_what_it_counts(spark, tmp_path, monkeypatch):
+    post = '{"id": "1", "userName": "a", "statusText": "a Comet", "createdAt": 5}'
+    # Made-up records: a repeated post, posts without text or with another second, and three that are no posts.
+    values = [post, post, '{"id": 2, "createdAt": 5}', '{"id": 3, "statusText": null, "createdAt": 6}',
+              None, "{", '{"statusText": "a comet", "createdAt": 5}']
+    rows = [(None, value, "t", 0, i, datetime.fromtimestamp(9), 0) for i, value in enumerate(values)]
+    spark.createDataFrame(rows, schemas.TOPIC_RECORDS).write.parquet(str(tmp_path / "topic"))
+    held, count = [], jobs.volume_and_mentions
+
+    def counted(posts, *args, **options):
+        held.append((posts.columns, posts.where("value IS NOT NULL").count()))
+        return count(posts, *args, **options)
+
+    monkeypatch.setattr(jobs, "volume_and_mentions", counted)
+    names = jobs.create_counting_tables(spark, str(tmp_path / "tables"), f"h{uuid.uuid4().hex[:8]}")
+    keywords = spark.createDataFrame([("comet",)], "word string")
+    _drain(jobs.count_topic(_stream(spark, str(tmp_path / "topic")), keywords, names, str(tmp_path / "c"), DRAIN))
+    assert held and all("userName" not in columns and texts == 0 for columns, texts in held)
+    assert _rows(jobs.counting_view(spark, names, "second_counts")) == [(5, 3), (6, 1)]
+    assert _rows(jobs.counting_view(spark, names, "keyword_counts")) == [(5, "comet", 2)]
+    assert _rows(spark.table(names["rejects"]).select("offset", "reason", "value")) == [
+        (4, "malformed", None), (5, "malformed", "{"), (6, "no_id", values[6])]
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_replayed_batch_replaces_itself(spark, tmp_path, mode):
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
