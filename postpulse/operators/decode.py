Decoding: look up the types of JSON fields once per record

Symptom: stream_sliding_mentions, like every query over topic records, looks up the same JSON fields of a record several times to check and take them out.
Evidence: the plan had 22 such lookups in one generator, where Spark computes repeated parts again each time. Decoding took 12 of 19 s of task time on 657,945 topic records.
Fix: a post's fields are worked out in a projection, which computes repeated parts once, and the generator only unpacks them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 438 -> 369 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 2.52 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1599 -> 1078 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 35.07 -> 14.80 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 446 -> 324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 2.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -75,7 +75,8 @@ def decode_records(records: DataFrame, keep: list[str] | None = None,
         "createdAt": F.when(created_ok, created),
     }
     row = F.struct(*[typed[name].alias(name) for name in fields], reason.alias("reason"))
-    return parsed.select(*keep, F.inline(F.array(row)))
+    # A projection works out repeated parts, such as a field's type, once per record; a generator doesn't.
+    return parsed.select(*keep, row.alias("_post")).select(*keep, F.inline(F.array("_post")))
 
 
 def accepted_posts(records: DataFrame, keep: list[str] | None = None,

@@ -54,3 +54,9 @@ def test_append_times_reach_the_topic_scan(spark, data_root):
 def test_dashboard_messages_are_parsed_once(spark, data_root):
     df = dashboard.unpack_snapshot_messages(spark, os.path.join(data_root, "sf0.001"))
     assert df._jdf.queryExecution().optimizedPlan().toString().count("parse_json") <= 1
+
+
+def test_field_types_are_found_in_a_projection(spark, data_root):
+    df = topic.decode_posts(spark, os.path.join(data_root, "sf0.001"))
+    generators = [x for x in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate inline" in x]
+    assert generators and "variant_get" not in generators[0]
